@@ -30,11 +30,16 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": '""',
-    "mode": "FAILFAST",
 }
 
-READ_OPTIONS = {k: v for k, v in CSV_OPTIONS.items() if k != "emptyValue"} | {"emptyValue": ""}
+# Writing: an empty string is written as "" (Spark's default), NULL as nothing.
+WRITE_OPTIONS = dict(CSV_OPTIONS)
+# Reading: a quoted "" is an empty string, an unquoted empty field is NULL. Spark turns
+# any field equal to its ``nullValue`` into NULL after parsing, which would also catch
+# the quoted "", so the parser's null marker is a NUL character instead: an unquoted
+# empty field is reported as that marker and becomes NULL. (A field holding exactly one
+# NUL character would read back as NULL too.)
+READ_OPTIONS = CSV_OPTIONS | {"nullValue": "\u0000", "emptyValue": "", "mode": "FAILFAST"}
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
@@ -124,7 +129,7 @@ def _as_text(df: DataFrame) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a headed CSV folder (one file per partition); an empty input writes a header."""
-    _as_text(df).write.mode(mode).options(**CSV_OPTIONS).csv(path)
+    _as_text(df).write.mode(mode).options(**WRITE_OPTIONS).csv(path)
 
 
 def write_single_csv(df: DataFrame, final_path: str) -> str:
@@ -140,7 +145,7 @@ def write_single_csv(df: DataFrame, final_path: str) -> str:
     target = jvm.org.apache.hadoop.fs.Path(final_path)
     fs = target.getFileSystem(conf)
     tmp = jvm.org.apache.hadoop.fs.Path(target.getParent(), f"_{target.getName()}.{uuid.uuid4().hex}")
-    _as_text(df).coalesce(1).write.options(**CSV_OPTIONS).csv(tmp.toString())
+    _as_text(df).coalesce(1).write.options(**WRITE_OPTIONS).csv(tmp.toString())
     parts = [s.getPath() for s in fs.listStatus(tmp) if s.getPath().getName().startswith("part-")]
     if len(parts) != 1:
         raise RuntimeError(f"expected one part file, found {len(parts)}")
