@@ -19,6 +19,11 @@ from buzzlens.sources.csv import read_csv_typed, write_csv
 from buzzlens.sources.tables import read_table
 
 
+EXPORT_TWEETS_CSV_SQL = f"SELECT {', '.join(TWEET_COLUMNS)} FROM tweets"
+
+ARCHIVE_TWEETS_BY_DAY_SQL = f"SELECT {', '.join(TWEET_COLUMNS)}, CAST(created_at AS DATE) AS day FROM tweets"
+
+
 def _work_dir(spark: SparkSession, label: str) -> str:
     return os.path.join(checkpoint_dir(spark), f"{label}-{uuid.uuid4().hex[:12]}")
 

@@ -30,11 +30,11 @@ def build_session(master: str | None = None, app_name: str = "buzzlens", **conf)
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session; raises when none is configured."""
-    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         raise RuntimeError(
             "no checkpoint folder: set spark.checkpoint.dir to a folder every executor can reach"
         )
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(d)
-    return d
+    return spark.sparkContext.getCheckpointDir()

@@ -7,13 +7,12 @@ from buzzlens.plans import exports
 from buzzlens.schemas import TWEET_COLUMNS, TWEETS
 from compare import assert_same_rows
 
-TWEETS_SQL = f"SELECT {', '.join(TWEET_COLUMNS)} FROM tweets"
 
 
 def test_export_round_trip_tables(spark, odd_dir, scratch):
     back = exports.export_tweets_csv(spark, odd_dir, os.path.join(scratch, "csv"))
     assert back.schema == TWEETS
-    assert_same_rows(back, odd_dir, TWEETS_SQL)
+    assert_same_rows(back, odd_dir, exports.EXPORT_TWEETS_CSV_SQL)
 
 
 def test_export_awkward_text(spark, scratch):
@@ -41,7 +40,7 @@ def test_export_empty_writes_header(spark, scratch):
 def test_archive_round_trip_and_partial_rewrite(spark, sf001, scratch):
     out = os.path.join(scratch, "arch")
     back = exports.archive_tweets_by_day(spark, sf001, out)
-    assert_same_rows(back, sf001, f"{TWEETS_SQL.replace(' FROM', ', CAST(created_at AS DATE) AS day FROM')}")
+    assert_same_rows(back, sf001, exports.ARCHIVE_TWEETS_BY_DAY_SQL)
     days = sorted(d for d in os.listdir(out) if d.startswith("day="))
     tweets = spark.read.parquet(os.path.join(sf001, "tweets.parquet"))
     first_day = tweets.select(F.min(F.to_date("created_at"))).first()[0]
