@@ -19,3 +19,156 @@ def reply_edges(tweets: DataFrame) -> DataFrame:
         .groupBy(F.col("username").alias("source"), F.col("IN_REPLY_TO_SCREEN_NAME_1").alias("target"))
         .agg(F.count(F.lit(1)).alias("weight"))
     )
+
+
+def _cut_lineage(df: DataFrame, round_no: int, every: int) -> DataFrame:
+    """``df`` persisted; every ``every`` rounds also checkpointed into the shared
+    checkpoint folder, which cuts its plan and lineage. Persisting first lets the
+    checkpoint write from the cache instead of computing ``df`` a second time."""
+    from pyspark import StorageLevel
+
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if every and round_no % every == 0:
+        from buzzlens.session import checkpoint_dir
+
+        checkpoint_dir(df.sparkSession)
+        cut = kept.checkpoint(eager=True)
+        kept.unpersist()
+        return cut.persist(StorageLevel.MEMORY_AND_DISK)
+    return kept
+
+
+def pagerank(
+    edges: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 1e-6,
+    max_rounds: int = 200,
+    checkpoint_every: int = 4,
+) -> DataFrame:
+    """Weighted PageRank of ``edges`` (``source``, ``target``, ``weight``).
+
+    Nodes are all names in either column. A node without outgoing weight spreads its
+    score evenly over all nodes; teleport is uniform; scores sum to 1. Power iteration
+    runs until the largest relative change of a score is below ``tolerance``; the
+    remaining error is then about ``tolerance * damping / (1 - damping)`` relative. The edge
+    table is kept with each source's share of its outgoing weight; each round is one
+    join of scores to edges and one aggregate per target, and one small aggregate
+    returns the round's largest change and the next round's dangling mass. The score
+    table is checkpointed every few rounds, so plans stay short.
+    """
+    from pyspark import StorageLevel
+
+    spark = edges.sparkSession
+    e = edges.where(F.col("weight") > 0)
+    out_w = e.groupBy("source").agg(F.sum("weight").alias("_out"))
+    links = (
+        e.join(out_w, "source")
+        .select("source", "target", (F.col("weight") / F.col("_out")).alias("p"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    nodes = (
+        edges.select(F.col("source").alias("node"))
+        .union(edges.select(F.col("target").alias("node")))
+        .distinct()
+        .join(out_w.select(F.col("source").alias("node"), F.lit(True).alias("has_out")), "node", "left")
+        .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    n = nodes.count()
+    if n == 0:
+        return spark.createDataFrame([], "username string, score double")
+    ranks = nodes.withColumn("score", F.lit(1.0 / n)).persist(StorageLevel.MEMORY_AND_DISK)
+    dangling = ranks.where(~F.col("has_out")).select(F.coalesce(F.sum("score"), F.lit(0.0))).first()[0]
+    for round_no in range(1, max_rounds + 1):
+        contrib = (
+            ranks.select(F.col("node").alias("source"), "score")
+            .join(links, "source")
+            .groupBy(F.col("target").alias("node"))
+            .agg(F.sum(F.col("score") * F.col("p")).alias("_in"))
+        )
+        new = (
+            ranks.select("node", "has_out", F.col("score").alias("_old"))
+            .join(contrib, "node", "left")
+            .select(
+                "node",
+                "has_out",
+                "_old",
+                (
+                    F.lit((1.0 - damping) / n)
+                    + F.lit(damping) * (F.coalesce(F.col("_in"), F.lit(0.0)) + F.lit(dangling / n))
+                ).alias("score"),
+            )
+        )
+        new = _cut_lineage(new, round_no, checkpoint_every)
+        # One pass gives the convergence test and the next round's dangling mass.
+        stats = new.agg(
+            F.max(F.abs(F.col("score") - F.col("_old")) / F.col("score")).alias("change"),
+            F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("score"))), F.lit(0.0)).alias("dangling"),
+        ).first()
+        ranks.unpersist()
+        ranks = new.drop("_old")
+        dangling = stats["dangling"]
+        if stats["change"] is not None and stats["change"] < tolerance:
+            break
+    links.unpersist()
+    nodes.unpersist()
+    return ranks.select(F.col("node").alias("username"), "score")
+
+
+def _undirected(pairs: DataFrame) -> DataFrame:
+    """Distinct (a, b) with a < b of the undirected edges, self-loops removed."""
+    return (
+        pairs.where(F.col("a") != F.col("b"))
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        .distinct()
+    )
+
+
+def _is_star_forest(edges: DataFrame) -> bool:
+    """Every edge (centre, leaf): no centre is a leaf and every leaf has one centre."""
+    leaves = edges.select(F.col("b").alias("v"))
+    centres_as_leaves = edges.select(F.col("a").alias("v")).join(leaves, "v", "left_semi")
+    if not centres_as_leaves.isEmpty():
+        return False
+    return leaves.groupBy("v").count().where(F.col("count") > 1).isEmpty()
+
+
+def connected_components(
+    pairs: DataFrame, max_rounds: int = 100, checkpoint_every: int = 1
+) -> DataFrame:
+    """``username``, ``component`` (smallest name of its component) for every node.
+
+    ``pairs`` has columns ``a`` and ``b``; edges are undirected. Alternates the
+    large-star and small-star rounds of Kiveris et al. (2014), which turn every
+    component into a star around its smallest node in a logarithmic number of rounds.
+    Each round is a per-node minimum (a partial aggregate, so hub nodes are cheap) and
+    a join of the edges to those minima.
+    """
+    from pyspark import StorageLevel
+
+    nodes = pairs.select(F.col("a").alias("v")).union(pairs.select(F.col("b").alias("v"))).distinct()
+    edges = _undirected(pairs).persist(StorageLevel.MEMORY_AND_DISK)
+    for round_no in range(1, max_rounds + 1):
+        both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        # Large star: every larger neighbour links to the smallest of the closed neighbourhood.
+        m_all = both.groupBy("a").agg(F.min("b").alias("_mb")).select("a", F.least("a", "_mb").alias("m"))
+        large = both.where(F.col("b") > F.col("a")).join(m_all, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        large = _undirected(large)
+        # Small star: every not-larger neighbour (and the node) links to their smallest.
+        both2 = large.union(large.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        smaller = both2.where(F.col("b") < F.col("a"))
+        m_small = smaller.groupBy("a").agg(F.min("b").alias("m"))
+        small = (
+            smaller.join(m_small, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+            .union(m_small.select("a", F.col("m").alias("b")))
+        )
+        new = _cut_lineage(_undirected(small), round_no, checkpoint_every)
+        edges.unpersist()
+        edges = new
+        if _is_star_forest(edges):
+            break
+    # In a star forest each edge is (centre, leaf) with centre < leaf.
+    centre_of = edges.select(F.col("b").alias("username"), F.col("a").alias("component"))
+    return nodes.select(F.col("v").alias("username")).join(centre_of, "username", "left").select(
+        "username", F.coalesce("component", "username").alias("component")
+    )
