@@ -6,7 +6,8 @@ and stitch the slices together through a small per-slice summary:
 
 * ``running_total`` range-partitions on (key, order), so Spark's sampled range bounds
   cut a hot key into equal-sized slices; peers (equal order values) never straddle a
-  cut. Each slice's offset is the sum of the key's earlier slices.
+  cut. The sliced rows are checkpointed so the cut is fixed. Each slice's offset is
+  the sum of the key's earlier slices.
 * ``top_k_per_group`` ranks inside (group, salt) first and then only the k survivors
   of each salt, so a hot group is ranked by many tasks.
 """
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from buzzlens.functions.timestamps import epoch_micros
+from buzzlens.session import checkpoint_dir
 
 
 def _partitions(df: DataFrame, n: int | None) -> int:
@@ -43,8 +45,13 @@ def running_total(
     """
     n = _partitions(df, num_slices)
     ordering = [F.col(c) for c in order]
-    sliced = df.repartitionByRange(n, *[F.col(k) for k in keys], *ordering).withColumn(
-        "_slice", F.spark_partition_id()
+    # The slice number is fixed once by a checkpoint: both uses below (local sums and
+    # slice totals) and any recomputation after a lost executor then see the same cut.
+    checkpoint_dir(df.sparkSession)
+    sliced = (
+        df.repartitionByRange(n, *[F.col(k) for k in keys], *ordering)
+        .withColumn("_slice", F.spark_partition_id())
+        .checkpoint(eager=True)
     )
     part = [*keys, "_slice"]
     w_local = Window.partitionBy(*part).orderBy(*ordering).rangeBetween(
