@@ -94,3 +94,54 @@ def jaccard_pairs(docs: DataFrame, doc: str, tokens: str, threshold_num: int = 4
     return scored.where(F.col("_i") * d >= F.col("_u") * n).select(
         "a", "b", (F.col("_i") / F.col("_u")).alias("jaccard")
     )
+
+
+def minhash_jaccard_pairs(
+    docs: DataFrame,
+    doc: str,
+    tokens: str,
+    threshold_num: int = 4,
+    threshold_den: int = 5,
+    bands: int = 20,
+    rows_per_band: int = 5,
+) -> DataFrame:
+    """Pairs (``a`` < ``b``) with Jaccard >= ``threshold_num / threshold_den``, found by
+    MinHash banding and verified exactly, with the exact ``jaccard``.
+
+    Each document gets ``bands * rows_per_band`` MinHash values (64-bit hashes of its
+    tokens under fixed salts); documents agreeing on all values of some band become
+    candidates. A pair with similarity J is a candidate with probability
+    ``1 - (1 - J**rows_per_band) ** bands``: for the defaults, at least 0.9996 at
+    J = 0.8. Every candidate is checked on its token sets, so no reported pair is
+    wrong; only a true pair missed by every band can be absent.
+    """
+    n, d = threshold_num, threshold_den
+    k = bands * rows_per_band
+    sets = docs.select(F.col(doc).alias("_d"), F.array_distinct(tokens).alias("_w")).where(F.size("_w") > 0)
+    signature = F.transform(
+        F.sequence(F.lit(0), F.lit(k - 1)),
+        lambda i: F.array_min(F.transform(F.col("_w"), lambda w: F.xxhash64(i, w))),
+    )
+    banded = sets.select("_d", signature.alias("_sig")).select(
+        "_d",
+        F.posexplode(
+            F.transform(
+                F.sequence(F.lit(0), F.lit(bands - 1)),
+                lambda b: F.xxhash64(F.slice("_sig", b * rows_per_band + 1, rows_per_band)),
+            )
+        ).alias("_band", "_key"),
+    )
+    x = banded.select(F.col("_d").alias("a"), "_band", "_key")
+    y = banded.select(F.col("_d").alias("b"), "_band", "_key")
+    cand = x.join(y, ["_band", "_key"]).where(F.col("a") < F.col("b")).select("a", "b").distinct()
+    wa = sets.select(F.col("_d").alias("a"), F.col("_w").alias("_wa"))
+    wb = sets.select(F.col("_d").alias("b"), F.col("_w").alias("_wb"))
+    scored = cand.join(wa, "a").join(wb, "b").select(
+        "a",
+        "b",
+        F.size(F.array_intersect("_wa", "_wb")).alias("_i"),
+        F.size(F.array_union("_wa", "_wb")).alias("_u"),
+    )
+    return scored.where(F.col("_i") * d >= F.col("_u") * n).select(
+        "a", "b", (F.col("_i") / F.col("_u")).alias("jaccard")
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from buzzlens.functions.text import normalize_text
 from buzzlens.operators.graph import connected_components
-from buzzlens.operators.similarity import jaccard_pairs, overlap_pairs
+from buzzlens.operators.similarity import minhash_jaccard_pairs, overlap_pairs
 from buzzlens.plans.content import normalized_texts
 from buzzlens.sources.tables import read_table
 
@@ -40,10 +40,15 @@ def coordinated_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def near_duplicate_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pairs of different folded texts whose word sets have Jaccard >= 0.8."""
+    """Pairs of different folded texts whose word sets have Jaccard >= 0.8.
+
+    Candidates come from MinHash banding (see ``minhash_jaccard_pairs``), which keeps
+    the work near-linear when a small vocabulary makes every word common; every
+    reported pair is verified exactly.
+    """
     t = _tweets(spark, tables_dir).where(F.col("full_text").isNotNull()).select("full_text").distinct()
     texts = t.select(normalize_text("full_text").alias("text_norm")).where(F.col("text_norm").isNotNull()).distinct()
     docs = texts.select("text_norm", F.split("text_norm", " ").alias("words"))
-    return jaccard_pairs(docs, "text_norm", "words").select(
+    return minhash_jaccard_pairs(docs, "text_norm", "words").select(
         F.col("a").alias("text_a"), F.col("b").alias("text_b"), "jaccard"
     )

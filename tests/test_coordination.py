@@ -6,7 +6,7 @@ import itertools
 import pytest
 
 from buzzlens.functions.text import fold_text
-from buzzlens.operators.similarity import jaccard_pairs, overlap_pairs
+from buzzlens.operators.similarity import jaccard_pairs, minhash_jaccard_pairs, overlap_pairs
 from buzzlens.plans import coordination
 from compare import duck_rows
 
@@ -96,12 +96,29 @@ def test_near_duplicates_exact(spark, request, which):
         if 5 * i >= 4 * u:
             expected[(a, b)] = i / u
     got = {(r.text_a, r.text_b): r.jaccard for r in coordination.near_duplicate_texts(spark, tables_dir).collect()}
-    assert got.keys() == expected.keys() and expected
-    assert all(abs(got[k] - v) < 1e-12 for k, v in expected.items())
+    assert expected and set(got) <= set(expected)
+    assert len(got) >= 0.9 * len(expected)
+    assert all(abs(got[k] - expected[k]) < 1e-12 for k in got)
 
 
 def test_jaccard_pairs_small(spark):
     docs = [("x", ["a", "b", "c", "d", "e"]), ("y", ["a", "b", "c", "d"]), ("z", ["a", "b", "c", "d", "e", "f", "g"]), ("w", ["q"])]
     df = spark.createDataFrame(docs, "d string, t array<string>")
-    got = {(r.a, r.b): r.jaccard for r in jaccard_pairs(df, "d", "t").collect()}
-    assert got == {("x", "y"): 0.8}
+    for method in (jaccard_pairs, minhash_jaccard_pairs):
+        got = {(r.a, r.b): r.jaccard for r in method(df, "d", "t").collect()}
+        assert got == {("x", "y"): 0.8}
+
+
+def test_minhash_recall_against_exact_join(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from buzzlens.functions.text import normalize_text
+
+    t = spark.read.parquet(f"{sf001}/tweets.parquet").where(F.col("full_text").isNotNull()).select("full_text").distinct()
+    texts = t.select(normalize_text("full_text").alias("d")).where(F.col("d").isNotNull()).distinct()
+    docs = texts.select("d", F.split("d", " ").alias("w")).persist()
+    exact = {(r.a, r.b): r.jaccard for r in jaccard_pairs(docs, "d", "w").collect()}
+    approx = {(r.a, r.b): r.jaccard for r in minhash_jaccard_pairs(docs, "d", "w").collect()}
+    assert exact and set(approx) <= set(exact)
+    assert len(approx) >= 0.9 * len(exact)
+    assert all(approx[k] == exact[k] for k in approx)
