@@ -64,14 +64,22 @@ def above_mean(
     value: str = "engagement",
     multiplier: float | int | str = DEFAULT_MULTIPLIER,
 ) -> Column:
-    """Condition ``value > multiplier * mean(value)`` over all of ``frame``, exactly."""
+    """Condition ``value > multiplier * mean(value)`` over all of ``frame``, exactly.
+
+    The mean comes from one scalar subquery over ``frame``. The subquery also reads
+    every column of ``frame`` (a cheap ``max`` over the row), so its plan below the
+    aggregate is the same as the caller's and Spark reuses the caller's shuffle
+    instead of scanning and shuffling the input a second time.
+    """
     stats = frame.agg(
-        F.count(F.lit(1)).alias("n"), F.sum(_dec(F.col(value))).alias("total")
-    )
-    n = stats.select("n").scalar()
-    total = stats.select("total").scalar()
+        F.struct(
+            F.count(F.lit(1)).alias("n"),
+            F.sum(_dec(F.col(value))).alias("total"),
+            F.max(F.struct(*[F.col(c) for c in frame.columns])).alias("_row"),
+        ).alias("s")
+    ).scalar()
     m = Decimal(str(multiplier))
-    return (_dec(F.col(value)) * _dec(n)) > (F.lit(m).cast("decimal(38,6)") * total)
+    return (_dec(F.col(value)) * _dec(stats["n"])) > (F.lit(m).cast("decimal(38,6)") * stats["total"])
 
 
 def flag_accounts(activity: DataFrame, multiplier=DEFAULT_MULTIPLIER) -> DataFrame:

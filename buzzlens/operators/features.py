@@ -1,7 +1,10 @@
 """Per-account behaviour features for models.
 
 Every feature is an aggregate over the account's tweet rows, computed in one grouped
-pass (plus the copy-paste share, which needs each folded text's account count).
+pass (plus the copy-paste share, which needs each folded text's account count, and the
+ten-minute burst). Distinct counts and the median use mergeable sketches (HLL and a
+quantile summary), so the pass has no per-account exact distinct state and an account
+with a large share of rows is combined piecewise in every task before the shuffle.
 ``FEATURES`` names them with what they measure; the model jobs save this list with the
 trained model so scoring uses the same definitions.
 """
@@ -75,7 +78,7 @@ def account_features(tweets: DataFrame) -> DataFrame:
         F.sum(F.coalesce("reply_count", F.lit(0))).alias("_rp"),
         F.avg(row_engagement()).alias("_eng"),
         F.avg(F.coalesce("favorite_count", F.lit(0))).alias("_fav"),
-        F.count_distinct(F.to_date("created_at")).alias("active_days"),
+        F.approx_count_distinct(F.to_date("created_at"), 0.02).alias("active_days"),
         F.min("created_at").alias("_first"),
         F.max("created_at").alias("_last"),
         share(F.hour("created_at") <= 4).alias("night_share"),
@@ -85,12 +88,12 @@ def account_features(tweets: DataFrame) -> DataFrame:
         share(text.contains("http")).alias("link_share"),
         share(text.contains("@")).alias("mention_share"),
         F.avg(F.length("full_text")).alias("mean_length"),
-        F.count_distinct("lang").alias("n_langs"),
-        F.count_distinct("conversation_id_str").alias("_threads"),
+        F.approx_count_distinct("lang", 0.02).alias("n_langs"),
+        F.approx_count_distinct("conversation_id_str", 0.02).alias("_threads"),
         share((text == F.upper(text)) & (text != "")).alias("upper_share"),
         share(text != F.trim(text)).alias("padded_share"),
         F.avg("_na").alias("_reach"),
-        F.median(row_engagement()).alias("_med"),
+        F.percentile_approx(row_engagement(), 0.5, 1000).alias("_med"),
         F.stddev_pop(F.hour("created_at")).alias("hour_spread"),
     ).join(slots, "username")
     return agg.select(
