@@ -18,7 +18,8 @@ from buzzlens.operators import activity as act
 from buzzlens.operators import detection as det
 from buzzlens.plans.sqltext import activity_sql, flagged_sql
 from buzzlens.sources.tables import read_table
-from buzzlens.schemas import TWEET_COLUMNS
+from buzzlens.schemas import POTENTIAL_BUZZERS, TWEET_COLUMNS
+from buzzlens.sources.csv import read_csv_typed, write_csv
 
 FIND_BUZZERS_SQL = flagged_sql("tweets")
 
@@ -98,12 +99,14 @@ def run_detection(
     out_dir: str,
     multiplier=det.DEFAULT_MULTIPLIER,
     raw_created_at: str | None = None,
+    fmt: str = "parquet",
 ) -> DataFrame:
     """Scheduled detection: write ``user_activity`` (sorted) and ``potential_buzzers``.
 
     The account aggregate is persisted once and feeds both outputs and the mean. When
     ``raw_created_at`` names a text column, every ``created_at`` must parse or the job
-    fails before anything is written. Returns the flagged table as written.
+    fails before anything is written. ``fmt="csv"`` writes headed CSV folders (username
+    first). Returns the flagged table as written.
     """
     t = tweets_df
     if raw_created_at is not None:
@@ -112,8 +115,14 @@ def run_detection(
     try:
         sorted_activity = act.sort_activity(activity)
         flagged = det.potential_buzzers(activity, multiplier)
-        sorted_activity.write.mode("overwrite").parquet(os.path.join(out_dir, "user_activity"))
-        flagged.write.mode("overwrite").parquet(os.path.join(out_dir, "potential_buzzers"))
+        if fmt == "csv":
+            write_csv(sorted_activity, os.path.join(out_dir, "user_activity"))
+            write_csv(flagged, os.path.join(out_dir, "potential_buzzers"))
+        else:
+            sorted_activity.write.mode("overwrite").parquet(os.path.join(out_dir, "user_activity"))
+            flagged.write.mode("overwrite").parquet(os.path.join(out_dir, "potential_buzzers"))
     finally:
         activity.unpersist()
+    if fmt == "csv":
+        return read_csv_typed(spark, os.path.join(out_dir, "potential_buzzers"), POTENTIAL_BUZZERS, null_tokens=None)
     return spark.read.parquet(os.path.join(out_dir, "potential_buzzers"))

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from buzzlens.functions.nulls import NULL_TOKENS
 from buzzlens.operators import files, ingest
-from buzzlens.schemas import COUNT_COLUMNS, ID_COLUMNS, TWEET_COLUMNS
+from buzzlens.schemas import COUNT_COLUMNS, ID_COLUMNS, TWEET_COLUMNS, TWEETS
+from buzzlens.sources.csv import read_csv_typed
 from buzzlens.sources.tables import read_table
 
 
@@ -215,6 +216,16 @@ def run_ingest(spark: SparkSession, raw: DataFrame, staging_path: str, quarantin
         classified.unpersist()
 
 
+def ingest_csv(spark: SparkSession, csv_path: str, staging_path: str) -> DataFrame:
+    """Copy a harvest CSV (headed, any column order, extra columns kept out) into the
+    typed Parquet staging table: missing-value tokens become NULL, counts written as
+    ``3.0`` become 3, ids stay text, and an unparseable ``created_at`` fails the job
+    before anything is written. Returns the staging table as written."""
+    typed = read_csv_typed(spark, csv_path, TWEETS)
+    typed.write.mode("overwrite").parquet(staging_path)
+    return spark.read.parquet(staging_path)
+
+
 def run_merge(spark: SparkSession, staging_path: str, raw: DataFrame, merged_path: str) -> None:
     """Write the merged tweet table to ``merged_path`` (a different folder than the input)."""
     if os.path.abspath(staging_path) == os.path.abspath(merged_path):

@@ -14,6 +14,7 @@ from pyspark.sql.types import StringType
 
 from buzzlens.functions.fernet import KEY_REDACTION_REGEX, encrypt_column
 from buzzlens.schemas import SENSITIVE_COLUMNS, TWEET_COLUMNS
+from buzzlens.sources.csv import read_csv_typed, write_csv
 from buzzlens.sources.tables import read_table
 
 KEY_CONF = "spark.buzzlens.protect.key"
@@ -27,29 +28,34 @@ def configured_key(spark: SparkSession, key: str | None = None) -> str:
     return k
 
 
+def replace_quotes(df: DataFrame, old: str = "'", new: str = '"') -> DataFrame:
+    """Every ``old`` character replaced by ``new`` in every string column, one projection."""
+    return df.select(
+        *[
+            (F.translate(F.col(f.name), old, new) if isinstance(f.dataType, StringType) else F.col(f.name)).alias(f.name)
+            for f in df.schema.fields
+        ]
+    )
+
+
 def protect(
     tweets: DataFrame,
     key: str,
     sensitive: Sequence[str] = SENSITIVE_COLUMNS,
-    replace_quotes: bool = True,
+    quotes: bool = True,
 ) -> DataFrame:
     """Replace ``sensitive`` columns with tokens, then every ``'`` with ``"`` in text.
 
-    One projection: tokens for the identifier columns, ``translate`` for every other
-    string column; other columns pass through unchanged.
+    Tokens for the identifier columns and ``translate`` for the string columns collapse
+    into one projection; other columns pass through unchanged.
     """
     spark = tweets.sparkSession
     if not spark.conf.get("spark.sql.redaction.string.regex", None):
         spark.conf.set("spark.sql.redaction.string.regex", KEY_REDACTION_REGEX)
-    cols = []
-    for f in tweets.schema.fields:
-        c = F.col(f.name)
-        if f.name in sensitive:
-            c = encrypt_column(c, key)
-        if replace_quotes and (f.name in sensitive or isinstance(f.dataType, StringType)):
-            c = F.translate(c, "'", '"')
-        cols.append(c.alias(f.name))
-    return tweets.select(*cols)
+    tokens = tweets.select(
+        *[(encrypt_column(F.col(c), key) if c in sensitive else F.col(c)).alias(c) for c in tweets.columns]
+    )
+    return replace_quotes(tokens) if quotes else tokens
 
 
 def protect_tweets(spark: SparkSession, tables_dir: str, key: str | None = None) -> DataFrame:
@@ -58,7 +64,14 @@ def protect_tweets(spark: SparkSession, tables_dir: str, key: str | None = None)
     return protect(read_table(spark, tables_dir, "tweets").select(*TWEET_COLUMNS), k)
 
 
-def run_protection(spark: SparkSession, tweets: DataFrame, out_path: str, key: str | None = None) -> DataFrame:
-    """Write the protected table once to ``out_path`` and return it as written."""
-    protect(tweets, configured_key(spark, key)).write.mode("overwrite").parquet(out_path)
+def run_protection(
+    spark: SparkSession, tweets: DataFrame, out_path: str, key: str | None = None, fmt: str = "parquet"
+) -> DataFrame:
+    """Write the protected table once to ``out_path`` (Parquet, or headed CSV with
+    ``fmt="csv"``) and return it as written, so every sink gets the same tokens."""
+    protected = protect(tweets, configured_key(spark, key))
+    if fmt == "csv":
+        write_csv(protected, out_path)
+        return read_csv_typed(spark, out_path, protected.schema, null_tokens=None)
+    protected.write.mode("overwrite").parquet(out_path)
     return spark.read.parquet(out_path)

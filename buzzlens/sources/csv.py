@@ -20,7 +20,7 @@ from pyspark.sql.types import StringType, StructType
 
 from buzzlens.functions.nulls import NULL_TOKENS, null_if_token
 from buzzlens.functions.numbers import parse_whole_number
-from buzzlens.functions.timestamps import require_timestamp
+from buzzlens.functions.timestamps import parse_created_at, require_timestamp
 
 CSV_OPTIONS = {
     "header": "true",
@@ -59,8 +59,10 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
 def cast_by_name(text: DataFrame, schema: StructType, strict_time: bool = True) -> DataFrame:
     """Cast a text frame to ``schema`` by column name.
 
-    Whole-number texts (``3`` or ``3.0``) become ``bigint``; timestamps must parse
-    (``strict_time``) or the job fails; strings are kept as written.
+    Whole-number texts (``3`` or ``3.0``) become ``bigint``; timestamps are read in
+    either harvest layout (offset ignored) or as plain ``yyyy-MM-dd HH:mm:ss[.f]`` and
+    must parse (``strict_time``) or the job fails; ``inf`` and ``-inf`` are read as
+    infinities; strings are kept as written.
     """
     lower = {c.lower(): c for c in text.columns}
     cols = []
@@ -73,7 +75,8 @@ def cast_by_name(text: DataFrame, schema: StructType, strict_time: bool = True)
         elif name in ("long", "integer"):
             cols.append(parse_whole_number(src.cast("string")).cast(f.dataType).alias(f.name))
         elif name.startswith("timestamp"):
-            parsed = src.cast("string").try_cast(f.dataType)
+            as_text = src.cast("string")
+            parsed = F.coalesce(parse_created_at(as_text), as_text.try_cast(f.dataType))
             if strict_time:
                 guards.append(require_timestamp(parsed, src, f.name))
             cols.append(parsed.alias(f.name))
