@@ -31,6 +31,17 @@ FROM tweets WHERE IN_REPLY_TO_SCREEN_NAME_1 IS NOT NULL
 GROUP BY 1
 """
 
+ACCOUNT_REPLY_RECIPROCITY_SQL = """
+SELECT LEAST(username, IN_REPLY_TO_SCREEN_NAME_1) AS user_a, GREATEST(username, IN_REPLY_TO_SCREEN_NAME_1) AS user_b,
+       COUNT(*) FILTER (WHERE username < IN_REPLY_TO_SCREEN_NAME_1) AS replies_a_to_b,
+       COUNT(*) FILTER (WHERE username > IN_REPLY_TO_SCREEN_NAME_1) AS replies_b_to_a,
+       COUNT(*) FILTER (WHERE username < IN_REPLY_TO_SCREEN_NAME_1) > 0
+         AND COUNT(*) FILTER (WHERE username > IN_REPLY_TO_SCREEN_NAME_1) > 0 AS mutual
+FROM tweets
+WHERE username IS NOT NULL AND IN_REPLY_TO_SCREEN_NAME_1 IS NOT NULL AND username <> IN_REPLY_TO_SCREEN_NAME_1
+GROUP BY 1, 2
+"""
+
 CONVERSATION_STATS_SQL = """
 SELECT conversation_id_str, COUNT(*) AS n_rows, COUNT(DISTINCT username) AS n_accounts,
        MIN(created_at) AS first_at, MAX(created_at) AS last_at,
@@ -62,6 +73,22 @@ def reply_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reply_edge_table(_tweets(spark, tables_dir))
 
 
+def account_reply_reciprocity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pair of accounts with replies between them: replies each way and whether the
+    relation is mutual. One-sided pairs with many replies point at reply campaigns.
+
+    A single aggregate keyed on the ordered pair (no self-join of the reply graph).
+    """
+    edges = reply_edge_table(_tweets(spark, tables_dir)).where(F.col("source") != F.col("target"))
+    a = F.least("source", "target")
+    forward = F.col("source") < F.col("target")
+    pairs = edges.groupBy(a.alias("user_a"), F.greatest("source", "target").alias("user_b")).agg(
+        F.coalesce(F.sum(F.when(forward, F.col("weight"))), F.lit(0)).cast("bigint").alias("replies_a_to_b"),
+        F.coalesce(F.sum(F.when(~forward, F.col("weight"))), F.lit(0)).cast("bigint").alias("replies_b_to_a"),
+    )
+    return pairs.withColumn("mutual", (F.col("replies_a_to_b") > 0) & (F.col("replies_b_to_a") > 0))
+
+
 def _top(df: DataFrame, order, n: int = 20) -> DataFrame:
     """The first ``n`` rows by ``order``, with a 1-based ``rank``.
 

@@ -9,6 +9,7 @@ from buzzlens.plans.sqltext import flagged_sql
 
 CASES = [
     (conversations.reply_edges, conversations.REPLY_EDGES_SQL),
+    (conversations.account_reply_reciprocity, conversations.ACCOUNT_REPLY_RECIPROCITY_SQL),
     (conversations.top_reply_targets, conversations.TOP_REPLY_TARGETS_SQL),
     (conversations.flagged_reply_targets, conversations.FLAGGED_REPLY_TARGETS_SQL),
     (conversations.conversation_stats, conversations.CONVERSATION_STATS_SQL),
