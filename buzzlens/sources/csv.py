@@ -135,12 +135,15 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     _as_text(df).write.mode(mode).options(**WRITE_OPTIONS).csv(path)
 
 
-def write_single_csv(df: DataFrame, final_path: str) -> str:
+def write_single_csv(df: DataFrame, final_path: str, keep_order: bool = False) -> str:
     """Write ``df`` as exactly one headed CSV file at ``final_path``.
 
-    Only for results known to be small: all rows pass through one task. The rows are
-    written to a fresh temporary folder beside the target, the part file is renamed
-    into place through the Hadoop file system, and that folder is removed.
+    Only for results known to be small: all rows pass through the one writing task.
+    The rows are shuffled into one partition, so everything before the write keeps its
+    parallelism (``coalesce(1)`` would pull the upstream join into that task too); with
+    ``keep_order`` a sorted input is merged in order instead. The file is written to a
+    fresh temporary folder beside the target, renamed into place through the Hadoop
+    file system, and that folder is removed.
     """
     spark = df.sparkSession
     jvm = spark.sparkContext._jvm
@@ -148,7 +151,8 @@ def write_single_csv(df: DataFrame, final_path: str) -> str:
     target = jvm.org.apache.hadoop.fs.Path(final_path)
     fs = target.getFileSystem(conf)
     tmp = jvm.org.apache.hadoop.fs.Path(target.getParent(), f"_{target.getName()}.{uuid.uuid4().hex}")
-    _as_text(df).coalesce(1).write.options(**WRITE_OPTIONS).csv(tmp.toString())
+    one = df.coalesce(1) if keep_order else df.repartition(1)
+    _as_text(one).write.options(**WRITE_OPTIONS).csv(tmp.toString())
     parts = [s.getPath() for s in fs.listStatus(tmp) if s.getPath().getName().startswith("part-")]
     if len(parts) != 1:
         raise RuntimeError(f"expected one part file, found {len(parts)}")
