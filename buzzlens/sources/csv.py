@@ -143,21 +143,22 @@ def write_single_csv(df: DataFrame, final_path: str, keep_order: bool = False) -
     parallelism (``coalesce(1)`` would pull the upstream join into that task too); with
     ``keep_order`` a sorted input is merged in order instead. The file is written to a
     fresh temporary folder beside the target, renamed into place through the Hadoop
-    file system, and that folder is removed.
+    file system, and that folder is removed. An existing file at ``final_path`` is
+    never deleted: the call fails instead, so choose a new name per run.
     """
     spark = df.sparkSession
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     target = jvm.org.apache.hadoop.fs.Path(final_path)
     fs = target.getFileSystem(conf)
+    if fs.exists(target):
+        raise FileExistsError(f"{final_path} exists; write each result to a new name")
     tmp = jvm.org.apache.hadoop.fs.Path(target.getParent(), f"_{target.getName()}.{uuid.uuid4().hex}")
     one = df.coalesce(1) if keep_order else df.repartition(1)
     _as_text(one).write.options(**WRITE_OPTIONS).csv(tmp.toString())
     parts = [s.getPath() for s in fs.listStatus(tmp) if s.getPath().getName().startswith("part-")]
     if len(parts) != 1:
         raise RuntimeError(f"expected one part file, found {len(parts)}")
-    if fs.exists(target):
-        fs.delete(target, False)
     # A checksumming local file system would move a hidden .crc file along with the part.
     checksummed = jvm.java.lang.Class.forName("org.apache.hadoop.fs.ChecksumFileSystem")
     mover = fs.getRawFileSystem() if checksummed.isInstance(fs) else fs

@@ -67,3 +67,15 @@ def test_run_join_refuses_missing_input(spark, sf001, scratch):
             os.path.join(sf001, "account_activity.parquet"),
             os.path.join(scratch, "out.csv"),
         )
+
+
+def test_single_csv_refuses_existing_target(spark, scratch):
+    from buzzlens.sources.csv import write_single_csv
+
+    target = os.path.join(scratch, "one.csv")
+    df = spark.createDataFrame([("a", 1)], "k string, v long")
+    write_single_csv(df, target)
+    with pytest.raises(FileExistsError):
+        write_single_csv(df, target)
+    with open(target) as fh:
+        assert fh.read().splitlines() == ["k,v", "a,1"]
