@@ -8,6 +8,8 @@ their lineage there so that a lost executor never forces a recomputation from sc
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 RECOMMENDED_CONF = {
@@ -29,8 +31,16 @@ def build_session(master: str | None = None, app_name: str = "buzzlens", **conf)
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of this session; raises when none is configured."""
+    """The shared checkpoint folder of this session.
+
+    A configured folder always wins. A session running in local mode (one machine, so
+    no executor can be lost to another host) without one gets a fresh temporary
+    folder; on a cluster a missing setting is an error, since a machine-local folder
+    would not survive the loss of that machine.
+    """
     d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not d and spark.sparkContext.master.startswith("local"):
+        d = tempfile.mkdtemp(prefix="buzzlens-checkpoints-")
     if not d:
         raise RuntimeError(
             "no checkpoint folder: set spark.checkpoint.dir to a folder every executor can reach"
