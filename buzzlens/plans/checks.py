@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from buzzlens.operators import checks
 from buzzlens.sources.tables import read_table
@@ -78,3 +79,29 @@ def reconcile_published(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, "account_activity"),
         read_table(spark, tables_dir, "published_activity"),
     )
+
+
+def run_upsert(spark: SparkSession, snapshot: DataFrame, db, table: str = "user_activity") -> DataFrame:
+    """Merge ``snapshot`` into the keyed database table ``table`` in one commit.
+
+    New content = accepted snapshot rows plus the table's other rows; it replaces the
+    table in a single transaction. Rerunning with the same snapshot gives the same
+    table. Returns the rejected snapshot rows with their rule (``null_key``,
+    ``repeated_key`` or ``out_of_range``).
+    """
+    from pyspark import StorageLevel
+
+    from buzzlens.schemas import USER_ACTIVITY
+    from buzzlens.sinks.jdbc import replace_content
+
+    current = db.read(table, USER_ACTIVITY).persist(StorageLevel.MEMORY_AND_DISK)
+    current.count()
+    rejected = (
+        checks.key_violations(snapshot, current.limit(0))
+        .where(F.col("rule") != "already_loaded")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    rejected.count()
+    replace_content(db, table, checks.upsert(snapshot, current), USER_ACTIVITY, "username")
+    current.unpersist()
+    return rejected

@@ -183,3 +183,23 @@ def load_table(
     finally:
         db.execute(f"DROP TABLE {staging}")
     return LoadResult(name, True, staged, 0)
+
+
+def replace_content(db: Database, name: str, rows: DataFrame, schema: StructType, key: str) -> int:
+    """Replace all rows of table ``name`` with ``rows`` in one transaction.
+
+    The rows are written in parallel to a fresh staging table; then one transaction
+    deletes the old content and inserts the staged rows, so readers see either the old
+    or the new table, never a mix. Returns the number of rows now in the table.
+    """
+    data = conform(rows, schema)
+    staging = f"{name}_staging_{uuid.uuid4().hex[:12]}"
+    db.create_if_absent(staging, schema, key, primary=False)
+    try:
+        _storable(data, db.dialect).write.jdbc(db.url, staging, mode="append", properties=db.properties)
+        staged = db.read(staging).count()
+        cols = ", ".join(f.name for f in schema.fields)
+        db.execute(f"DELETE FROM {name}", f"INSERT INTO {name} ({cols}) SELECT {cols} FROM {staging}")
+    finally:
+        db.execute(f"DROP TABLE {staging}")
+    return staged

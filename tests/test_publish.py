@@ -101,3 +101,29 @@ def test_empty_table_loads_nothing(spark):
     empty = spark.createDataFrame([], USER_ACTIVITY)
     r = load_table(db, "user_activity", empty, USER_ACTIVITY, "username")
     assert (r.loaded, r.rows) == (True, 0)
+
+
+def test_upsert_replaces_in_one_commit_and_reruns_the_same(spark, sf001):
+    from buzzlens.plans import checks
+    from buzzlens.schemas import USER_ACTIVITY as UA
+
+    db = _db(spark)
+    publish.create_tables(db)
+    published = spark.read.parquet(f"{sf001}/published_activity.parquet")
+    from buzzlens.sinks.jdbc import load_table
+
+    assert load_table(db, "user_activity", published, UA, "username").loaded
+    snapshot = spark.read.parquet(f"{sf001}/account_activity.parquet")
+    rejected = checks.run_upsert(spark, snapshot, db)
+    # Derby stores non-finite ratios as NULL.
+
+    def finite(row):
+        return tuple(None if isinstance(v, float) and (v != v or v in (float("inf"), float("-inf"))) else v for v in row)
+
+    expected = sorted((finite(r) for r in checks.upsert_user_activity(spark, sf001).collect()), key=str)
+    got = sorted(map(tuple, db.read("user_activity", UA).collect()), key=str)
+    assert got == expected
+    assert {r.rule for r in rejected.collect()} <= {"null_key", "repeated_key", "out_of_range"}
+    assert rejected.count() > 0
+    checks.run_upsert(spark, snapshot, db)
+    assert sorted(map(tuple, db.read("user_activity", UA).collect()), key=str) == expected
