@@ -162,11 +162,14 @@ def connected_components(
             smaller.join(m_small, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
             .union(m_small.select("a", F.col("m").alias("b")))
         )
-        new = _cut_lineage(_undirected(small), round_no, checkpoint_every)
+        new = _undirected(small).persist(StorageLevel.MEMORY_AND_DISK)
         edges.unpersist()
-        edges = new
-        if _is_star_forest(edges):
+        if _is_star_forest(new):
+            edges = new
             break
+        edges = _cut_lineage(new, round_no, checkpoint_every)
+        if edges is not new:
+            new.unpersist()
     # In a star forest each edge is (centre, leaf) with centre < leaf.
     centre_of = edges.select(F.col("b").alias("username"), F.col("a").alias("component"))
     return nodes.select(F.col("v").alias("username")).join(centre_of, "username", "left").select(

@@ -104,3 +104,13 @@ def top_k_per_group(
 def time_slices(ts: Column, slice_seconds: int) -> Column:
     """Index of the fixed-width wall-clock time slice holding ``ts``."""
     return F.floor(epoch_micros(ts) / F.lit(slice_seconds * 1_000_000)).cast("bigint")
+
+
+def top_n(df: DataFrame, order: Sequence[Column], n: int = 20, rank_col: str = "rank") -> DataFrame:
+    """The first ``n`` rows of ``df`` by ``order`` with a 1-based ``rank_col``.
+
+    ``orderBy().limit()`` plans as a per-partition top-n merged in one small final
+    step; the rank is then numbered over those ``n`` rows only.
+    """
+    top = df.orderBy(*order).limit(n)
+    return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))

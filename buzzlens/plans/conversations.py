@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from buzzlens.operators import detection as det
 from buzzlens.operators.graph import reply_edges as reply_edge_table
+from buzzlens.operators.ordered import top_n
 from buzzlens.plans.sqltext import flagged_sql
 from buzzlens.sources.tables import read_table
 
@@ -89,25 +90,13 @@ def account_reply_reciprocity(spark: SparkSession, tables_dir: str) -> DataFrame
     return pairs.withColumn("mutual", (F.col("replies_a_to_b") > 0) & (F.col("replies_b_to_a") > 0))
 
 
-def _top(df: DataFrame, order, n: int = 20) -> DataFrame:
-    """The first ``n`` rows by ``order``, with a 1-based ``rank``.
-
-    ``orderBy().limit()`` plans as a per-partition top-n merged in one small final
-    step; the rank is then numbered over those ``n`` rows only.
-    """
-    from pyspark.sql import Window
-
-    top = df.orderBy(*order).limit(n)
-    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
-
-
 def top_reply_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twenty accounts that receive the most replies."""
     t = _tweets(spark, tables_dir).where(F.col("IN_REPLY_TO_SCREEN_NAME_1").isNotNull())
     per = t.groupBy(F.col("IN_REPLY_TO_SCREEN_NAME_1").alias("target")).agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_distinct("username").cast("bigint").alias("n_accounts")
     )
-    return _top(per, [F.col("n_rows").desc(), F.col("target").asc()]).select("rank", "target", "n_rows", "n_accounts")
+    return top_n(per, [F.col("n_rows").desc(), F.col("target").asc()]).select("rank", "target", "n_rows", "n_accounts")
 
 
 def flagged_reply_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,7 +131,7 @@ def conversation_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twenty threads that draw the most engagement."""
     per = thread_stats(_tweets(spark, tables_dir)).select("conversation_id_str", "engagement", "n_rows")
-    return _top(per, [F.col("engagement").desc(), F.col("conversation_id_str").asc()]).select(
+    return top_n(per, [F.col("engagement").desc(), F.col("conversation_id_str").asc()]).select(
         "rank", "conversation_id_str", "engagement", "n_rows"
     )
 
