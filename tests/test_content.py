@@ -19,6 +19,7 @@ CASES = [
     (content.hashtag_daily, content.HASHTAG_DAILY_SQL),
     (content.top_hashtags, content.TOP_HASHTAGS_SQL),
     (content.mention_counts, content.MENTION_COUNTS_SQL),
+    (content.hashtag_early_adopters, content.HASHTAG_EARLY_ADOPTERS_SQL),
 ]
 
 
