@@ -12,12 +12,20 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
+# Settings the jobs are designed for. Set ``spark.sql.shuffle.partitions`` per cluster
+# (about input bytes / 256 MB for the largest shuffle); AQE coalesces the small ones.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.redaction.string.regex": r"0x[0-9A-F]{32,}|X'[0-9A-F]{32,}'",
+    # Streaming state (per-account totals, per-id versions) grows with the data.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
