@@ -4,10 +4,10 @@ A window partitioned by an account alone sends all of that account's rows to one
 The helpers here split every key into slices, do the ordered work inside each slice,
 and stitch the slices together through a small per-slice summary:
 
-* ``running_total`` range-partitions on (key, order), so Spark's sampled range bounds
-  cut a hot key into equal-sized slices; peers (equal order values) never straddle a
-  cut. The sliced rows are checkpointed so the cut is fixed. Each slice's offset is
-  the sum of the key's earlier slices.
+* ``running_total`` cuts (key, order) into contiguous slices at quantiles of a small
+  sample (``slice_of``), so a hot key spans many equal-sized slices while peers (equal
+  order values) never straddle a cut. Each slice's offset is the sum of the key's
+  earlier slices, from a per-slice summary.
 * ``top_k_per_group`` ranks inside (group, salt) first and then only the k survivors
   of each salt, so a hot group is ranked by many tasks.
 """
@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from buzzlens.functions.timestamps import epoch_micros
-from buzzlens.session import checkpoint_dir
 
 
 def _partitions(df: DataFrame, n: int | None) -> int:
@@ -29,6 +28,46 @@ def _partitions(df: DataFrame, n: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _literal(value, dtype) -> Column:
+    """A literal of ``dtype``; times go through text so no time zone is applied."""
+    name = dtype.typeName()
+    if value is None:
+        return F.lit(None).cast(dtype)
+    if name.startswith("timestamp") or name == "date":
+        return F.lit(str(value)).cast(dtype)
+    return F.lit(value).cast(dtype)
+
+
+def slice_of(df: DataFrame, cols: Sequence[str], num_slices: int, per_slice_sample: int = 64, seed: int = 29) -> Column:
+    """A column numbering contiguous ranges of ``cols`` (in ascending order) 0..k-1.
+
+    The range bounds are quantiles of a small random sample (about
+    ``per_slice_sample`` rows per slice) taken once and written into the plan as
+    literals, so the slice of a row is a pure function of its values: equal values
+    share a slice, and recomputation after a lost executor gives the same slices. The
+    lookup is a binary search of depth log2(k) per row.
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+    n = df.count()
+    if n == 0 or num_slices <= 1:
+        return F.lit(0)
+    fraction = min(1.0, per_slice_sample * num_slices / n)
+    sample = df.select(*cols).sample(False, fraction, seed).orderBy(*cols).collect()
+    picks = sorted({tuple(sample[(i * len(sample)) // num_slices]) for i in range(1, num_slices)} if sample else set())
+    if not picks:
+        return F.lit(0)
+    row = F.struct(*[F.col(c) for c in cols])
+    bounds = [F.struct(*[_literal(v, types[c]).alias(c) for c, v in zip(cols, b)]) for b in picks]
+
+    def search(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi + 1) // 2
+        return F.when(row >= bounds[mid - 1], search(mid, hi)).otherwise(search(lo, mid - 1))
+
+    return search(0, len(bounds))
+
+
 def running_total(
     df: DataFrame,
     keys: Sequence[str],
@@ -45,14 +84,7 @@ def running_total(
     """
     n = _partitions(df, num_slices)
     ordering = [F.col(c) for c in order]
-    # The slice number is fixed once by a checkpoint: both uses below (local sums and
-    # slice totals) and any recomputation after a lost executor then see the same cut.
-    checkpoint_dir(df.sparkSession)
-    sliced = (
-        df.repartitionByRange(n, *[F.col(k) for k in keys], *ordering)
-        .withColumn("_slice", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
+    sliced = df.withColumn("_slice", slice_of(df, [*keys, *order], n))
     part = [*keys, "_slice"]
     w_local = Window.partitionBy(*part).orderBy(*ordering).rangeBetween(
         Window.unboundedPreceding, Window.currentRow
@@ -61,7 +93,7 @@ def running_total(
     local = sliced.withColumn("_local", F.sum(value).over(w_local))
     if not inclusive:
         local = local.withColumn("_local", F.col("_local") - F.sum(value).over(w_peers))
-    totals = local.groupBy(*part).agg(F.sum(value).alias("_slice_total"))
+    totals = sliced.groupBy(*part).agg(F.sum(value).alias("_slice_total"))
     w_before = (
         Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
         if keys

@@ -78,3 +78,20 @@ def test_running_total_spans_many_slices(spark):
         acc += i % 7
         assert rows[("hot", i)] == acc
     assert rows[("cold", 49)] == 50
+
+
+def test_slices_spread_a_hot_key_and_keep_peers_together(spark):
+    from buzzlens.operators.ordered import slice_of
+
+    base = dt.datetime(2024, 3, 10, 1, 0)
+    rows = [("hot", base + dt.timedelta(minutes=i // 3)) for i in range(3000)] + [("cold", base)]
+    df = spark.createDataFrame(rows, "k string, t timestamp_ntz")
+    sliced = df.withColumn("s", slice_of(df, ["k", "t"], 16)).collect()
+    per_slice = {}
+    for r in sliced:
+        per_slice.setdefault((r.k, r.t), set()).add(r.s)
+    assert all(len(v) == 1 for v in per_slice.values())
+    hot_slices = {r.s for r in sliced if r.k == "hot"}
+    assert len(hot_slices) >= 10
+    order = sorted(sliced, key=lambda r: (r.k, r.t))
+    assert [r.s for r in order] == sorted(r.s for r in order)
