@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buzzlens.operators import timeline as tl
-from buzzlens.operators.activity import activity_aggregates, row_engagement, with_engagement, with_username
+from buzzlens.operators.activity import activity_aggregates, with_engagement, with_username
 from buzzlens.sources.tables import read_table
 
 ENG = "(COALESCE(retweet_count, 0) + COALESCE(reply_count, 0))"

@@ -31,8 +31,6 @@ def test_matches_sql(spark, request, which, job, sql):
 
 
 def test_hashtag_and_mention_edges(spark):
-    from pyspark.sql import functions as F
-
     from buzzlens.functions.text import hashtags, mentions
 
     # Made-up texts exercising the start-of-word rules.

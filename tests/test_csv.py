@@ -6,7 +6,6 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from buzzlens.plans import detect
 from buzzlens.plans.ingest import ingest_csv
