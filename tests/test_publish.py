@@ -127,3 +127,20 @@ def test_upsert_replaces_in_one_commit_and_reruns_the_same(spark, sf001):
     assert rejected.count() > 0
     checks.run_upsert(spark, snapshot, db)
     assert sorted(map(tuple, db.read("user_activity", UA).collect()), key=str) == expected
+
+
+def test_catalog_tables_load_all_or_nothing(spark, scratch):
+    from buzzlens.sinks import catalog
+    from buzzlens.schemas import USER_ACTIVITY as UA
+
+    db = f"pub_{uuid.uuid4().hex[:8]}"
+    names = catalog.create_tables(spark, db, location=f"{scratch}/{db}")
+    assert f"{db}.user_activity" in names
+    activity = act.account_activity(_tweets(spark))
+    first = catalog.load_table(spark, f"{db}.user_activity", activity.where("username = 'amp'"), UA, "username")
+    assert (first.loaded, first.rows) == (True, 1)
+    second = catalog.load_table(spark, f"{db}.user_activity", activity, UA, "username")
+    assert (second.loaded, second.violations) == (False, 1)
+    assert spark.table(f"{db}.user_activity").count() == 1
+    third = catalog.load_table(spark, f"{db}.user_activity", activity.where("username <> 'amp'"), UA, "username")
+    assert (third.loaded, third.rows) == (True, 3)
