@@ -51,3 +51,19 @@ def test_location_normalized_against_python(spark, request, which):
     got = {r.location_norm: (r.n_rows, r.n_accounts) for r in audience.location_normalized_activity(spark, tables_dir).collect()}
     assert got == expected
     assert unicodedata.is_normalized("NFKC", next(iter(got)))
+
+
+def test_value_ranks_across_many_slices(spark):
+    from pyspark.sql import functions as F
+
+    from buzzlens.operators import ranking
+    from buzzlens.operators.ordered import running_total
+
+    df = spark.range(2000).select(F.col("id").cast("string").alias("u"), (F.col("id") % 97).alias("e"))
+    hist = df.groupBy("e").agg(F.count(F.lit(1)).alias("_m")).withColumn("_desc", -F.col("e"))
+    sliced = running_total(hist, [], ["_desc"], "_m", "above", inclusive=False, num_slices=8, min_rows_per_slice=10)
+    got = {r.e: r.above for r in sliced.collect()}
+    counts = {v: sum(1 for i in range(2000) if i % 97 == v) for v in range(97)}
+    assert got == {v: sum(c for w, c in counts.items() if w > v) for v in range(97)}
+    ranks = {r.u: (r.rank, r.dense_rank) for r in ranking.value_ranks(df, "e").collect()}
+    assert ranks["96"] == (1, 1) and ranks["0"] == (1 + sum(c for w, c in counts.items() if w > 0), 97)

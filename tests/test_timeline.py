@@ -71,7 +71,9 @@ def test_running_total_spans_many_slices(spark):
     df = spark.range(0, 5000).select(
         F.lit("hot").alias("k"), F.col("id").alias("o"), (F.col("id") % 7).alias("v")
     ).union(spark.range(0, 50).select(F.lit("cold").alias("k"), F.col("id").alias("o"), F.lit(1).cast("long").alias("v")))
-    got = running_total(df, ["k"], ["o"], "v", "run", num_slices=16)
+    got = running_total(df, ["k"], ["o"], "v", "run", num_slices=16, min_rows_per_slice=100)
+    one = running_total(df, ["k"], ["o"], "v", "run", num_slices=1)
+    assert sorted(map(tuple, one.collect())) == sorted(map(tuple, got.collect()))
     rows = {(r.k, r.o): r.run for r in got.collect()}
     acc = 0
     for i in range(5000):
@@ -86,7 +88,7 @@ def test_slices_spread_a_hot_key_and_keep_peers_together(spark):
     base = dt.datetime(2024, 3, 10, 1, 0)
     rows = [("hot", base + dt.timedelta(minutes=i // 3)) for i in range(3000)] + [("cold", base)]
     df = spark.createDataFrame(rows, "k string, t timestamp_ntz")
-    sliced = df.withColumn("s", slice_of(df, ["k", "t"], 16)).collect()
+    sliced = df.withColumn("s", slice_of(df, ["k", "t"], 16, min_rows_per_slice=100)).collect()
     per_slice = {}
     for r in sliced:
         per_slice.setdefault((r.k, r.t), set()).add(r.s)
