@@ -19,8 +19,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from buzzlens.functions.timestamps import epoch_micros
-
 
 def _partitions(df: DataFrame, n: int | None) -> int:
     if n:
@@ -145,11 +143,6 @@ def top_k_per_group(
     )
 
 
-def time_slices(ts: Column, slice_seconds: int) -> Column:
-    """Index of the fixed-width wall-clock time slice holding ``ts``."""
-    return F.floor(epoch_micros(ts) / F.lit(slice_seconds * 1_000_000)).cast("bigint")
-
-
 def top_n(df: DataFrame, order: Sequence[Column], n: int = 20, rank_col: str = "rank") -> DataFrame:
     """The first ``n`` rows of ``df`` by ``order`` with a 1-based ``rank_col``.
 
