@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from buzzlens.workfiles import stored
+
 
 def reply_edges(tweets: DataFrame) -> DataFrame:
     """``source``, ``target``, ``weight``: reply rows per (author, replied-to account)."""
@@ -49,7 +51,8 @@ def pagerank(
 
     Nodes are all names in either column. A node without outgoing weight spreads its
     score evenly over all nodes; teleport is uniform; scores sum to 1. Power iteration
-    runs until the largest relative change of a score is below ``tolerance``; the
+    runs until the largest relative change of a score is below ``tolerance``, and fails
+    if ``max_rounds`` do not suffice; the
     remaining error is then about ``tolerance * damping / (1 - damping)`` relative. The edge
     table is kept with each source's share of its outgoing weight; each round is one
     join of scores to edges and one aggregate per target, and one small aggregate
@@ -59,6 +62,7 @@ def pagerank(
     from pyspark import StorageLevel
 
     spark = edges.sparkSession
+    edges = stored(edges)
     e = edges.where(F.col("weight") > 0)
     out_w = e.groupBy("source").agg(F.sum("weight").alias("_out"))
     links = (
@@ -110,6 +114,8 @@ def pagerank(
         dangling = stats["dangling"]
         if stats["change"] is not None and stats["change"] < tolerance:
             break
+    else:
+        raise RuntimeError(f"PageRank did not converge in {max_rounds} rounds")
     links.unpersist()
     nodes.unpersist()
     return ranks.select(F.col("node").alias("username"), "score")
@@ -124,54 +130,53 @@ def _undirected(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _is_star_forest(edges: DataFrame) -> bool:
-    """Every edge (centre, leaf): no centre is a leaf and every leaf has one centre."""
-    leaves = edges.select(F.col("b").alias("v"))
-    centres_as_leaves = edges.select(F.col("a").alias("v")).join(leaves, "v", "left_semi")
-    if not centres_as_leaves.isEmpty():
-        return False
-    return leaves.groupBy("v").count().where(F.col("count") > 1).isEmpty()
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
 
 
-def connected_components(
-    pairs: DataFrame, max_rounds: int = 100, checkpoint_every: int = 1
-) -> DataFrame:
-    """``username``, ``component`` (smallest name of its component) for every node.
+def _star_round(edges: DataFrame) -> DataFrame:
+    """One large-star step followed by one small-star step."""
+    both = _both_ways(edges)
+    # Large star: every larger neighbour links to the smallest of the closed neighbourhood.
+    nearest = both.groupBy("a").agg(F.min("b").alias("_mb")).select("a", F.least("a", "_mb").alias("m"))
+    large = _undirected(
+        both.where(F.col("b") > F.col("a")).join(nearest, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    )
+    # Small star: every smaller neighbour, and the node itself, links to their smallest.
+    smallest = large.groupBy("b").agg(F.min("a").alias("m"))
+    return _undirected(
+        large.join(smallest, "b").select("a", F.col("m").alias("b")).union(smallest.select(F.col("b").alias("a"), F.col("m").alias("b")))
+    )
 
-    ``pairs`` has columns ``a`` and ``b``; edges are undirected. Alternates the
-    large-star and small-star rounds of Kiveris et al. (2014), which turn every
-    component into a star around its smallest node in a logarithmic number of rounds.
-    Each round is a per-node minimum (a partial aggregate, so hub nodes are cheap) and
-    a join of the edges to those minima.
-    """
-    from pyspark import StorageLevel
 
-    nodes = pairs.select(F.col("a").alias("v")).union(pairs.select(F.col("b").alias("v"))).distinct()
-    edges = _undirected(pairs).persist(StorageLevel.MEMORY_AND_DISK)
-    for round_no in range(1, max_rounds + 1):
-        both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        # Large star: every larger neighbour links to the smallest of the closed neighbourhood.
-        m_all = both.groupBy("a").agg(F.min("b").alias("_mb")).select("a", F.least("a", "_mb").alias("m"))
-        large = both.where(F.col("b") > F.col("a")).join(m_all, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        large = _undirected(large)
-        # Small star: every not-larger neighbour (and the node) links to their smallest.
-        both2 = large.union(large.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        smaller = both2.where(F.col("b") < F.col("a"))
-        m_small = smaller.groupBy("a").agg(F.min("b").alias("m"))
-        small = (
-            smaller.join(m_small, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-            .union(m_small.select("a", F.col("m").alias("b")))
-        )
-        new = _undirected(small).persist(StorageLevel.MEMORY_AND_DISK)
-        edges.unpersist()
-        if _is_star_forest(new):
-            edges = new
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Edge count and an order-free checksum; equal for equal edge sets."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b")), F.sum(F.hash("a", "b").cast("long"))).first())
+
+
+def connected_components(pairs: DataFrame, node: str = "username", max_rounds: int = 100) -> DataFrame:
+    """``node``, ``component`` (smallest node of its component) for every node.
+
+    ``pairs`` has columns ``a`` and ``b`` of one type; edges are undirected, and a pair
+    of equal nodes only states that the node exists. ``pairs`` is computed once.
+    Alternates the large-star and small-star rounds of Kiveris et al. (2014), which
+    turn every component into a star around its smallest node in a logarithmic number
+    of rounds, until a round changes nothing. Each round is a per-node minimum (a
+    partial aggregate, so hub nodes are cheap) and a join of the edges to those
+    minima, stored so that the next round starts from files. Raises if ``max_rounds``
+    do not suffice; an unfinished labelling is never returned.
+    """
+    links = stored(pairs.select("a", "b"))
+    edges = stored(_undirected(links))
+    seen = _fingerprint(edges)
+    for _ in range(max_rounds):
+        edges = stored(_star_round(edges))
+        before, seen = seen, _fingerprint(edges)
+        if seen == before:
             break
-        edges = _cut_lineage(new, round_no, checkpoint_every)
-        if edges is not new:
-            new.unpersist()
+    else:
+        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     # In a star forest each edge is (centre, leaf) with centre < leaf.
-    centre_of = edges.select(F.col("b").alias("username"), F.col("a").alias("component"))
-    return nodes.select(F.col("v").alias("username")).join(centre_of, "username", "left").select(
-        "username", F.coalesce("component", "username").alias("component")
-    )
+    centre_of = edges.select(F.col("b").alias(node), F.col("a").alias("component"))
+    nodes = links.select(F.col("a").alias(node)).union(links.select("b")).where(F.col(node).isNotNull()).distinct()
+    return nodes.join(centre_of, node, "left").select(node, F.coalesce("component", node).alias("component"))

@@ -3,6 +3,7 @@
 import collections
 
 import pytest
+from pyspark.sql import functions as F
 
 from buzzlens.operators.graph import connected_components, pagerank
 from buzzlens.plans import graph
@@ -82,3 +83,22 @@ def test_components_long_chain_and_dangling(spark):
     scores = {r.username: r.score for r in pagerank(e).collect()}
     exp = _py_pagerank([("a", "b", 1), ("b", "c", 2), ("c", "a", 1), ("a", "d", 1)])
     assert all(abs(scores[k] - v) <= 1e-4 * v for k, v in exp.items())
+
+
+def test_unfinished_rounds_raise_and_pairs_are_read_once(spark):
+    pairs = spark.createDataFrame([(f"n{i:03d}", f"n{i + 1:03d}") for i in range(60)], "a string, b string")
+    with pytest.raises(RuntimeError, match="did not converge"):
+        connected_components(pairs, max_rounds=1)
+    edges = pairs.select(F.col("a").alias("source"), F.col("b").alias("target"), F.lit(1).alias("weight"))
+    with pytest.raises(RuntimeError, match="did not converge"):
+        pagerank(edges, max_rounds=2)
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(value):
+        seen.add(1)
+        return value
+
+    got = connected_components(pairs.select(counted("a").alias("a"), "b")).collect()
+    assert {r.component for r in got} == {"n000"} and len(got) == 61
+    assert seen.value == 60
