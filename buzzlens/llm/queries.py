@@ -5,9 +5,12 @@ Each function takes the Spark session and the folder that holds the tables.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from buzzlens.llm import quality_rules, simhash
+from buzzlens.llm import languages, packing, pieces, quality_rules, simhash, urls, vectors
 from buzzlens.sources.tables import read_table
 
 
@@ -19,3 +22,38 @@ def clean_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash fingerprint of every document and the group of near copies it is in."""
     return simhash.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def pack_documents(spark: SparkSession, tables_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Every document's pieces, their checksum, and their place in a training sequence."""
+    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    cut = packing.token_pieces(read_table(spark, tables_dir, "documents"), path)
+    return packing.pack(cut.select("doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32")))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The predicted language of every document and how sure the prediction is."""
+    return languages.identify(read_table(spark, tables_dir, "documents"))
+
+
+def encode_documents(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Token count and checksums of every document's piece ids and of the text they decode to."""
+    path = model_path or languages.pieces_file()
+    encoded = read_table(spark, tables_dir, "documents").select("doc_id", pieces.piece_ids("text", path).alias("ids"))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2(pieces.piece_text("ids", path), 256).alias("decoded_sha256"),
+    )
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Host and path of every page's URL, the rule that fits it, and the verdict."""
+    rules = spark.createDataFrame(list(urls.RULES), "action string, host string, path string")
+    return urls.judge_urls(read_table(spark, tables_dir, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and group of every embedding, and whether it is its group's first."""
+    return vectors.near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"))

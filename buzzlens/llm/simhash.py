@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from buzzlens.operators.graph import connected_components
+from buzzlens.llm.groups import content_components, content_nodes
 from buzzlens.workfiles import stored
 
 SHINGLE_WORDS = 3
@@ -107,18 +107,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     if another row has it (else null).
     """
     prints = stored(docs.select("doc_id", simhash("text").alias("fp")))
-    nodes = stored(prints.groupBy("fp").agg(F.min("doc_id").alias("node")))
-    known = nodes.where(F.col("node").isNotNull())
-    # A document with several texts ties their fingerprints together.
-    ties = (
-        prints.join(known, "fp")
-        .where(F.col("doc_id") != F.col("node"))
-        .join(known.select(F.col("node").alias("doc_id")).distinct(), "doc_id")
-        .select(F.col("node").alias("a"), F.col("doc_id").alias("b"))
-    )
-    links = close_fingerprints(known).union(ties)
-    reached = connected_components(links, node="node")
-    component = nodes.join(reached, "node", "left").select("fp", F.coalesce("component", "node").alias("component_id"))
+    nodes = content_nodes(prints, "doc_id", "fp")
+    links = close_fingerprints(nodes.where(F.col("node").isNotNull()))
+    component = content_components(prints, "doc_id", "fp", nodes, links)
     return prints.join(component, "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )

@@ -18,3 +18,71 @@ def word_codes(tokens: list[bytes]) -> np.ndarray:
     """One number per word, equal for equal words, below the number of words."""
     place = dict(zip(tokens, range(len(tokens))))
     return np.fromiter(map(place.__getitem__, tokens), np.int64, len(tokens))
+
+
+def slices(texts, chars: int = 4_000_000):
+    """Consecutive lists of ``texts`` (null as empty) of about ``chars`` characters each.
+
+    Work that holds every word of a slice at once stays within bounded memory; one
+    text is never divided.
+    """
+    part, size = [], 0
+    for text in texts:
+        part.append(text or "")
+        size += len(part[-1])
+        if size >= chars:
+            yield part
+            part, size = [], 0
+    if part:
+        yield part
+
+
+class WordNumbers:
+    """Numbers words as they come and asks ``learn`` once about each batch of new ones.
+
+    ``learn`` gets a list of words and returns nothing; it appends what it finds out
+    about them to the caller's own arrays, in order. When ``limit`` words are known,
+    ``forget`` is called and numbering starts again, so memory stays bounded.
+    """
+
+    def __init__(self, learn, forget, limit: int = 300_000):
+        self._known: dict[str, int] = {}
+        self._learn, self._forget, self._limit = learn, forget, limit
+
+    def of(self, tokens: list[str]) -> np.ndarray:
+        """The numbers of ``tokens``; numbers from earlier calls may have lapsed."""
+        new = list(dict.fromkeys(tokens).keys() - self._known.keys())
+        if new and len(self._known) + len(new) > self._limit:
+            self._known.clear()
+            self._forget()
+            new = list(dict.fromkeys(tokens))
+        if new:
+            self._learn(new)
+            self._known.update(zip(new, range(len(self._known), len(self._known) + len(new))))
+        return np.fromiter(map(self._known.__getitem__, tokens), np.int64, len(tokens))
+
+
+class Spellings:
+    """Number sequences of varying length, one per word, laid end to end."""
+
+    def __init__(self):
+        self.clear()
+
+    def clear(self) -> None:
+        self.flat = np.empty(0, np.int32)
+        self.start = np.empty(0, np.int64)
+        self.length = np.empty(0, np.int64)
+
+    def append(self, flat: np.ndarray, length: np.ndarray) -> None:
+        """Adds words whose numbers follow each other in ``flat``."""
+        first = len(self.flat) + np.cumsum(length) - length
+        self.flat = np.concatenate([self.flat, flat.astype(np.int32)])
+        self.start = np.concatenate([self.start, first])
+        self.length = np.concatenate([self.length, length])
+
+    def spell(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The sequences of the given words joined, and the length of each."""
+        length = self.length[numbers]
+        ends = np.cumsum(length)
+        total = int(ends[-1]) if len(ends) else 0
+        return self.flat[np.repeat(self.start[numbers] - ends + length, length) + np.arange(total)], length
