@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buzzlens.llm import languages, packing, pieces, quality_rules, simhash, urls, vectors
+from buzzlens.llm import fluency, languages, packing, pieces, quality_model, quality_rules, simhash, urls, vectors
 from buzzlens.sources.tables import read_table
 
 
@@ -57,3 +57,13 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links and group of every embedding, and whether it is its group's first."""
     return vectors.near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely a reviewer would call each document good."""
+    return quality_model.score_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def document_fluency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of every document under single words and under word pairs."""
+    return fluency.score_documents(read_table(spark, tables_dir, "documents"))
