@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buzzlens.llm import fluency, languages, packing, pieces, quality_model, quality_rules, simhash, urls, vectors
+from buzzlens.llm import fluency, languages, packing, pieces, quality_model, quality_rules, repeats, simhash, urls, vectors
 from buzzlens.sources.tables import read_table
 
 
@@ -67,3 +67,9 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_fluency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log-probability of every document under single words and under word pairs."""
     return fluency.score_documents(read_table(spark, tables_dir, "documents"))
+
+
+def unrepeated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document occurs earlier in the corpus, and a checksum of the rest."""
+    cut = repeats.remove_repeats(read_table(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
