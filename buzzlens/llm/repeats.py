@@ -23,29 +23,36 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buzzlens.llm.words import slices
 
 WINDOW = 100
-GRAM = 32
+GRAM = 24
 SPREAD = WINDOW - GRAM + 1
+# In a context, the anchor's gram is replaced by the eight bytes of its hash.
+MATCH = WINDOW - GRAM + 8
 # From this many occurrences on, an anchor's windows are dealt out one by one.
 FREQUENT = 1_000
 
-_NO_ID = (1 << 63) - 1
+# Rows without an id get one from here on, made from their text.
+_NO_ID = 1 << 62
+# What is sent of a gram's hash; a chance equality costs a comparison, nothing else.
+_GRAM_BITS = (1 << 48) - 1
 _PLACE = np.uint64((1 << 28) - 1)
 _FACTORS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB)
 
 
 def gram_hashes(data: np.ndarray) -> np.ndarray:
     """A hash of the ``GRAM`` bytes from each position on, by doubling."""
-    h, step = data.astype(np.uint64) + np.uint64(1), 1
+    h, size = data.astype(np.uint64) + np.uint64(1), 1
     for factor in _FACTORS:
+        step = min(size, GRAM - size)
         right = h[step:]
         h = h[:-step] * np.uint64(factor) + (right ^ (right >> np.uint64(29)))
-        step *= 2
+        size += step
     h = (h ^ (h >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
     return h ^ (h >> np.uint64(29))
 
@@ -111,7 +118,7 @@ def common_bytes(a: np.ndarray, b: np.ndarray, head: np.ndarray, left: np.ndarra
 
 
 def earlier_windows(strings: list[bytes]) -> np.ndarray:
-    """For each byte of the joined ``strings``, whether the window from there on is in an earlier one."""
+    """For each byte of the joined ``strings``, whether the ``MATCH`` bytes from there on are in an earlier one."""
     text = np.frombuffer(b"".join(strings), np.uint8)
     length = np.array([len(s) for s in strings])
     left = np.repeat(np.cumsum(length), length) - np.arange(len(text))
@@ -129,7 +136,7 @@ def earlier_windows(strings: list[bytes]) -> np.ndarray:
     at = np.arange(len(text))
     source = np.maximum.accumulate(np.where(sampled >= 0, at, 0))
     match = sampled[source] - (at - source)
-    classes = np.flatnonzero(match[order] < WINDOW)
+    classes = np.flatnonzero(match[order] < MATCH)
     first = np.minimum.reduceat(order, classes)
     earlier = np.empty(len(text), bool)
     earlier[order] = order != np.repeat(first, np.diff(np.append(classes, len(text))))
@@ -149,17 +156,27 @@ def union(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 _ROW = ["key", "context", "d", "th", "start", "end"]
-_ROW_TYPE = "key long, context binary, d long, th long, start long, end long"
+_ROW_TYPE = "key long, context binary, d long, th int, start long, end long"
+
+
+def _compress(texts: pd.Series) -> pd.Series:
+    """Texts as compressed bytes: they are shuffled whole, and plain text is bulky."""
+    pack = zstandard.ZstdCompressor(level=3).compress
+    return pd.Series([pack(text.encode()) for text in texts], dtype=object)
+
+
+def _expand(data: bytes) -> bytes:
+    return zstandard.decompress(data)
 
 
 def _send_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         row = 0
-        for part in slices(batch["text"], 250_000):
-            owner, gram, packed = anchors([text.encode() for text in part])
+        for part in slices(map(_expand, batch["data"]), 250_000):
+            owner, gram, packed = anchors(part)
             ids = batch.iloc[row : row + len(part)]
             row += len(part)
-            yield pd.DataFrame({"gram": gram, "d": ids["d"].to_numpy()[owner], "th": ids["th"].to_numpy()[owner], "place": packed})
+            yield pd.DataFrame({"gram": gram & _GRAM_BITS, "d": ids["d"].to_numpy()[owner], "th": ids["th"].to_numpy()[owner], "place": packed})
 
 
 def _send_contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -167,26 +184,28 @@ def _send_contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         batch = batch.sort_values(["d", "th"], ignore_index=True)
         row = 0
-        for part in slices(batch["text"], 16_000_000):
+        for part in slices(map(_expand, batch["data"]), 16_000_000):
             seen: dict[bytes, tuple] = {}
             rows = []
-            for text, (d, th, places) in zip(part, batch[["d", "th", "places"]].iloc[row : row + len(part)].itertuples(index=False)):
-                data, repeats = text.encode(), []
+            for data, (d, th, places) in zip(part, batch[["d", "th", "places"]].iloc[row : row + len(part)].itertuples(index=False)):
+                repeats = []
                 for packed in sorted(places.tolist(), key=lambda packed: packed & 0xFFFFFFFF):
                     place, frequent = packed & 0xFFFFFFFF, packed >> 46
                     start = place - (packed >> 32 & 127)
                     end = start + (packed >> 39 & 127) + WINDOW
+                    after = place + GRAM
+                    gram = xxhash.xxh64_digest(data[place:after])
                     for a, b in [(i, i + WINDOW) for i in range(start, end - WINDOW + 1)] if frequent else [(start, end)]:
-                        context = data[a:b]
+                        context = data[a:place] + gram + data[after:b]
                         owner = seen.setdefault(context, (d, th, a))
                         if owner != (d, th, a):
                             repeats.append((a, b))
                         elif len(seen) > len(rows):
-                            gram = context if frequent else data[place : place + GRAM]
-                            rows.append((xxhash.xxh64_intdigest(gram) - (1 << 63), context, d, th, a, b))
+                            key = xxhash.xxh64_digest(context) if frequent else gram
+                            rows.append((int.from_bytes(key, "little", signed=True), context, d, th, a, b))
                 for k, (a, b) in enumerate(union(repeats)):
                     seen[b"%d %d %d" % (d, th, k)] = ()
-                    rows.append((th ^ k, None, d, th, a, b))
+                    rows.append((d + k, None, d, th, a, b))
             row += len(part)
             yield pd.DataFrame(rows, columns=_ROW)
 
@@ -202,7 +221,7 @@ def _find_repeats(rows: pd.DataFrame) -> pd.DataFrame:
     rows = rows[rows.duplicated("key", keep=False)].reset_index(drop=True)
     if len(rows):
         earlier = earlier_windows(rows["context"].tolist())
-        length = (rows["end"] - rows["start"]).to_numpy()
+        length = rows["context"].map(len).to_numpy()
         first = np.cumsum(length) - length
         owner = np.repeat(np.arange(len(rows)), length)
         # The last windows of a context end before it does, so runs never cross contexts.
@@ -232,8 +251,7 @@ def _match_contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
     rows = []
-    for text, found in zip(texts, spans):
-        data = text.encode()
+    for data, found in zip(map(_expand, texts), spans):
         merged = union([(s["start"], s["end"]) for s in found]) if found is not None else []
         edges = [0, *(x for span in merged for x in span), len(data)]
         kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
@@ -245,12 +263,12 @@ def _cut_documents(docs: DataFrame) -> DataFrame:
     """``row`` (all columns of ``docs``), ``doc_id`` and the struct ``cut`` of each row."""
     text = F.coalesce("text", F.lit(""))
     base = docs.select(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("d"),
-        F.xxhash64(text).alias("th"),
-        text.alias("text"),
+        F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(text).bitwiseAND(_NO_ID - 1).bitwiseOR(_NO_ID)).alias("d"),
+        F.xxhash64(text).bitwiseAND((1 << 24) - 1).cast("int").alias("th"),
+        F.coalesce(F.pandas_udf(_compress, "binary")(text), F.lit(b"")).alias("data"),
         F.struct(*docs.columns).alias("row"),
     )
-    found = base.select("d", "th", "text").mapInPandas(_send_anchors, "gram long, d long, th long, place long")
+    found = base.select("d", "th", "data").mapInPandas(_send_anchors, "gram long, d long, th int, place long")
     counts = found.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     flag = F.when(F.col("n") >= FREQUENT, F.lit(1 << 46)).otherwise(F.lit(0))
     places = (
@@ -258,17 +276,17 @@ def _cut_documents(docs: DataFrame) -> DataFrame:
         .groupBy("d", "th")
         .agg(F.collect_set(F.col("place").bitwiseOR(flag)).alias("places"))
     )
-    contexts = base.join(places, ["d", "th"]).select("d", "th", "text", "places").mapInPandas(_send_contexts, _ROW_TYPE)
+    contexts = base.join(places, ["d", "th"]).select("d", "th", "data", "places").mapInPandas(_send_contexts, _ROW_TYPE)
     spans = (
         contexts.repartition("key")
         .sortWithinPartitions("key")
-        .mapInPandas(_match_contexts, "d long, th long, start long, end long")
+        .mapInPandas(_match_contexts, "d long, th int, start long, end long")
         .groupBy("d", "th")
         .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     )
     cut = F.pandas_udf(_cut, "n_bytes long, n_removed long, n_spans long, kept binary")
     return base.join(spans, ["d", "th"], "left").select(
-        "row", F.nullif("d", F.lit(_NO_ID)).alias("doc_id"), cut("text", "spans").alias("cut")
+        "row", F.when(F.col("d") < _NO_ID, F.col("d")).alias("doc_id"), cut("data", "spans").alias("cut")
     )
 
 
