@@ -32,13 +32,15 @@ class WordTokenizer:
 
         self._library = Tokenizer.from_file(path)
         self._special = [token.content for token in self._library.get_added_tokens_decoder().values()]
+        names = map(self._library.id_to_token, range(self._library.get_vocab_size()))
+        self._ends_word = np.array([name.endswith("</w>") for name in names])
         self._spellings = Spellings()
         self._numbers = WordNumbers(self._learn, self._spellings.clear)
 
     def _learn(self, new: list[str]) -> None:
-        ids = [e.ids for e in self._library.encode_batch(new, add_special_tokens=False)]
-        length = np.fromiter(map(len, ids), np.int64, len(ids))
-        self._spellings.append(np.fromiter((i for word in ids for i in word), np.int32, int(length.sum())), length)
+        lines = [" ".join(new[i : i + 10_000]) for i in range(0, len(new), 10_000)]
+        ids = np.concatenate([e.ids for e in self._library.encode_batch_fast(lines, add_special_tokens=False)])
+        self._spellings.append(ids, np.diff(np.flatnonzero(self._ends_word[ids]), prepend=-1))
 
     def _plain(self, text: str) -> bool:
         return _PLAIN.fullmatch(text) is not None and not any(token in text for token in self._special)

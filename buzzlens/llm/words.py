@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import repeat
+
 import numpy as np
 
 
@@ -28,7 +30,7 @@ def slices(texts, chars: int = 4_000_000):
     """
     part, size = [], 0
     for text in texts:
-        part.append(text or "")
+        part.append("" if text is None else text)
         size += len(part[-1])
         if size >= chars:
             yield part
@@ -45,21 +47,27 @@ class WordNumbers:
     ``forget`` is called and numbering starts again, so memory stays bounded.
     """
 
-    def __init__(self, learn, forget, limit: int = 300_000):
+    def __init__(self, learn, forget, limit: int = 600_000):
         self._known: dict[str, int] = {}
         self._learn, self._forget, self._limit = learn, forget, limit
 
     def of(self, tokens: list[str]) -> np.ndarray:
         """The numbers of ``tokens``; numbers from earlier calls may have lapsed."""
-        new = list(dict.fromkeys(tokens).keys() - self._known.keys())
-        if new and len(self._known) + len(new) > self._limit:
-            self._known.clear()
-            self._forget()
-            new = list(dict.fromkeys(tokens))
-        if new:
+        numbers = self._look_up(tokens)
+        missing = np.flatnonzero(numbers < 0).tolist()
+        if missing:
+            new = list(dict.fromkeys(tokens[i] for i in missing))
+            if len(self._known) + len(new) > self._limit:
+                self._known.clear()
+                self._forget()
+                missing, new = range(len(tokens)), list(dict.fromkeys(tokens))
             self._learn(new)
             self._known.update(zip(new, range(len(self._known), len(self._known) + len(new))))
-        return np.fromiter(map(self._known.__getitem__, tokens), np.int64, len(tokens))
+            numbers[missing] = self._look_up([tokens[i] for i in missing])
+        return numbers
+
+    def _look_up(self, tokens: list[str]) -> np.ndarray:
+        return np.fromiter(map(self._known.get, tokens, repeat(-1)), np.int64, len(tokens))
 
 
 class Spellings:
