@@ -25,11 +25,13 @@ from buzzlens.workfiles import stored
 
 UNKNOWN = "und"
 # Texts to learn from, per language; a hash of the id picks them if there are more.
-MAX_TRAINING_TEXTS = 5_000
+MAX_TRAINING_TEXTS = 1_000
 ROUNDS = 3
 SMOOTHING = 0.1
 # Longer runs of letters are scored in stretches of this many characters.
 MAX_WORD = 48
+# Words whose segmentations are held in memory at once.
+LATTICE_WORDS = 4_000
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 _WORD_START = "▁"
@@ -59,23 +61,29 @@ def letter_words(text: str) -> list[str]:
 class Lattice:
     """All ways to cut a list of words into pieces: one edge per piece occurrence."""
 
-    def __init__(self, words: list[str], pieces: dict[str, int], longest: int):
+    def __init__(self, words: list[str], pieces: dict[str, int], unknown: int):
+        """``pieces`` numbers every piece; -1 stands for a mere beginning of pieces."""
         word, start, end, piece = [], [], [], []
-        unknown = len(pieces)
         first = 0
         for text in words:
             n = len(text)
             for i in range(n):
-                for j in range(i + 1, min(n, i + longest) + 1):
+                for j in range(i + 1, n + 1):
                     found = pieces.get(text[i:j])
-                    if found is None:
-                        if j > i + 1:
-                            continue
-                        found = unknown  # any single character is a piece
+                    if j == i + 1 and (found is None or found < 0):
+                        pieces_go_on, found = found is not None, unknown  # any single character is a piece
+                    elif found is None:
+                        break
+                    else:
+                        pieces_go_on = True
+                    if found < 0:
+                        continue
                     start.append(first + i)
                     end.append(first + j)
                     piece.append(found)
                     word.append(j)
+                    if not pieces_go_on:
+                        break
             first += n + 1
         length = np.fromiter(map(len, words), np.int64, len(words))
         self.last = np.cumsum(length + 1) - 1
@@ -118,24 +126,23 @@ class Lattice:
 
 @dataclass
 class LanguageModel:
-    """Piece probabilities, one row per piece and a last one for unknown characters."""
+    """Piece probabilities, one row per piece and a last one for unknown characters.
+
+    ``pieces`` numbers the pieces and has -1 for what is only the beginning of some.
+    """
 
     languages: list[str]
     pieces: dict[str, int]
     weights: np.ndarray
 
-    @property
-    def longest(self) -> int:
-        return max(map(len, self.pieces))
-
     def word_scores(self, words: list[str]) -> np.ndarray:
         """Log-probability of each word in each language."""
-        lattice = Lattice(words, self.pieces, self.longest)
+        lattice = Lattice(words, self.pieces, len(self.weights) - 1)
         return np.log(lattice.forward(self.weights)[lattice.last])
 
     def expected_counts(self, words: list[str], counts: np.ndarray) -> np.ndarray:
         """How often each language is expected to use each piece in counted words."""
-        lattice = Lattice(words, self.pieces, self.longest)
+        lattice = Lattice(words, self.pieces, len(self.weights) - 1)
         forward, backward = lattice.forward(self.weights), lattice.backward(self.weights)
         node_word = np.searchsorted(lattice.last, lattice.start)
         share = counts / forward[lattice.last]
@@ -171,8 +178,8 @@ def train(texts: DataFrame, pieces_path: str, max_texts: int = MAX_TRAINING_TEXT
     sizes = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     languages = sorted(sizes)
     names = vocabulary_pieces(pieces_path)
-    pieces = dict(zip(names, range(len(names))))
-    model = LanguageModel(languages, pieces, np.full((len(pieces) + 1, len(languages)), 1.0 / (len(pieces) + 1)))
+    pieces = {name[:k]: -1 for name in names for k in range(1, len(name))} | dict(zip(names, range(len(names))))
+    model = LanguageModel(languages, pieces, np.full((len(names) + 1, len(languages)), 1.0 / (len(names) + 1)))
     if not languages:
         return model
     share = F.element_at(F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, max_texts / n)]), F.col("lang"))
@@ -184,8 +191,8 @@ def train(texts: DataFrame, pieces_path: str, max_texts: int = MAX_TRAINING_TEXT
         def expect(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
             total = np.zeros_like(shared.value.weights)
             for batch in batches:
-                for i in range(0, len(batch), 20_000):
-                    part = batch.iloc[i : i + 20_000]
+                for i in range(0, len(batch), LATTICE_WORDS):
+                    part = batch.iloc[i : i + LATTICE_WORDS]
                     total += shared.value.expected_counts(part["word"].tolist(), np.stack(part["counts"]))
             used = np.flatnonzero(total.any(1))
             yield pd.DataFrame({"piece": used, "counts": list(total[used])})
@@ -214,7 +221,7 @@ def predict_language(text: str | Column, model: LanguageModel, spark) -> Column:
         table = [np.empty((0, len(model.languages)))]
 
         def learn(new: list[str]) -> None:
-            parts = [model.word_scores(new[i : i + 20_000]) for i in range(0, len(new), 20_000)]
+            parts = [model.word_scores(new[i : i + LATTICE_WORDS]) for i in range(0, len(new), LATTICE_WORDS)]
             table[0] = np.concatenate([table[0], *parts])
 
         def forget() -> None:
