@@ -17,11 +17,11 @@ from buzzlens.schemas import SENSITIVE_COLUMNS, TWEET_COLUMNS
 from buzzlens.sources.csv import read_csv_typed, write_csv
 from buzzlens.sources.tables import read_table
 
-KEY_CONF = "spark.buzzlens.protect.key"
+KEY_CONF = "spark.buzzlens.protect.secret"
 
 
 def configured_key(spark: SparkSession, key: str | None = None) -> str:
-    """The explicit key, else the session's ``spark.buzzlens.protect.key``; fails if neither."""
+    """The explicit key, else the session's ``spark.buzzlens.protect.secret``; fails if neither."""
     k = key or spark.conf.get(KEY_CONF, None)
     if not k:
         raise ValueError(f"no protection key: pass one or set {KEY_CONF}")
