@@ -38,8 +38,10 @@ WRITE_OPTIONS = dict(CSV_OPTIONS)
 # any field equal to its ``nullValue`` into NULL after parsing, which would also catch
 # the quoted "", so the parser's null marker is a NUL character instead: an unquoted
 # empty field is reported as that marker and becomes NULL. (A field holding exactly one
-# NUL character would read back as NULL too.)
-READ_OPTIONS = CSV_OPTIONS | {"nullValue": "\u0000", "emptyValue": "", "mode": "FAILFAST"}
+# NUL character would read back as NULL too.) Spark names the columns of a folder by one
+# file's header; a file that orders them differently fails the read instead of swapping
+# its columns.
+READ_OPTIONS = CSV_OPTIONS | {"nullValue": "\u0000", "emptyValue": "", "mode": "FAILFAST", "enforceSchema": "false"}
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from buzzlens.plans import detect
 from buzzlens.plans.ingest import ingest_csv
 from buzzlens.schemas import TWEETS, USER_ACTIVITY
-from buzzlens.sources.csv import read_csv_inferred, read_csv_typed
+from buzzlens.sources.csv import read_csv_inferred, read_csv_text, read_csv_typed
 
 # Made-up harvest rows; columns deliberately reordered, one extra column.
 HEADER = "username,id_str,created_at,full_text,retweet_count,reply_count,extra,conversation_id_str,user_id_str"
@@ -88,3 +88,11 @@ def test_detection_fails_on_unparseable_created_at(spark, scratch):
     tweets = raw.withColumn("created_at", parse_created_at("raw"))
     with pytest.raises(Exception):
         detect.run_detection(spark, tweets, os.path.join(scratch, "out"), raw_created_at="raw")
+
+
+def test_differently_ordered_headers_fail_instead_of_swapping(spark, scratch):
+    for name, lines in (("a.csv", "username,lang\nbudi,en\n"), ("b.csv", "lang,username\nen,sari\n")):
+        with open(f"{scratch}/{name}", "w") as f:
+            f.write(lines)
+    with pytest.raises(Exception, match="(?i)header"):
+        read_csv_text(spark, scratch).collect()
