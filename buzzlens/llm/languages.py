@@ -32,6 +32,8 @@ SMOOTHING = 0.1
 MAX_WORD = 48
 # Words whose segmentations are held in memory at once.
 LATTICE_WORDS = 4_000
+# Words whose scores a task keeps for later texts.
+REMEMBERED_WORDS = 250_000
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 _WORD_START = "▁"
@@ -227,9 +229,9 @@ def predict_language(text: str | Column, model: LanguageModel, spark) -> Column:
         def forget() -> None:
             table[0] = table[0][:0]
 
-        numbers = WordNumbers(learn, forget)
+        numbers = WordNumbers(learn, forget, REMEMBERED_WORDS)
         names, scores = [], []
-        for part in slices(texts):
+        for part in slices(texts, 1_000_000):
             found = [letter_words(text) if model.languages else [] for text in part]
             rows = numbers.of([word for words in found for word in words])
             ends = np.cumsum([0, *map(len, found)])
