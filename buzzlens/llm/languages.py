@@ -10,7 +10,6 @@ language is known. A text's language is the one that makes its words likeliest.
 from __future__ import annotations
 
 import os
-import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -35,8 +34,9 @@ LATTICE_WORDS = 4_000
 # Words whose scores a task keeps for later texts.
 REMEMBERED_WORDS = 250_000
 
-_LETTERS = re.compile(r"[^\W\d_]+")
 _WORD_START = "▁"
+# What is no letter becomes a space, for ASCII; other bytes stay.
+_SPACED = bytes(i if i > 127 or chr(i).isalpha() else 32 for i in range(256))
 
 
 def vocabulary_pieces(path: str) -> list[str]:
@@ -52,55 +52,72 @@ def vocabulary_pieces(path: str) -> list[str]:
     return sorted(names)
 
 
-def letter_words(text: str) -> list[str]:
-    """Runs of letters in lower case, each marked at its start, long ones in stretches."""
-    found = [_WORD_START + word for word in _LETTERS.findall(text.lower()) if word.isalpha() or any(map(str.isalpha, word))]
-    if not found or max(map(len, found)) <= MAX_WORD:
+def letter_words(text: str) -> list[bytes]:
+    """Runs of letters in lower case, as UTF-8, long ones in stretches."""
+    text = text.lower()
+    if not text.isascii():
+        for char in set(text):
+            if not (char.isascii() or char.isalpha()):
+                text = text.replace(char, " ")
+    found = text.encode().translate(_SPACED).split()
+    if not found or len(max(found, key=len)) <= MAX_WORD:
         return found
-    return [word[i : i + MAX_WORD] for word in found for i in range(0, len(word), MAX_WORD)]
+    whole = [word.decode() for word in found]
+    return [word[i : i + MAX_WORD].encode() for word in whole for i in range(0, len(word), MAX_WORD)]
+
+
+class Pieces:
+    """A vocabulary as a tree of characters, walked for many positions at once."""
+
+    def __init__(self, names: list[str]):
+        prefixes = sorted({name[:k] for name in names for k in range(len(name) + 1)} | {""})
+        state = dict(zip(prefixes, range(len(prefixes))))
+        arcs = sorted((state[p[:-1]] << 32 | ord(p[-1]), state[p]) for p in prefixes if p)
+        self.arcs, self.heads = np.array(arcs, np.int64).reshape(-1, 2).T.copy()
+        self.piece = np.full(len(prefixes), -1)
+        self.piece[[state[name] for name in names]] = np.arange(len(names))
+        self.unknown = len(names)
+
+    def step(self, states: np.ndarray, chars: np.ndarray) -> np.ndarray:
+        """The state after each character, or -1 where no piece goes on like that."""
+        if not len(self.arcs):
+            return np.full(len(states), -1)
+        key = states << 32 | chars
+        at = np.minimum(np.searchsorted(self.arcs, key), len(self.arcs) - 1)
+        return np.where(self.arcs[at] == key, self.heads[at], -1)
 
 
 class Lattice:
     """All ways to cut a list of words into pieces: one edge per piece occurrence."""
 
-    def __init__(self, words: list[str], pieces: dict[str, int], unknown: int):
-        """``pieces`` numbers every piece; -1 stands for a mere beginning of pieces."""
-        word, start, end, piece = [], [], [], []
-        first = 0
-        for text in words:
-            n = len(text)
-            for i in range(n):
-                for j in range(i + 1, n + 1):
-                    found = pieces.get(text[i:j])
-                    if j == i + 1 and (found is None or found < 0):
-                        pieces_go_on, found = found is not None, unknown  # any single character is a piece
-                    elif found is None:
-                        break
-                    else:
-                        pieces_go_on = True
-                    if found < 0:
-                        continue
-                    start.append(first + i)
-                    end.append(first + j)
-                    piece.append(found)
-                    word.append(j)
-                    if not pieces_go_on:
-                        break
-            first += n + 1
-        length = np.fromiter(map(len, words), np.int64, len(words))
+    def __init__(self, words: list[bytes], pieces: Pieces):
+        marked = [_WORD_START + word.decode() for word in words]
+        length = np.fromiter(map(len, marked), np.int64, len(marked))
         self.last = np.cumsum(length + 1) - 1
         self.first = self.last - length
-        self.start, self.end = np.array(start, np.int64), np.array(end, np.int64)
-        self.piece = np.array(piece, np.int64)
-        self._by_end = self._steps(np.array(word, np.int64), self.end)
-        reach = self.start - self.first[np.searchsorted(self.last, self.start)]
-        self._by_start = self._steps(reach, self.start)[::-1]
-
-    @staticmethod
-    def _steps(depth: np.ndarray, node: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Edges of one depth at a time, sorted by node, with where each node begins."""
-        order = np.lexsort((node, depth))
-        cuts = np.flatnonzero(np.diff(depth[order], prepend=-1, append=-1))
+        chars = np.frombuffer((" ".join(marked) + " ").encode("utf-32-le"), np.uint32).astype(np.int64)
+        start = np.delete(np.arange(len(chars)), self.last)
+        node, state = start, np.zeros(len(start), np.int64)
+        edges = []
+        while len(start):
+            state = pieces.step(state, chars[node])
+            node = node + 1
+            piece = np.where(state >= 0, pieces.piece[state], -1)
+            if not edges:  # any single character is a piece
+                piece[piece < 0] = pieces.unknown
+            used = piece >= 0
+            edges.append((start[used], node[used], piece[used]))
+            # The space after a word is in no piece, so no path leaves its word.
+            on = state >= 0
+            start, node, state = start[on], node[on], state[on]
+        self.start, self.end, self.piece = (np.concatenate(x) for x in zip(*edges))
+        self._place = np.arange(len(chars)) - np.repeat(self.first, length + 1)
+
+    def _steps(self, node: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Edges by the place of their ``node`` in its word, with where each node begins."""
+        place = self._place[node]
+        order = np.argsort(place * len(self._place) + node, kind="stable")
+        cuts = np.flatnonzero(np.diff(place[order], prepend=-1, append=-1))
         steps = []
         for a, b in zip(cuts[:-1], cuts[1:]):
             edges = order[a:b]
@@ -111,7 +128,7 @@ class Lattice:
         """For each node and language, the sum over all paths from its word's start."""
         total = np.zeros((int(self.last[-1]) + 1, weights.shape[1]))
         total[self.first] = 1.0
-        for edges, heads in self._by_end:
+        for edges, heads in self._steps(self.end):
             moved = total[self.start[edges]] * weights[self.piece[edges]]
             total[self.end[edges[heads]]] = np.add.reduceat(moved, heads)
         return total
@@ -120,7 +137,7 @@ class Lattice:
         """For each node and language, the sum over all paths to its word's end."""
         total = np.zeros((int(self.last[-1]) + 1, weights.shape[1]))
         total[self.last] = 1.0
-        for edges, heads in self._by_start:
+        for edges, heads in reversed(self._steps(self.start)):
             moved = total[self.end[edges]] * weights[self.piece[edges]]
             total[self.start[edges[heads]]] = np.add.reduceat(moved, heads)
         return total
@@ -128,23 +145,20 @@ class Lattice:
 
 @dataclass
 class LanguageModel:
-    """Piece probabilities, one row per piece and a last one for unknown characters.
-
-    ``pieces`` numbers the pieces and has -1 for what is only the beginning of some.
-    """
+    """Piece probabilities, one row per piece and a last one for unknown characters."""
 
     languages: list[str]
-    pieces: dict[str, int]
+    pieces: Pieces
     weights: np.ndarray
 
-    def word_scores(self, words: list[str]) -> np.ndarray:
+    def word_scores(self, words: list[bytes]) -> np.ndarray:
         """Log-probability of each word in each language."""
-        lattice = Lattice(words, self.pieces, len(self.weights) - 1)
+        lattice = Lattice(words, self.pieces)
         return np.log(lattice.forward(self.weights)[lattice.last])
 
-    def expected_counts(self, words: list[str], counts: np.ndarray) -> np.ndarray:
+    def expected_counts(self, words: list[bytes], counts: np.ndarray) -> np.ndarray:
         """How often each language is expected to use each piece in counted words."""
-        lattice = Lattice(words, self.pieces, len(self.weights) - 1)
+        lattice = Lattice(words, self.pieces)
         forward, backward = lattice.forward(self.weights), lattice.backward(self.weights)
         node_word = np.searchsorted(lattice.last, lattice.start)
         share = counts / forward[lattice.last]
@@ -162,7 +176,7 @@ def _training_words(texts: DataFrame, languages: list[str]) -> DataFrame:
                     found = Counter(word for text in part for word in letter_words(text))
                     yield pd.DataFrame({"lang": lang, "word": list(found.keys()), "n": list(found.values())})
 
-    words = texts.select("lang", "text").mapInPandas(count, "lang string, word string, n long")
+    words = texts.select("lang", "text").mapInPandas(count, "lang string, word binary, n long")
     return words.groupBy("word").agg(
         F.array(*[F.sum(F.when(F.col("lang") == name, F.col("n")).otherwise(0)).cast("double") for name in languages]).alias("counts")
     )
@@ -180,7 +194,7 @@ def train(texts: DataFrame, pieces_path: str, max_texts: int = MAX_TRAINING_TEXT
     sizes = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     languages = sorted(sizes)
     names = vocabulary_pieces(pieces_path)
-    pieces = {name[:k]: -1 for name in names for k in range(1, len(name))} | dict(zip(names, range(len(names))))
+    pieces = Pieces(names)
     model = LanguageModel(languages, pieces, np.full((len(names) + 1, len(languages)), 1.0 / (len(names) + 1)))
     if not languages:
         return model
@@ -218,33 +232,36 @@ def predict_language(text: str | Column, model: LanguageModel, spark) -> Column:
     """
     shared = spark.sparkContext.broadcast(model)
 
-    def predict(texts: pd.Series) -> pd.DataFrame:
+    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model = shared.value
+        names = np.array([*model.languages, UNKNOWN], object)
         table = [np.empty((0, len(model.languages)))]
 
-        def learn(new: list[str]) -> None:
+        def learn(new: list[bytes]) -> None:
             parts = [model.word_scores(new[i : i + LATTICE_WORDS]) for i in range(0, len(new), LATTICE_WORDS)]
             table[0] = np.concatenate([table[0], *parts])
 
         def forget() -> None:
-            table[0] = table[0][:0]
+            table[0] = np.empty((0, len(model.languages)))
+
+        def judge(texts: list[str]) -> pd.DataFrame:
+            found = [letter_words(text) if model.languages else [] for text in texts]
+            length = np.fromiter(map(len, found), np.int64, len(found))
+            scores = table_rows([word for words in found for word in words])
+            text = np.repeat(np.arange(len(found)), length)
+            total = np.stack([np.bincount(text, column, len(found)) for column in scores.T] or [np.zeros(len(found))], 1)
+            best = np.where(length > 0, total.argmax(1), len(model.languages))
+            sure = 1.0 / np.exp(total - total.max(1, keepdims=True)).sum(1)
+            return pd.DataFrame({"lang_pred": names[best], "score": np.where(length > 0, sure, 0.0)})
+
+        def table_rows(words: list[bytes]) -> np.ndarray:
+            rows = numbers.of(words)
+            return table[0][rows]
 
         numbers = WordNumbers(learn, forget, REMEMBERED_WORDS)
-        names, scores = [], []
-        for part in slices(texts, 1_000_000):
-            found = [letter_words(text) if model.languages else [] for text in part]
-            rows = numbers.of([word for words in found for word in words])
-            ends = np.cumsum([0, *map(len, found)])
-            for a, b in zip(ends[:-1], ends[1:]):
-                if a == b:
-                    names.append(UNKNOWN)
-                    scores.append(0.0)
-                    continue
-                total = table[0][rows[a:b]].sum(0)
-                best = int(total.argmax())
-                names.append(model.languages[best])
-                scores.append(float(1.0 / np.exp(total - total[best]).sum()))
-        return pd.DataFrame({"lang_pred": names, "score": scores})
+        for texts in batches:
+            parts = [judge(part) for part in slices(texts, 1_000_000)]
+            yield pd.concat(parts, ignore_index=True) if parts else pd.DataFrame({"lang_pred": [], "score": []})
 
     return F.pandas_udf(predict, "lang_pred string, score double")(F.col(text) if isinstance(text, str) else text)
 

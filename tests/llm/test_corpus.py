@@ -102,15 +102,18 @@ def test_languages_of_unseen_texts(spark, docs):
 
 
 def test_word_probability_sums_all_segmentations():
-    pieces_of = {"a": 0, "b": 1, "ab": 2, "ba": 3, "aba": 4}
-    weights = np.array([0.3, 0.2, 0.1, 0.15, 0.05, 0.01])[:, None]
+    pieces_of = {"a": 0, "b": 1, "ab": 2, "ba": 3, "aba": 4, "▁a": 5}
+    unknown = 0.01
+    weights = np.array([0.3, 0.2, 0.1, 0.15, 0.05, 0.04, unknown])[:, None]
 
     def total(text):
         return 1.0 if not text else sum(weights[n, 0] * total(text[len(p):]) for p, n in pieces_of.items() if text.startswith(p))
 
-    model = languages.LanguageModel(["x"], pieces_of, weights)
+    model = languages.LanguageModel(["x"], languages.Pieces(list(pieces_of)), weights)
     words = ["abab", "a", "bbaaba"]
-    assert np.allclose(np.exp(model.word_scores(words))[:, 0], [total(w) for w in words])
+    # The mark before a word is unknown by itself and begins one piece.
+    expected = [unknown * total(w) + (weights[5, 0] * total(w[1:]) if w[0] == "a" else 0) for w in words]
+    assert np.allclose(np.exp(model.word_scores([w.encode() for w in words]))[:, 0], expected)
 
 
 def test_simhash_groups(spark, docs):
