@@ -9,6 +9,8 @@ per word and round keeps the order of the sequential algorithm, so results are e
 from __future__ import annotations
 
 import re
+import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -17,6 +19,10 @@ from pyspark.sql import functions as F
 
 from buzzlens.llm.words import Spellings, WordNumbers, slices
 
+# Words merged together, and characters of text looked at together.
+MERGED_WORDS = 50_000
+SLICE_CHARS = 1_000_000
+
 _SPACE = "▁"
 _NO_RANK = np.int64(1) << 62
 
@@ -39,7 +45,9 @@ class PieceModel:
         symbols = names | dict(zip(extra, range(len(ids), len(ids) + len(extra))))
         self.size, self.span = len(ids), len(ids) + len(extra) + 1
         self.unknown = self.span - 1
-        self.chars = {name: i for name, i in symbols.items() if len(name) == 1}
+        self.chars = np.full(sys.maxunicode + 1, self.unknown, np.int32)  # symbol of each code point
+        single = [(ord(name), i) for name, i in symbols.items() if len(name) == 1]
+        self.chars[[c for c, _ in single]] = [i for _, i in single]
         score = {name: library.get_score(i) for name, i in names.items()}
         rank = {s: r for r, s in enumerate(sorted(set(score.values()), reverse=True))}
         merges = [
@@ -81,8 +89,7 @@ class PieceModel:
         """The ids of ``words`` end to end, and how many each has."""
         length = np.fromiter(map(len, words), np.int64, len(words))
         every = "".join(words)
-        get, unknown = self.chars.get, self.unknown
-        symbols = np.fromiter((get(c, unknown) for c in every), np.int64, len(every))
+        symbols = self.chars[np.frombuffer(every.encode("utf-32-le"), np.uint32)].astype(np.int64)
         char = np.arange(len(every))  # where each symbol begins, for characters without id
         word = np.repeat(np.arange(len(words)), length)
         done = []
@@ -124,11 +131,15 @@ class PieceEncoder:
     def __init__(self, path: str):
         self.model = PieceModel(path)
         self._spellings = Spellings()
-        self._numbers = WordNumbers(lambda new: self._spellings.append(*self.model.merge(new)), self._spellings.clear)
+        self._numbers = WordNumbers(self._learn, self._spellings.clear)
+
+    def _learn(self, new: list[str]) -> None:
+        for i in range(0, len(new), MERGED_WORDS):
+            self._spellings.append(*self.model.merge(new[i : i + MERGED_WORDS]))
 
     def encode(self, texts):
         """An array of ids for each of ``texts`` (null: no ids), in order."""
-        for part in slices(texts):
+        for part in slices(texts, SLICE_CHARS):
             found = [self.model.words(text) for text in part]
             flat, length = self._spellings.spell(self._numbers.of([word for words in found for word in words]))
             ends = np.concatenate([[0], np.cumsum(length)])[np.cumsum([0, *map(len, found)])]
@@ -136,11 +147,19 @@ class PieceEncoder:
                 yield flat[a:b]
 
 
+def _parts(batches: Iterator[pd.Series]) -> Iterator[list[str]]:
+    """The texts of all batches in smaller lists, so that few results wait in memory."""
+    for texts in batches:
+        yield from slices(texts, SLICE_CHARS)
+
+
 def piece_ids(text: str | Column, model_path: str) -> Column:
     """Ids of a text column, without begin or end ids; null and empty texts have none."""
 
-    def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series(list(PieceEncoder(model_path).encode(texts)))
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        encoder = PieceEncoder(model_path)
+        for part in _parts(batches):
+            yield pd.Series(list(encoder.encode(part)), dtype=object)
 
     return F.pandas_udf(encode, "array<int>")(F.col(text) if isinstance(text, str) else text)
 
@@ -148,8 +167,25 @@ def piece_ids(text: str | Column, model_path: str) -> Column:
 def piece_text(ids: str | Column, model_path: str) -> Column:
     """The text that a column of ids stands for."""
 
-    def decode(arrays: pd.Series) -> pd.Series:
+    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         model = PieceModel(model_path)
-        return pd.Series([model.decode(np.asarray(ids, np.int64)) for ids in arrays], dtype=object)
+        for arrays in batches:
+            yield pd.Series([model.decode(np.asarray(ids, np.int64)) for ids in arrays], dtype=object)
 
     return F.pandas_udf(decode, "string")(F.col(ids) if isinstance(ids, str) else ids)
+
+
+def piece_round_trip(text: str | Column, model_path: str) -> Column:
+    """Struct of the ``ids`` of a text column and the ``text`` they decode to.
+
+    Spark would encode every text twice if ``piece_text`` took the result of
+    ``piece_ids`` and both were selected.
+    """
+
+    def there_and_back(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder = PieceEncoder(model_path)
+        for part in _parts(batches):
+            ids = list(encoder.encode(part))
+            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "text": [encoder.model.decode(i) for i in ids]})
+
+    return F.pandas_udf(there_and_back, "ids array<int>, text string")(F.col(text) if isinstance(text, str) else text)

@@ -39,12 +39,12 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encode_documents(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Token count and checksums of every document's piece ids and of the text they decode to."""
     path = model_path or languages.pieces_file()
-    encoded = read_table(spark, tables_dir, "documents").select("doc_id", pieces.piece_ids("text", path).alias("ids"))
-    return encoded.select(
+    coded = read_table(spark, tables_dir, "documents").select("doc_id", pieces.piece_round_trip("text", path).alias("coded"))
+    return coded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(pieces.piece_text("ids", path), 256).alias("decoded_sha256"),
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("coded.ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("coded.text", 256).alias("decoded_sha256"),
     )
 
 

@@ -182,6 +182,8 @@ def test_pieces_equal_the_library(docs):
     for i, text in enumerate(odd_texts()):
         ids = library.encode(text or "")
         assert got[i].ids == ids and got[i].back == library.decode(ids)
+    both = by_id(docs.select("doc_id", pieces.piece_round_trip("text", PIECES).alias("coded")))
+    assert {i: (r.coded.ids, r.coded.text) for i, r in both.items()} == {i: (r.ids, r.back) for i, r in got.items()}
 
 
 def test_fluency_base_and_normalization(docs):
