@@ -42,12 +42,11 @@ def slice_of(
     num_slices: int,
     per_slice_sample: int = 64,
     seed: int = 29,
-    min_rows_per_slice: int = 250_000,
 ) -> Column:
     """A column numbering contiguous ranges of ``cols`` (in ascending order) 0..k-1.
 
-    ``k`` is at most ``num_slices`` and at most one slice per ``min_rows_per_slice``
-    rows, so a small input stays in one slice and needs no sample.
+    ``k`` is at most ``num_slices``, and less if few distinct values are sampled. Small
+    and large inputs are sliced alike.
 
     The range bounds are quantiles of a small random sample (about
     ``per_slice_sample`` rows per slice) taken once and written into the plan as
@@ -56,9 +55,8 @@ def slice_of(
     lookup is a binary search of depth log2(k) per row.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
-    n = df.count()
-    num_slices = min(num_slices, -(-n // min_rows_per_slice))
-    if num_slices <= 1:
+    n = df.count() if num_slices > 1 else 0
+    if n == 0:
         return F.lit(0)
     fraction = min(1.0, per_slice_sample * num_slices / n)
     sample = df.select(*cols).sample(False, fraction, seed).orderBy(*cols).collect()
@@ -85,7 +83,6 @@ def running_total(
     out: str,
     inclusive: bool = True,
     num_slices: int | None = None,
-    min_rows_per_slice: int = 250_000,
 ) -> DataFrame:
     """Add ``out`` = sum of ``value`` over rows of the same keys ordered at or before this.
 
@@ -94,7 +91,7 @@ def running_total(
     """
     n = _partitions(df, num_slices)
     ordering = [F.col(c) for c in order]
-    sliced = df.withColumn("_slice", slice_of(df, [*keys, *order], n, min_rows_per_slice=min_rows_per_slice))
+    sliced = df.withColumn("_slice", slice_of(df, [*keys, *order], n))
     part = [*keys, "_slice"]
     w_local = Window.partitionBy(*part).orderBy(*ordering).rangeBetween(
         Window.unboundedPreceding, Window.currentRow

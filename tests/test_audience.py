@@ -61,7 +61,7 @@ def test_value_ranks_across_many_slices(spark):
 
     df = spark.range(2000).select(F.col("id").cast("string").alias("u"), (F.col("id") % 97).alias("e"))
     hist = df.groupBy("e").agg(F.count(F.lit(1)).alias("_m")).withColumn("_desc", -F.col("e"))
-    sliced = running_total(hist, [], ["_desc"], "_m", "above", inclusive=False, num_slices=8, min_rows_per_slice=10)
+    sliced = running_total(hist, [], ["_desc"], "_m", "above", inclusive=False, num_slices=8)
     got = {r.e: r.above for r in sliced.collect()}
     counts = {v: sum(1 for i in range(2000) if i % 97 == v) for v in range(97)}
     assert got == {v: sum(c for w, c in counts.items() if w > v) for v in range(97)}
