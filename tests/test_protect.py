@@ -3,8 +3,10 @@ import collections
 import hashlib
 import hmac
 import os
+import pathlib
 import shutil
 import subprocess
+import sys
 
 import pytest
 from pyspark.sql import functions as F
@@ -88,3 +90,34 @@ def test_protect_table(spark, sf0001):
     )
     assert collections.Counter((r.full_text, r.id, r.conv) for r in rows) == expected
     assert out.where(F.col("full_text").contains("'")).count() == 0
+
+
+EVENT_LOG_JOB = """
+import sys
+from pyspark.sql import SparkSession
+from buzzlens.plans.protect import KEY_CONF, protect_tweets
+
+spark = (
+    SparkSession.builder.master("local[2]")
+    .config("spark.ui.enabled", "false")
+    .config("spark.eventLog.enabled", "true")
+    .config("spark.eventLog.compress", "false")
+    .config("spark.eventLog.dir", sys.argv[1])
+    .getOrCreate()
+)
+spark.conf.set(KEY_CONF, sys.stdin.read())
+protect_tweets(spark, sys.argv[2]).write.format("noop").mode("overwrite").save()
+spark.stop()
+"""
+
+
+@pytest.mark.xfail(strict=True, reason="Spark logs session settings made at run time, and literals of physical plans, in full")
+def test_event_log_lacks_the_key(scratch, sf0001):
+    key = base64.urlsafe_b64encode(os.urandom(32)).decode()  # made up for this test
+    command = [sys.executable, "-c", EVENT_LOG_JOB, scratch, sf0001]
+    subprocess.run(command, input=key, text=True, check=True, env=os.environ | {"PYTHONPATH": os.pathsep.join(sys.path)})
+    logs = [path.read_text() for path in pathlib.Path(scratch).rglob("*") if path.is_file() and not path.name.endswith(".crc")]
+    assert any("SparkListenerSQLExecutionStart" in log for log in logs)
+    raw = base64.urlsafe_b64decode(key)
+    forms = [key, raw[:16].hex(), raw[16:].hex()]
+    assert not any(form.lower() in log.lower() for form in forms for log in logs)
