@@ -215,6 +215,20 @@ def test_vectors_match_brute_force(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in range(151, 155))
 
 
+def test_vectors_just_above_the_threshold_are_linked(spark):
+    rng = np.random.default_rng(11)
+    one, away = rng.normal(size=(2, 3000, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    away -= (away * one).sum(1, keepdims=True) * one
+    away /= np.linalg.norm(away, axis=1, keepdims=True)
+    cosine = rng.uniform(0.9001, 0.93, size=(3000, 1))
+    x = np.concatenate([one, cosine * one + np.sqrt(1 - cosine**2) * away])
+    near = (x @ x.T >= 0.9).sum() - len(x)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = vectors.near_duplicate_vectors(table).agg(F.sum("n_links")).first()[0]
+    assert near >= 6000 and 0.97 * near <= found <= near, found / near
+
+
 def test_quality_rules():
     rng = random.Random(6)
     good = "\n".join(sentence(rng, n=15) for _ in range(6))
