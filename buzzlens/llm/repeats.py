@@ -36,6 +36,8 @@ SPREAD = WINDOW - GRAM + 1
 MATCH = WINDOW - GRAM + 8
 # From this many occurrences on, an anchor's windows are dealt out one by one.
 FREQUENT = 1_000
+# About how many contexts are indexed at a time.
+INDEXED_ROWS = 2_500
 
 # Rows without an id get one from here on, made from their text.
 _NO_ID = 1 << 62
@@ -197,15 +199,14 @@ def _send_contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     gram = xxhash.xxh64_digest(data[place:after])
                     for a, b in [(i, i + WINDOW) for i in range(start, end - WINDOW + 1)] if frequent else [(start, end)]:
                         context = data[a:place] + gram + data[after:b]
-                        owner = seen.setdefault(context, (d, th, a))
-                        if owner != (d, th, a):
-                            repeats.append((a, b))
-                        elif len(seen) > len(rows):
+                        owner = seen.get(context)
+                        if owner is None:
+                            seen[context] = (d, th, a)
                             key = xxhash.xxh64_digest(context) if frequent else gram
                             rows.append((int.from_bytes(key, "little", signed=True), context, d, th, a, b))
-                for k, (a, b) in enumerate(union(repeats)):
-                    seen[b"%d %d %d" % (d, th, k)] = ()
-                    rows.append((d + k, None, d, th, a, b))
+                        elif owner != (d, th, a):
+                            repeats.append((a, b))
+                rows += [(d + k, None, d, th, a, b) for k, (a, b) in enumerate(union(repeats))]
             row += len(part)
             yield pd.DataFrame(rows, columns=_ROW)
 
@@ -234,6 +235,15 @@ def _find_repeats(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.concat(spans, ignore_index=True)
 
 
+def _by_whole_keys(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """Sorted ``rows`` in parts that divide no key: an index takes many times the memory of its texts."""
+    keys = rows["key"].to_numpy()
+    ends = np.append(np.flatnonzero(keys[1:] != keys[:-1]) + 1, len(rows))
+    cuts = np.unique(ends[np.searchsorted(ends, np.append(np.arange(INDEXED_ROWS, len(rows), INDEXED_ROWS), len(rows)))])
+    for start, end in zip(np.append(0, cuts[:-1]), cuts):
+        yield rows.iloc[start:end]
+
+
 def _match_contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Works through rows sorted by key, a batch at a time, never dividing a key."""
     waiting = pd.DataFrame(columns=_ROW)
@@ -241,12 +251,12 @@ def _match_contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = pd.concat([waiting, batch], ignore_index=True) if len(waiting) else batch
         whole = rows["key"] != rows["key"].iloc[-1] if len(rows) else []
         if any(whole):
-            yield _find_repeats(rows[whole])
+            yield from map(_find_repeats, _by_whole_keys(rows[whole]))
             waiting = rows[~whole]
         else:
             waiting = rows
     if len(waiting):
-        yield _find_repeats(waiting)
+        yield from map(_find_repeats, _by_whole_keys(waiting))
 
 
 def _cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:

@@ -150,9 +150,10 @@ def test_url_rules(spark):
     assert urls.judge_urls(pages, rules.where("false")).where("verdict = 'allow'").count() == len(cases)
 
 
-def test_repeats_match_brute_force(docs):
+def without_earlier_windows(texts):
+    """Removed bytes and the rest of each text, by comparing every window with all earlier ones."""
     seen, expected = set(), {}
-    for i, text in enumerate(odd_texts()):
+    for i, text in enumerate(texts):
         data = (text or "").encode()
         gone = np.zeros(len(data), bool)
         for p in range(len(data) - 99):
@@ -160,11 +161,32 @@ def test_repeats_match_brute_force(docs):
                 gone[p : p + 100] = True
             seen.add(data[p : p + 100])
         expected[i] = (int(gone.sum()), bytes(np.frombuffer(data, np.uint8)[~gone]))
+    return expected
+
+
+def test_repeats_match_brute_force(docs):
     got = by_id(repeats.remove_repeats(docs))
-    assert {i: (r.n_removed, bytes(r.kept)) for i, r in got.items()} == expected
+    assert {i: (r.n_removed, bytes(r.kept)) for i, r in got.items()} == without_earlier_windows(odd_texts())
     assert repeats.remove_repeats(empty(docs)).count() == 0
 
 
+def test_repeats_after_repeated_rows(spark):
+    rng = random.Random(8)
+    passages = [sentence(rng, n=40) for _ in range(60)]
+    # The first texts repeat passages of their own, and their rows are in the table twice.
+    texts = [" ".join(f"{p} {sentence(rng)} {p}" for p in passages[5 * i : 5 * i + 5]) for i in range(6)]
+    texts += [f"{sentence(rng)} {p} {sentence(rng)}" for p in passages[30:] * 2]
+    rows = [*enumerate(texts), *enumerate(texts[:6])]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = repeats.remove_repeats(table.repartition(4, "doc_id")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    expected = without_earlier_windows(texts)
+    assert len(got) == len(rows) and all((r.n_removed, bytes(r.kept)) == expected[r.doc_id] for r in got)
+
+
 def test_quality_scores_of_unseen_texts(spark, docs):
     rng = random.Random(2)
     rows = [(i, sentence(rng, n=40) if i % 2 else "### ".join(sentence(rng, n=40).split())) for i in range(400)]
