@@ -1,15 +1,14 @@
-"""Language-model scores by a weighted backoff automaton over word pairs.
+"""Language-model scores by smoothed word pairs.
 
-Each word is a state. An arc from a state leads to a word seen after it and carries the
-smoothed probability of that pair; for any other word the state's failure arc leads,
-at a cost, back to the root, whose arcs carry the probabilities of single words. A text
-is scored by one traversal from left to right that carries the state along.
+A token's probability mixes how often it follows the word before it with how often it
+occurs at all; the rarer the word before it, the more the latter counts. All tokens of
+a block of documents are scored at once, by array steps.
 
 The counts of a large corpus fit no machine, and no document needs them all. Documents
 are dealt into blocks. A block counts its own words and pairs and sends these counts,
 packed and sorted, to shards of the key space; a shard adds up what all blocks sent and
 answers each block with the totals for its keys, in the order in which it sent them.
-With that, a block has the part of the automaton that its documents can reach.
+With that, a block has all the counts that its documents need.
 """
 
 from __future__ import annotations
