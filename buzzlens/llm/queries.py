@@ -10,7 +10,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buzzlens.llm import fluency, languages, packing, pieces, quality_model, quality_rules, repeats, simhash, urls, vectors
+from buzzlens.llm import (
+    exact,
+    fluency,
+    infill,
+    languages,
+    packing,
+    pieces,
+    quality_model,
+    quality_rules,
+    repeats,
+    search,
+    simhash,
+    urls,
+    vectors,
+)
 from buzzlens.sources.tables import read_table
 
 
@@ -73,3 +87,27 @@ def unrepeated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document occurs earlier in the corpus, and a checksum of the rest."""
     cut = repeats.remove_repeats(read_table(spark, tables_dir, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of equal texts of every document, and whether it is the one to keep."""
+    return exact.exact_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def infilled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every document is rearranged for infilling, with checksums of the result and of the text rebuilt from it."""
+    made = infill.fill_in_middle(read_table(spark, tables_dir, "documents"))
+    return made.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infill.restored("output", "form"), 256).alias("restored_sha256"),
+    )
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that match each benchmark item best."""
+    return search.best_matches(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
