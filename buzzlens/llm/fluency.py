@@ -63,10 +63,10 @@ class BlockCounts:
         weight = np.repeat(learned, self.lengths).astype(np.float64)
         self.words, back = np.unique(keys, return_inverse=True)
         self.word, self.before = back[self.word], back[self.before]
-        self.word_counts = np.bincount(self.word, weight, len(self.words)).astype(np.uint32)
+        self.word_counts = np.bincount(self.word, weight, len(self.words)).astype(np.uint64)
         pair = (self.words[self.before] * _MIX ^ (self.words[self.word] >> np.uint64(7))) * _MIX + self.words[self.word]
         self.pairs, self.pair = np.unique(pair, return_inverse=True)
-        self.pair_counts = np.bincount(self.pair, weight, len(self.pairs)).astype(np.uint32)
+        self.pair_counts = np.bincount(self.pair, weight, len(self.pairs)).astype(np.uint64)
 
 
 def _shares(keys: np.ndarray, shards: int) -> np.ndarray:
@@ -76,7 +76,13 @@ def _shares(keys: np.ndarray, shards: int) -> np.ndarray:
 
 
 def _pack(values: np.ndarray) -> bytes:
-    return values.tobytes()
+    """Whole numbers in the fewest bytes that hold the largest, after a letter for the width."""
+    kind = np.min_scalar_type(values.max(initial=0))
+    return kind.char.encode() + values.astype(kind).tobytes()
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, data[:1].decode(), offset=1)
 
 
 def add_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[list[np.ndarray], int, int]:
@@ -85,7 +91,7 @@ def add_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[list[np.ndarray]
     distinct, back = np.unique(keys, return_inverse=True)
     total = np.bincount(back, np.concatenate([n for _, n in parts]), len(distinct))
     ends = np.cumsum([len(k) for k, _ in parts])[:-1]
-    return np.split(total[back].astype(np.uint32), ends), int(total.sum()), int((total > 0).sum())
+    return np.split(total[back].astype(np.uint64), ends), int(total.sum()), int((total > 0).sum())
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -98,14 +104,16 @@ def score_documents(docs: DataFrame) -> DataFrame:
     total_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks, shards = total_bytes // BLOCK_BYTES + 1, total_bytes // SHARD_BYTES + 1
     dealt = docs.select(
-        F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(blocks)).cast("int").alias("block"),
-        "doc_id",
+        F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int").alias("block"),
+        # An id beside a missing one would pass through pandas as a rounded number.
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("id"),
+        F.col("doc_id").isNull().alias("unnamed"),
         "text",
         held_out("doc_id", 5, 1).alias("held_out"),
     )
 
     def ordered(part: pd.DataFrame) -> pd.DataFrame:
-        return part.sort_values(["doc_id", "text"], kind="stable", ignore_index=True)
+        return part.sort_values(["unnamed", "id", "text"], kind="stable", ignore_index=True)
 
     def count(part: pd.DataFrame) -> pd.DataFrame:
         block = part["block"].iloc[0]
@@ -122,7 +130,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
         return pd.DataFrame(rows, columns=["kind", "shard", "block", "keys", "counts"])
 
     def total(part: pd.DataFrame) -> pd.DataFrame:
-        arrays = [(np.frombuffer(k, np.uint64), np.frombuffer(n, np.uint32)) for k, n in zip(part["keys"], part["counts"])]
+        arrays = [(_unpack(k), _unpack(n)) for k, n in zip(part["keys"], part["counts"])]
         answers, tokens, distinct = add_up(arrays)
         found = part[["kind", "shard", "block"]].assign(totals=[_pack(a) for a in answers], tokens=0, distinct=0)
         found.iloc[0, 4:] = [tokens, distinct]
@@ -142,7 +150,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
         own = BlockCounts(part["text"].tolist(), ~part["held_out"].to_numpy(bool))
         totals = totals.sort_values(["kind", "shard"])
         words, pairs = (
-            np.frombuffer(b"".join(totals.loc[totals["kind"] == kind, "totals"]), np.uint32).astype(np.float64)
+            np.concatenate([np.empty(0), *map(_unpack, totals.loc[totals["kind"] == kind, "totals"])])
             for kind in (0, 1)
         )
         root = (words + 0.5) / (n_tokens + 0.5 * (n_words + 1))
@@ -152,7 +160,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
         heads = np.cumsum(own.lengths) - own.lengths
         return pd.DataFrame(
             {
-                "doc_id": part["doc_id"],
+                "id": part["id"],
+                "unnamed": part["unnamed"],
                 "held_out": part["held_out"],
                 "n_tokens": own.lengths,
                 "n_known": np.add.reduceat((words > 0)[own.word].astype(np.int64), heads),
@@ -162,11 +171,12 @@ def score_documents(docs: DataFrame) -> DataFrame:
             }
         )
 
-    return (
+    scored = (
         dealt.groupBy("block")
         .cogroup(answers.select("block", "kind", "shard", "totals").groupBy("block"))
         .applyInPandas(
             score,
-            "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
+            "id long, unnamed boolean, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
         )
     )
+    return scored.select(F.when(~F.col("unnamed"), F.col("id")).alias("doc_id"), *scored.columns[2:])

@@ -33,6 +33,9 @@ MAX_WORD = 48
 LATTICE_WORDS = 4_000
 # Words whose scores a task keeps for later texts.
 REMEMBERED_WORDS = 250_000
+# Path sums are kept multiplied by this for each character passed. The product of many
+# rare pieces would be 0 without it; a whole stretch stays below the largest double.
+PER_CHARACTER = 2.0**20
 
 _WORD_START = "▁"
 # What is no letter becomes a space, for ASCII; other bytes stay.
@@ -111,6 +114,7 @@ class Lattice:
             on = state >= 0
             start, node, state = start[on], node[on], state[on]
         self.start, self.end, self.piece = (np.concatenate(x) for x in zip(*edges))
+        self.scale = PER_CHARACTER ** (self.end - self.start)[:, None]
         self._place = np.arange(len(chars)) - np.repeat(self.first, length + 1)
 
     def _steps(self, node: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -125,20 +129,20 @@ class Lattice:
         return steps
 
     def forward(self, weights: np.ndarray) -> np.ndarray:
-        """For each node and language, the sum over all paths from its word's start."""
+        """For each node and language, the scaled sum over all paths from its word's start."""
         total = np.zeros((int(self.last[-1]) + 1, weights.shape[1]))
         total[self.first] = 1.0
         for edges, heads in self._steps(self.end):
-            moved = total[self.start[edges]] * weights[self.piece[edges]]
+            moved = total[self.start[edges]] * weights[self.piece[edges]] * self.scale[edges]
             total[self.end[edges[heads]]] = np.add.reduceat(moved, heads)
         return total
 
     def backward(self, weights: np.ndarray) -> np.ndarray:
-        """For each node and language, the sum over all paths to its word's end."""
+        """For each node and language, the scaled sum over all paths to its word's end."""
         total = np.zeros((int(self.last[-1]) + 1, weights.shape[1]))
         total[self.last] = 1.0
         for edges, heads in reversed(self._steps(self.start)):
-            moved = total[self.end[edges]] * weights[self.piece[edges]]
+            moved = total[self.end[edges]] * weights[self.piece[edges]] * self.scale[edges]
             total[self.start[edges[heads]]] = np.add.reduceat(moved, heads)
         return total
 
@@ -154,7 +158,8 @@ class LanguageModel:
     def word_scores(self, words: list[bytes]) -> np.ndarray:
         """Log-probability of each word in each language."""
         lattice = Lattice(words, self.pieces)
-        return np.log(lattice.forward(self.weights)[lattice.last])
+        passed = (lattice.last - lattice.first)[:, None]
+        return np.log(lattice.forward(self.weights)[lattice.last]) - passed * np.log(PER_CHARACTER)
 
     def expected_counts(self, words: list[bytes], counts: np.ndarray) -> np.ndarray:
         """How often each language is expected to use each piece in counted words."""
@@ -162,7 +167,8 @@ class LanguageModel:
         forward, backward = lattice.forward(self.weights), lattice.backward(self.weights)
         node_word = np.searchsorted(lattice.last, lattice.start)
         share = counts / forward[lattice.last]
-        used = forward[lattice.start] * self.weights[lattice.piece] * backward[lattice.end] * share[node_word]
+        edge = self.weights[lattice.piece] * lattice.scale
+        used = forward[lattice.start] * edge * backward[lattice.end] * share[node_word]
         return np.stack([np.bincount(lattice.piece, used[:, k], len(self.weights)) for k in range(used.shape[1])], 1)
 
 
@@ -228,7 +234,9 @@ def predict_language(text: str | Column, model: LanguageModel, spark) -> Column:
 
     Null texts and texts without a letter are ``und`` with score 0; so is every text
     if the model has learned no language. Languages are equally likely beforehand, and
-    equal scores go to the first in alphabetical order.
+    equal scores go to the first in alphabetical order. A text in a script that no
+    language was learned in gets the language that finds it least unlikely. Rows are
+    judged one by one, so repeated rows get equal predictions.
     """
     shared = spark.sparkContext.broadcast(model)
 
@@ -263,7 +271,9 @@ def predict_language(text: str | Column, model: LanguageModel, spark) -> Column:
             parts = [judge(part) for part in slices(texts, 1_000_000)]
             yield pd.concat(parts, ignore_index=True) if parts else pd.DataFrame({"lang_pred": [], "score": []})
 
-    return F.pandas_udf(predict, "lang_pred string, score double")(F.col(text) if isinstance(text, str) else text)
+    # Called non-deterministic so that Spark does not predict again to filter by the result.
+    judge_texts = F.pandas_udf(predict, "lang_pred string, score double").asNondeterministic()
+    return judge_texts(F.col(text) if isinstance(text, str) else text)
 
 
 def held_out(doc_id: str, folds: int, fold: int) -> Column:

@@ -93,16 +93,18 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY)
         tokenizer = WordTokenizer(tokenizer_path)
         for batch in batches:
             rows = []
-            for doc_id, ids in zip(batch["doc_id"], tokenizer.encode(batch["text"])):
+            for doc_id, unnamed, ids in zip(batch["id"], batch["unnamed"], tokenizer.encode(batch["text"])):
                 ids = np.append(ids, END_ID).astype("<u4")
                 for piece, start in enumerate(range(0, len(ids), capacity)):
                     part = ids[start : start + capacity]
-                    rows.append((None if pd.isna(doc_id) else int(doc_id), piece, start, len(part), part.tobytes()))
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "token_ids"]).astype({"doc_id": "Int64"})
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
-        cut, "doc_id long, piece int, start long, length long, token_ids binary"
-    )
+                    rows.append((doc_id, unnamed, piece, start, len(part), part.tobytes()))
+            yield pd.DataFrame(rows, columns=["id", "unnamed", "piece", "start", "length", "token_ids"])
+
+    # An id beside a missing one would pass through pandas as a rounded number.
+    doc_id = F.col("doc_id").cast("long")
+    named = docs.select(F.coalesce(doc_id, F.lit(0)).alias("id"), doc_id.isNull().alias("unnamed"), "text")
+    pieces = named.mapInPandas(cut, "id long, unnamed boolean, piece int, start long, length long, token_ids binary")
+    return pieces.select(F.when(~F.col("unnamed"), F.col("id")).alias("doc_id"), "piece", "start", "length", "token_ids")
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:

@@ -8,8 +8,9 @@ Every line of a text is tested by three rules. A line fails as
 * navigation: separators such as ``|`` or ``>`` stand between its words as in a menu;
 * boilerplate: it holds a phrase of site furniture, or repeats an earlier line.
 
-A text is kept if enough of its words stand in lines that pass. Before that, a plain
-base test rejects texts of few words and texts made mostly of repeated word triples.
+Failing lines leave the text. It is kept if enough of its words stand in lines that pass.
+Before that, a plain base test rejects texts of few words and texts made mostly of
+repeated word triples.
 """
 
 from __future__ import annotations
@@ -49,7 +50,7 @@ _BLANK = " \t\n\v\f\r"
 
 VERDICT = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "base_failed boolean, kept_share double, kept boolean"
+    "base_failed boolean, kept_share double, kept boolean, cleaned string"
 )
 
 
@@ -95,18 +96,20 @@ def judge(text: str | None) -> tuple:
     n = len(tokens)
     seen: set[str] = set()
     repeats = passed = 0
+    left = []
     noise = [mark for mark in _REPEATED_MARKS if mark in text]
     separators = [mark for mark in _SEPARATORS if mark in text]
     for line in text.split("\n"):
         in_line = len(line.encode().split())
         if not in_line:
-            continue
-        if line in seen:
+            left.append(line)
+        elif line in seen:
             repeats += 1
         else:
             seen.add(line)
             if not line_fails(line, in_line, n >= MIN_WORDS, noise, separators):
                 passed += in_line
+                left.append(line)
     repeated = repeated_words(tokens)
     base_failed = n < MIN_WORDS or 100 * repeated > MAX_REPEATED_PERCENT * n
     share = passed / n if n else 0.0
@@ -119,6 +122,7 @@ def judge(text: str | None) -> tuple:
         base_failed,
         share,
         not base_failed and share >= MIN_KEPT_SHARE,
+        "\n".join(left),
     )
 
 
@@ -128,12 +132,14 @@ def _verdicts(texts: pd.Series) -> pd.DataFrame:
 
 
 def quality_verdict(text: str | Column) -> Column:
-    """A struct of counts and the verdict ``kept`` for a text column.
+    """A struct of counts, the verdict ``kept`` and the text ``cleaned`` of failing lines.
 
     Null and empty texts have no words, fail the base test and are not kept. Rows are
     judged one by one, so repeated rows get equal verdicts.
     """
-    return F.pandas_udf(_verdicts, VERDICT)(F.col(text) if isinstance(text, str) else text)
+    # Called non-deterministic so that Spark does not judge again to filter by the verdict.
+    verdicts = F.pandas_udf(_verdicts, VERDICT).asNondeterministic()
+    return verdicts(F.col(text) if isinstance(text, str) else text)
 
 
 def judge_documents(docs: DataFrame) -> DataFrame:

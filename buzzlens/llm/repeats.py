@@ -34,13 +34,15 @@ GRAM = 24
 SPREAD = WINDOW - GRAM + 1
 # In a context, the anchor's gram is replaced by the eight bytes of its hash.
 MATCH = WINDOW - GRAM + 8
+# Bytes whose anchors are found at a time; longer texts are taken in stretches.
+STRETCH = 1 << 27
 # From this many occurrences on, an anchor's windows are dealt out one by one.
 FREQUENT = 1_000
 # About how many contexts are indexed at a time.
 INDEXED_ROWS = 2_500
 
-# Rows without an id get one from here on, made from their text.
-_NO_ID = 1 << 62
+# Rows without an id get one made from their text, and this bit in ``th``.
+_NO_ID = 1 << 30
 # What is sent of a gram's hash; a chance equality costs a comparison, nothing else.
 _GRAM_BITS = (1 << 48) - 1
 _PLACE = np.uint64((1 << 28) - 1)
@@ -66,6 +68,13 @@ def anchors(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     before it its first window starts and how many windows more it has.
     """
     none = np.empty(0, np.int64)
+    if sum(map(len, texts)) >= STRETCH + WINDOW:
+        found = [(none, none, none)]
+        for number, text in enumerate(texts):
+            for begin in range(0, len(text), STRETCH):
+                _, gram, packed = anchors([text[begin : begin + STRETCH + WINDOW - 1]])
+                found.append((np.full(len(gram), number), gram, packed + begin))
+        return tuple(map(np.concatenate, zip(*found)))
     data = np.frombuffer(b"".join(texts), np.uint8)
     if len(data) < WINDOW:
         return none, none, none
@@ -171,6 +180,12 @@ def _expand(data: bytes) -> bytes:
     return zstandard.decompress(data)
 
 
+def _in_order(rows: pd.DataFrame, *within: str) -> pd.DataFrame:
+    """``rows`` by document, those without an id last, then by the columns ``within``."""
+    keys = [rows[c].to_numpy(np.int64) for c in reversed(["d", "th", *within])]
+    return rows.iloc[np.lexsort([*keys, rows["th"].to_numpy(np.int64) & _NO_ID])]
+
+
 def _send_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         row = 0
@@ -184,7 +199,7 @@ def _send_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _send_contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """First contexts of each slice of texts, and spans already known to repeat."""
     for batch in batches:
-        batch = batch.sort_values(["d", "th"], ignore_index=True)
+        batch = _in_order(batch)
         row = 0
         for part in slices(map(_expand, batch["data"]), 16_000_000):
             seen: dict[bytes, tuple] = {}
@@ -206,7 +221,7 @@ def _send_contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                             rows.append((int.from_bytes(key, "little", signed=True), context, d, th, a, b))
                         elif owner != (d, th, a):
                             repeats.append((a, b))
-                rows += [(d + k, None, d, th, a, b) for k, (a, b) in enumerate(union(repeats))]
+                rows += [(d ^ k, None, d, th, a, b) for k, (a, b) in enumerate(union(repeats))]
             row += len(part)
             yield pd.DataFrame(rows, columns=_ROW)
 
@@ -215,7 +230,7 @@ def _find_repeats(rows: pd.DataFrame) -> pd.DataFrame:
     """Spans of ``rows`` whose windows occur in earlier contexts of the same anchor."""
     known = rows["context"].isna()
     spans = [rows.loc[known, ["d", "th", "start", "end"]]]
-    rows = rows[~known].sort_values(["d", "th", "start"]).drop_duplicates(["d", "th", "start", "end"])
+    rows = _in_order(rows[~known], "start").drop_duplicates(["d", "th", "start", "end"])
     copies = rows.duplicated("context")
     spans.append(rows.loc[copies, ["d", "th", "start", "end"]])
     rows = rows[~copies]
@@ -273,8 +288,8 @@ def _cut_documents(docs: DataFrame) -> DataFrame:
     """``row`` (all columns of ``docs``), ``doc_id`` and the struct ``cut`` of each row."""
     text = F.coalesce("text", F.lit(""))
     base = docs.select(
-        F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(text).bitwiseAND(_NO_ID - 1).bitwiseOR(_NO_ID)).alias("d"),
-        F.xxhash64(text).bitwiseAND((1 << 24) - 1).cast("int").alias("th"),
+        F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(text)).alias("d"),
+        (F.xxhash64(text).bitwiseAND((1 << 24) - 1) + F.when(F.col("doc_id").isNull(), _NO_ID).otherwise(0)).cast("int").alias("th"),
         F.coalesce(F.pandas_udf(_compress, "binary")(text), F.lit(b"")).alias("data"),
         F.struct(*docs.columns).alias("row"),
     )
@@ -296,7 +311,7 @@ def _cut_documents(docs: DataFrame) -> DataFrame:
     )
     cut = F.pandas_udf(_cut, "n_bytes long, n_removed long, n_spans long, kept binary")
     return base.join(spans, ["d", "th"], "left").select(
-        "row", F.when(F.col("d") < _NO_ID, F.col("d")).alias("doc_id"), cut("data", "spans").alias("cut")
+        "row", F.when(F.col("th") < _NO_ID, F.col("d")).alias("doc_id"), cut("data", "spans").alias("cut")
     )
 
 

@@ -254,11 +254,36 @@ def test_vectors_just_above_the_threshold_are_linked(spark):
 def test_quality_rules():
     rng = random.Random(6)
     good = "\n".join(sentence(rng, n=15) for _ in range(6))
-    assert quality_rules.judge(good)[-1]
-    assert not quality_rules.judge(good.replace(" ", " | "))[-1] and not quality_rules.judge(good.upper())[-1]
-    n_words, word_chars, symbols, lines, repeated, failed, _, kept = quality_rules.judge("a b c\na b c\n#x")
+    assert quality_rules.judge(good)[-2:] == (True, good)
+    assert not quality_rules.judge(good.replace(" ", " | "))[-2] and not quality_rules.judge(good.upper())[-2]
+    n_words, word_chars, symbols, lines, repeated, failed, _, kept, _ = quality_rules.judge("a b c\na b c\n#x")
     assert (n_words, word_chars, symbols, lines, repeated, failed, kept) == (7, 8, 1, 1, 6, True, False)
-    assert quality_rules.judge(None)[0] == 0 and quality_rules.judge("")[-2:] == (0.0, False)
+    assert quality_rules.judge(None)[0] == 0 and quality_rules.judge("")[-3:] == (0.0, False, "")
+
+
+def test_failing_lines_leave_the_text(spark):
+    rng = random.Random(7)
+    lines = [sentence(rng, n=15) for _ in range(8)]
+    menu = "Home | News | Sport | Contact"
+    text = "\n".join([menu, *lines[:4], "", "Read our privacy policy here.", *lines[4:], lines[0]])
+    docs = spark.createDataFrame([(1, text, 5, "x")], "doc_id long, text string, n_chars long, kept string")
+    cleaned = "\n".join([*lines[:4], "", *lines[4:]])
+    assert corpus_pipeline.apply_quality_rules(spark, docs, "").collect() == [(1, cleaned, len(cleaned), "x")]
+
+
+def test_judging_documents_counts_as_plain_loops_do(docs):
+    got = by_id(quality_rules.judge_documents(docs))
+    for i, text in enumerate(t or "" for t in odd_texts()):
+        words = text.encode().split()
+        triples = [tuple(words[k : k + 3]) for k in range(len(words) - 2)]
+        often = collections.Counter(triples)
+        repeated = {k + j for k, t in enumerate(triples) if often[t] > 1 for j in range(3)}
+        full = [line for line in text.split("\n") if line.encode().split()]
+        expected = (len(words), sum(len(w.decode()) for w in words), sum(map(text.count, "#*$%&|<>")), len(full) - len(set(full)), len(repeated))
+        r = got[i]
+        assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == expected
+        assert r.base_failed == (len(words) < 50 or 100 * len(repeated) > 50 * len(words)) and not (r.base_failed and r.kept)
+    assert quality_rules.judge_documents(empty(docs)).count() == 0
 
 
 def test_pipeline_stages_keep_columns(spark, docs):
@@ -267,4 +292,45 @@ def test_pipeline_stages_keep_columns(spark, docs):
         kept = stage(spark, kept, "")
         assert kept.columns == docs.columns, name
     assert 0 < kept.count() < docs.count()
-    assert hashlib.sha256(b"").hexdigest() and corpus_pipeline.pack_sequences(spark, kept, "").where(F.col("length") > 2048).count() == 0
+    packed = corpus_pipeline.pack_sequences(spark, kept, "").collect()
+    assert {r.doc_id for r in packed} == {r.doc_id for r in kept.collect()} and all(r.length <= 2048 for r in packed)
+
+
+def test_each_language_is_predicted_once(spark, docs):
+    plan = corpus_pipeline.identify_language(spark, docs, "")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
+def test_stages_on_an_empty_table(spark, docs):
+    for name, stage in corpus_pipeline.STAGES:
+        assert stage(spark, empty(docs), "").count() == 0, name
+
+
+def test_text_in_a_script_that_was_not_learned(spark):
+    rng = random.Random(10)
+    rows = [(i, sentence(rng, lang, 30), lang) for i, lang in enumerate(["en", "de"] * 20)]
+    rows.append((99, "これは一度も学習されていない文字で書かれたとても長い文です" * 3, None))
+    found = by_id(languages.identify(spark.createDataFrame(rows, "doc_id long, text string, lang string"), PIECES))
+    assert found[99].lang_pred in ("en", "de") and 0.5 <= found[99].score <= 1
+
+
+def test_large_ids_beside_missing_ones(spark):
+    rng = random.Random(12)
+    passage = sentence(rng, n=60)
+    ids = [None, 2**53 + 1, 2**62 + 1, 2**63 - 1, None, -5]
+    # The first row without an id repeats what the others say, as it comes after them.
+    docs = spark.createDataFrame([(i, f"{k} {passage}") for k, i in enumerate(ids)], "doc_id long, text string").coalesce(1)
+    for made in (packing.token_pieces(docs, WORDS), fluency.score_documents(docs), repeats.remove_repeats(docs)):
+        assert sorted((r.doc_id for r in made.collect()), key=lambda i: (i is None, i or 0)) == [-5, *ids[1:4], None, None]
+    cut = repeats.remove_repeats(docs).collect()
+    assert [r.doc_id for r in cut if not r.n_removed] == [-5]
+
+
+def test_anchors_of_long_texts_in_stretches(monkeypatch):
+    texts = [(t or "").encode() for t in odd_texts()]
+    whole = set(zip(*(a.tolist() for a in repeats.anchors(texts)[:2])))
+    monkeypatch.setattr(repeats, "STRETCH", 1_000)
+    parts = repeats.anchors(texts)
+    assert set(zip(*(a.tolist() for a in parts[:2]))) == whole
+    windows = sum(max(len(t) - repeats.WINDOW + 1, 0) for t in texts)
+    assert sum((packed >> 39 & 127) + 1 for packed in parts[2].tolist()) == windows
