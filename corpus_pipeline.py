@@ -1,8 +1,9 @@
 """The corpus pipeline: from raw documents to packed training sequences.
 
-Documents without a recognizable language go, then those that fail the quality rules,
-then all but one of each group of near copies. Passages that repeat across the rest are
-cut out, and what remains is tokenized and packed.
+Documents without a recognizable language go. Menus, boilerplate and other failing lines
+leave the rest, and with them documents that lose too much. One document of each group of
+near copies stays. Passages that repeat across these are cut out, and what remains is
+tokenized and packed.
 """
 
 from __future__ import annotations
@@ -25,7 +26,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     """Documents whose text has a language, which fills in a missing ``lang``.
 
     Learns from the rows that name their language. If none does, nothing can be told
-    apart, and every document is rejected.
+    apart, and every document is rejected. Null texts and texts without a letter go;
+    repeated rows share their fate.
     """
     found = predict_language("text", train(docs, pieces_file()), spark)["lang_pred"]
     columns = [c for c in docs.columns if c != "lang"]
@@ -35,8 +37,14 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that keep enough text under the line rules."""
-    return docs.where(quality_verdict("text")["kept"])
+    """Documents that keep enough text under the line rules, without their failing lines.
+
+    ``n_chars`` (if any) is set to match. Null and empty texts go; repeated rows share
+    their fate.
+    """
+    judged = docs.select(F.struct(*docs.columns).alias("row"), quality_verdict("text").alias("verdict"))
+    new = {"text": F.col("verdict.cleaned"), "n_chars": F.length("verdict.cleaned").cast("long")}
+    return judged.where("verdict.kept").select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -50,12 +58,19 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents, without the passages that occur earlier."""
+    """All documents, without the passages that occur earlier.
+
+    Repeated rows are one document, which does not repeat itself. Null texts stay null.
+    """
     return without_repeats(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of every document's pieces, and their places in training sequences."""
+    """Token ids of every document's pieces, and their places in training sequences.
+
+    Null texts count as empty, and an empty text is its end id alone. Repeated rows are
+    packed as often as they occur.
+    """
     return pack(token_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
 
 
