@@ -16,10 +16,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from buzzlens.llm.words import WordNumbers, slices
+from buzzlens.llm.words import WordNumbers, releasing, slices, text_parts
 from buzzlens.workfiles import stored
 
 UNKNOWN = "und"
@@ -182,7 +183,7 @@ def _training_words(texts: DataFrame, languages: list[str]) -> DataFrame:
                     found = Counter(word for text in part for word in letter_words(text))
                     yield pd.DataFrame({"lang": lang, "word": list(found.keys()), "n": list(found.values())})
 
-    words = texts.select("lang", "text").mapInPandas(count, "lang string, word binary, n long")
+    words = texts.select("lang", "text").mapInPandas(releasing(count), "lang string, word binary, n long")
     return words.groupBy("word").agg(
         F.array(*[F.sum(F.when(F.col("lang") == name, F.col("n")).otherwise(0)).cast("double") for name in languages]).alias("counts")
     )
@@ -219,7 +220,7 @@ def train(texts: DataFrame, pieces_path: str, max_texts: int = MAX_TRAINING_TEXT
             used = np.flatnonzero(total.any(1))
             yield pd.DataFrame({"piece": used, "counts": list(total[used])})
 
-        sums = words.mapInPandas(expect, "piece long, counts array<double>").groupBy("piece").agg(
+        sums = words.mapInPandas(releasing(expect), "piece long, counts array<double>").groupBy("piece").agg(
             *[F.sum(F.col("counts")[k]).alias(f"c{k}") for k in range(len(languages))]
         )
         found = sums.toPandas()
@@ -240,7 +241,7 @@ def predict_language(text: str | Column, model: LanguageModel, spark) -> Column:
     """
     shared = spark.sparkContext.broadcast(model)
 
-    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = shared.value
         names = np.array([*model.languages, UNKNOWN], object)
         table = [np.empty((0, len(model.languages)))]
@@ -252,7 +253,7 @@ def predict_language(text: str | Column, model: LanguageModel, spark) -> Column:
         def forget() -> None:
             table[0] = np.empty((0, len(model.languages)))
 
-        def judge(texts: list[str]) -> pd.DataFrame:
+        def judge(texts: list[str]) -> pa.Array:
             found = [letter_words(text) if model.languages else [] for text in texts]
             length = np.fromiter(map(len, found), np.int64, len(found))
             scores = table_rows([word for words in found for word in words])
@@ -260,7 +261,7 @@ def predict_language(text: str | Column, model: LanguageModel, spark) -> Column:
             total = np.stack([np.bincount(text, column, len(found)) for column in scores.T] or [np.zeros(len(found))], 1)
             best = np.where(length > 0, total.argmax(1), len(model.languages))
             sure = 1.0 / np.exp(total - total.max(1, keepdims=True)).sum(1)
-            return pd.DataFrame({"lang_pred": names[best], "score": np.where(length > 0, sure, 0.0)})
+            return pa.StructArray.from_arrays([pa.array(names[best]), np.where(length > 0, sure, 0.0)], ["lang_pred", "score"])
 
         def table_rows(words: list[bytes]) -> np.ndarray:
             rows = numbers.of(words)
@@ -268,11 +269,10 @@ def predict_language(text: str | Column, model: LanguageModel, spark) -> Column:
 
         numbers = WordNumbers(learn, forget, REMEMBERED_WORDS)
         for texts in batches:
-            parts = [judge(part) for part in slices(texts, 1_000_000)]
-            yield pd.concat(parts, ignore_index=True) if parts else pd.DataFrame({"lang_pred": [], "score": []})
+            yield from map(judge, text_parts(texts))
 
     # Called non-deterministic so that Spark does not predict again to filter by the result.
-    judge_texts = F.pandas_udf(predict, "lang_pred string, score double").asNondeterministic()
+    judge_texts = F.arrow_udf(releasing(predict), "lang_pred string, score double").asNondeterministic()
     return judge_texts(F.col(text) if isinstance(text, str) else text)
 
 

@@ -15,10 +15,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from buzzlens.llm.tokens import WordTokenizer
+from buzzlens.llm.words import releasing, text_parts
 from buzzlens.workfiles import stored
 
 CAPACITY = 2048
@@ -89,22 +91,25 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY)
     of length 1. ``token_ids`` holds the ids as little-endian unsigned 32-bit numbers.
     """
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
+    names = ["doc_id", "piece", "start", "length", "token_ids"]
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = WordTokenizer(tokenizer_path)
         for batch in batches:
-            rows = []
-            for doc_id, unnamed, ids in zip(batch["id"], batch["unnamed"], tokenizer.encode(batch["text"])):
-                ids = np.append(ids, END_ID).astype("<u4")
-                for piece, start in enumerate(range(0, len(ids), capacity)):
-                    part = ids[start : start + capacity]
-                    rows.append((doc_id, unnamed, piece, start, len(part), part.tobytes()))
-            yield pd.DataFrame(rows, columns=["id", "unnamed", "piece", "start", "length", "token_ids"])
-
-    # An id beside a missing one would pass through pandas as a rounded number.
-    doc_id = F.col("doc_id").cast("long")
-    named = docs.select(F.coalesce(doc_id, F.lit(0)).alias("id"), doc_id.isNull().alias("unnamed"), "text")
-    pieces = named.mapInPandas(cut, "id long, unnamed boolean, piece int, start long, length long, token_ids binary")
-    return pieces.select(F.when(~F.col("unnamed"), F.col("id")).alias("doc_id"), "piece", "start", "length", "token_ids")
+            doc_ids = iter(batch.column(0).to_pylist())
+            for texts in text_parts(batch.column(1)):
+                rows = []
+                for ids, doc_id in zip(tokenizer.encode(texts), doc_ids):
+                    ids = np.append(ids, END_ID).astype("<u4")
+                    for piece, start in enumerate(range(0, len(ids), capacity)):
+                        part = ids[start : start + capacity]
+                        rows.append((doc_id, piece, start, len(part), part.tobytes()))
+                yield pa.RecordBatch.from_arrays([pa.array(*column) for column in zip(zip(*rows), types)], names)
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        releasing(cut), "doc_id long, piece int, start long, length long, token_ids binary"
+    )
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:

@@ -16,13 +16,14 @@ repeated word triples.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from buzzlens.llm.words import word_codes, words
+from buzzlens.llm.words import releasing, text_parts, word_codes, words
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -126,9 +127,11 @@ def judge(text: str | None) -> tuple:
     )
 
 
-def _verdicts(texts: pd.Series) -> pd.DataFrame:
+def _verdicts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     fields = [f.split()[0] for f in VERDICT.split(", ")]
-    return pd.DataFrame([judge(t) for t in texts], columns=fields)
+    for texts in batches:
+        for part in text_parts(texts):
+            yield pa.StructArray.from_arrays([pa.array(values) for values in zip(*map(judge, part))], fields)
 
 
 def quality_verdict(text: str | Column) -> Column:
@@ -138,7 +141,7 @@ def quality_verdict(text: str | Column) -> Column:
     judged one by one, so repeated rows get equal verdicts.
     """
     # Called non-deterministic so that Spark does not judge again to filter by the verdict.
-    verdicts = F.pandas_udf(_verdicts, VERDICT).asNondeterministic()
+    verdicts = F.arrow_udf(releasing(_verdicts), VERDICT).asNondeterministic()
     return verdicts(F.col(text) if isinstance(text, str) else text)
 
 

@@ -22,12 +22,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buzzlens.llm.words import slices
+from buzzlens.llm.words import releasing, slices, text_parts
 
 WINDOW = 100
 GRAM = 24
@@ -186,14 +187,16 @@ def _in_order(rows: pd.DataFrame, *within: str) -> pd.DataFrame:
     return rows.iloc[np.lexsort([*keys, rows["th"].to_numpy(np.int64) & _NO_ID])]
 
 
-def _send_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _send_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        d, th, texts = batch.columns
         row = 0
-        for part in slices(map(_expand, batch["data"]), 250_000):
-            owner, gram, packed = anchors(part)
-            ids = batch.iloc[row : row + len(part)]
+        for part in text_parts(texts, 250_000):
+            owner, gram, packed = anchors([text.encode() for text in part])
+            of = pa.array(owner + row)
             row += len(part)
-            yield pd.DataFrame({"gram": gram & _GRAM_BITS, "d": ids["d"].to_numpy()[owner], "th": ids["th"].to_numpy()[owner], "place": packed})
+            found = [pa.array(gram & _GRAM_BITS), d.take(of), th.take(of), pa.array(packed)]
+            yield pa.RecordBatch.from_arrays(found, ["gram", "d", "th", "place"])
 
 
 def _send_contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -285,15 +288,19 @@ def _cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
 
 
 def _cut_documents(docs: DataFrame) -> DataFrame:
-    """``row`` (all columns of ``docs``), ``doc_id`` and the struct ``cut`` of each row."""
+    """``row`` (columns of ``docs`` but ``text``), ``has_text``, ``doc_id`` and the struct ``cut`` of each row."""
     text = F.coalesce("text", F.lit(""))
-    base = docs.select(
+    rest = [c for c in docs.columns if c != "text"]
+    keyed = docs.select(
         F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(text)).alias("d"),
         (F.xxhash64(text).bitwiseAND((1 << 24) - 1) + F.when(F.col("doc_id").isNull(), _NO_ID).otherwise(0)).cast("int").alias("th"),
-        F.coalesce(F.pandas_udf(_compress, "binary")(text), F.lit(b"")).alias("data"),
-        F.struct(*docs.columns).alias("row"),
+        text.alias("text"),
+        F.col("text").isNotNull().alias("has_text"),
+        F.struct(*rest).alias("row"),
     )
-    found = base.select("d", "th", "data").mapInPandas(_send_anchors, "gram long, d long, th int, place long")
+    found = keyed.select("d", "th", "text").mapInArrow(releasing(_send_anchors), "gram long, d long, th int, place long")
+    data = F.coalesce(F.pandas_udf(_compress, "binary")("text"), F.lit(b""))
+    base = keyed.select("d", "th", data.alias("data"), "has_text", "row")
     counts = found.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     flag = F.when(F.col("n") >= FREQUENT, F.lit(1 << 46)).otherwise(F.lit(0))
     places = (
@@ -301,17 +308,17 @@ def _cut_documents(docs: DataFrame) -> DataFrame:
         .groupBy("d", "th")
         .agg(F.collect_set(F.col("place").bitwiseOR(flag)).alias("places"))
     )
-    contexts = base.join(places, ["d", "th"]).select("d", "th", "data", "places").mapInPandas(_send_contexts, _ROW_TYPE)
+    contexts = base.join(places, ["d", "th"]).select("d", "th", "data", "places").mapInPandas(releasing(_send_contexts), _ROW_TYPE)
     spans = (
         contexts.repartition("key")
         .sortWithinPartitions("key")
-        .mapInPandas(_match_contexts, "d long, th int, start long, end long")
+        .mapInPandas(releasing(_match_contexts), "d long, th int, start long, end long")
         .groupBy("d", "th")
         .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     )
     cut = F.pandas_udf(_cut, "n_bytes long, n_removed long, n_spans long, kept binary")
     return base.join(spans, ["d", "th"], "left").select(
-        "row", F.when(F.col("th") < _NO_ID, F.col("d")).alias("doc_id"), cut("data", "spans").alias("cut")
+        "row", "has_text", F.when(F.col("th") < _NO_ID, F.col("d")).alias("doc_id"), cut("data", "spans").alias("cut")
     )
 
 
@@ -337,6 +344,6 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         return pd.Series([data.decode("utf-8", "ignore") for data in kept], dtype=object)
 
     whole = F.pandas_udf(decode, "string")("cut.kept")
-    cut = _cut_documents(docs).select("row", F.when(F.col("row.text").isNotNull(), whole).alias("text"))
+    cut = _cut_documents(docs).select("row", F.when(F.col("has_text"), whole).alias("text"))
     new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
-    return cut.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
+    return cut.select(*[(new[c] if c in new else F.col("row")[c]).alias(c) for c in docs.columns])

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import ctypes
+import functools
 from itertools import repeat
 
 import numpy as np
+import pyarrow as pa
 
 
 def words(text: str | None) -> list[bytes]:
@@ -39,6 +42,29 @@ def slices(texts, chars: int = 4_000_000):
         yield part
 
 
+def text_parts(column: pa.Array, chars: int = 1_000_000):
+    """The texts of an Arrow column in ``slices``, of which one at a time becomes strings."""
+    return slices((text.as_py() for text in column), chars)
+
+
+def releasing(work):
+    """``work``, a generator over batches, that hands freed memory back to the system at its end.
+
+    Spark keeps a task's Python process for later tasks, and with it all that the process
+    once needed.
+    """
+
+    @functools.wraps(work)
+    def run(batches):
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not in every C library
+        if trim:
+            trim(0)
+
+    return run
+
+
 class WordNumbers:
     """Numbers words as they come and asks ``learn`` once about each batch of new ones.
 
