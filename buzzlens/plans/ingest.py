@@ -49,7 +49,7 @@ def classify_sql(src: str = "tweet_drops") -> str:
             f"THEN TRY_CAST(regexp_replace(TRIM({c}), '\\.0*$', '') AS BIGINT) END"
         )
 
-    id_bad = " OR ".join(f"({c} IS NOT NULL AND NOT regexp_matches({c}, '^[0-9]+$'))" for c in ID_COLUMNS)
+    id_bad = " OR ".join(f"({c} IS NOT NULL AND NOT regexp_matches(TRIM({c}), '^[0-9]+$'))" for c in ID_COLUMNS)
     count_bad = " OR ".join(f"({c} IS NOT NULL AND ({num(c)}) IS NULL)" for c in COUNT_COLUMNS)
     typed = []
     for c in TWEET_COLUMNS:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from buzzlens.operators import flagtimes
 from buzzlens.operators import timeline as tl
 from buzzlens.operators.activity import activity_aggregates, with_engagement, with_username
 from buzzlens.sources.tables import read_table
@@ -102,6 +103,26 @@ FROM tweets GROUP BY ALL
 """
 
 
+# Flags every account anew after each day, so the work grows with accounts times days.
+FLAG_HISTORY_SQL = """
+WITH days AS (
+  SELECT day, ROW_NUMBER() OVER (ORDER BY day) AS i
+  FROM (SELECT DISTINCT CAST(created_at AS DATE) AS day FROM tweets)),
+totals AS (
+  SELECT i, username, COALESCE(SUM(retweet_count), 0) + COALESCE(SUM(reply_count), 0) AS engagement
+  FROM days JOIN tweets ON CAST(created_at AS DATE) <= day WHERE username IS NOT NULL GROUP BY i, username),
+flagged AS (
+  SELECT * FROM totals
+  QUALIFY engagement * COUNT(*) OVER (PARTITION BY i) > 3 * SUM(engagement) OVER (PARTITION BY i)),
+runs AS (
+  SELECT username, MIN(i) AS first, MAX(i) + 1 AS last
+  FROM (SELECT username, i, i - ROW_NUMBER() OVER (PARTITION BY username ORDER BY i) AS run FROM flagged)
+  GROUP BY username, run)
+SELECT username, a.day AS flagged_from, b.day AS flagged_until
+FROM runs JOIN days a ON a.i = first LEFT JOIN days b ON b.i = last
+"""
+
+
 def _tweets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "tweets")
 
@@ -219,3 +240,8 @@ def lang_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+
+
+def flag_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each account became flagged and when it lost the flag."""
+    return flagtimes.flag_history(read_table(spark, tables_dir, "tweets"))
