@@ -13,6 +13,10 @@ The ciphertext is used twice (payload and HMAC input). It is bound once through
 one-element ``transform`` so Spark cannot evaluate the encryption twice with two
 different IVs. Only column values are encrypted: an encrypted literal would be
 constant-folded into one IV for every row.
+
+A key given as text becomes literals, which Spark writes into its event log. Jobs pass a
+column instead, made by ``with_key`` from a one-row table, so that keys are data and
+appear in no plan.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ import base64
 import binascii
 import time
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 VERSION = 0x80
@@ -44,30 +48,50 @@ def decode_key(key: str | bytes) -> tuple[bytes, bytes]:
     return decoded[:16], decoded[16:]
 
 
-def _hmac_sha256(signing_key: bytes, message: Column) -> Column:
-    k0 = signing_key.ljust(BLOCK, b"\x00")
-    inner_pad = bytes(b ^ 0x36 for b in k0)
-    outer_pad = bytes(b ^ 0x5C for b in k0)
-    inner = F.unhex(F.sha2(F.concat(F.lit(bytearray(inner_pad)), message), 256))
-    return F.unhex(F.sha2(F.concat(F.lit(bytearray(outer_pad)), inner), 256))
+def _key_parts(key: str | bytes) -> dict[str, bytearray]:
+    """The encryption key, and the signing key as HMAC's inner and outer pads."""
+    signing_key, encryption_key = decode_key(key)
+    block = signing_key.ljust(BLOCK, b"\x00")
+    inner, outer = (bytearray(b ^ pad for b in block) for pad in (0x36, 0x5C))
+    return {"inner": inner, "outer": outer, "cipher": bytearray(encryption_key)}
+
+
+def key_table(spark: SparkSession, key: str | bytes) -> DataFrame:
+    """One row with the parts of ``key``, for ``with_key``."""
+    parts = _key_parts(key)
+    return spark.createDataFrame([(tuple(parts.values()),)], f"key struct<{', '.join(f'{p}: binary' for p in parts)}>")
+
+
+def with_key(df: DataFrame, **keys: DataFrame) -> DataFrame:
+    """``df`` with a column for each key table, which the functions below take as ``key``."""
+    return df.select("*", *[table.scalar().alias(name) for name, table in keys.items()])
+
+
+def _parts_of(key: str | bytes | Column) -> Column | dict[str, Column]:
+    return key if isinstance(key, Column) else {part: F.lit(value) for part, value in _key_parts(key).items()}
+
+
+def _hmac_sha256(key: Column | dict[str, Column], message: Column) -> Column:
+    inner = F.unhex(F.sha2(F.concat(key["inner"], message), 256))
+    return F.unhex(F.sha2(F.concat(key["outer"], inner), 256))
 
 
 def _urlsafe_b64(c: Column) -> Column:
     return F.translate(F.regexp_replace(F.base64(c), r"[\r\n]", ""), "+/", "-_")
 
 
-def encrypt_column(value: Column, key: str | bytes, at: int | None = None) -> Column:
+def encrypt_column(value: Column, key: str | bytes | Column, at: int | None = None) -> Column:
     """Fernet token of the UTF-8 text of ``value``; NULL stays NULL.
 
     ``at`` is the Unix time stamped into every token (default: now, once per call).
     """
-    signing_key, encryption_key = decode_key(key)
+    parts = _parts_of(key)
     stamp = int(time.time()) if at is None else int(at)
     header = bytes([VERSION]) + stamp.to_bytes(8, "big")
     plain = value.cast("string").cast("binary")
-    iv_and_ct = F.aes_encrypt(plain, F.lit(bytearray(encryption_key)), F.lit("CBC"), F.lit("PKCS"))
+    iv_and_ct = F.aes_encrypt(plain, parts["cipher"], F.lit("CBC"), F.lit("PKCS"))
     body = F.concat(F.lit(bytearray(header)), iv_and_ct)
-    token = F.transform(F.array(body), lambda b: F.concat(b, _hmac_sha256(signing_key, b)))[0]
+    token = F.transform(F.array(body), lambda b: F.concat(b, _hmac_sha256(parts, b)))[0]
     return F.when(value.isNotNull(), _urlsafe_b64(token))
 
 
@@ -75,21 +99,19 @@ def _urlsafe_unb64(c: Column) -> Column:
     return F.unbase64(F.translate(c, "-_", "+/"))
 
 
-def verify_column(token: Column, key: str | bytes) -> Column:
+def verify_column(token: Column, key: str | bytes | Column) -> Column:
     """True when the token's HMAC matches under ``key`` (NULL for a NULL token)."""
-    signing_key, _ = decode_key(key)
     raw = _urlsafe_unb64(token)
     n = F.octet_length(raw)
     body = F.substring(raw, F.lit(1), n - 32)
     mac = F.substring(raw, n - 31, F.lit(32))
-    return (F.substring(raw, 1, 1) == F.lit(bytearray([VERSION]))) & (_hmac_sha256(signing_key, body) == mac)
+    return (F.substring(raw, 1, 1) == F.lit(bytearray([VERSION]))) & (_hmac_sha256(_parts_of(key), body) == mac)
 
 
-def decrypt_column(token: Column, key: str | bytes) -> Column:
+def decrypt_column(token: Column, key: str | bytes | Column) -> Column:
     """Plain text of a token, NULL when it does not verify or decrypt under ``key``."""
-    _, encryption_key = decode_key(key)
     raw = _urlsafe_unb64(token)
     n = F.octet_length(raw)
     iv_and_ct = F.substring(raw, F.lit(10), n - 9 - 32)
-    plain = F.try_aes_decrypt(iv_and_ct, F.lit(bytearray(encryption_key)), F.lit("CBC"), F.lit("PKCS"))
+    plain = F.try_aes_decrypt(iv_and_ct, _parts_of(key)["cipher"], F.lit("CBC"), F.lit("PKCS"))
     return F.when(verify_column(token, key), plain.cast("string"))

@@ -3,7 +3,6 @@ import collections
 import hashlib
 import hmac
 import os
-import pathlib
 import shutil
 import subprocess
 import sys
@@ -13,6 +12,8 @@ from pyspark.sql import functions as F
 
 from buzzlens.functions.fernet import decrypt_column, encrypt_column, verify_column
 from buzzlens.plans import protect
+from buzzlens.sinks.versions import VersionedTables
+from compare import assert_same_rows
 
 # A key made up for the tests.
 KEY = base64.urlsafe_b64encode(bytes(range(32))).decode()
@@ -95,7 +96,8 @@ def test_protect_table(spark, sf0001):
 EVENT_LOG_JOB = """
 import sys
 from pyspark.sql import SparkSession
-from buzzlens.plans.protect import KEY_CONF, protect_tweets
+from buzzlens.plans.protect import KEY_FILE_CONF, protect_tweets, run_rotation
+from buzzlens.sinks.versions import VersionedTables
 
 spark = (
     SparkSession.builder.master("local[2]")
@@ -105,19 +107,55 @@ spark = (
     .config("spark.eventLog.dir", sys.argv[1])
     .getOrCreate()
 )
-spark.conf.set(KEY_CONF, sys.stdin.read())
-protect_tweets(spark, sys.argv[2]).write.format("noop").mode("overwrite").save()
+spark.conf.set(KEY_FILE_CONF, sys.argv[3])
+protected = protect_tweets(spark, sys.argv[2])
+protected.write.parquet(sys.argv[4] + "/protected")
+old, new = open(sys.argv[3]).read().split()[0], sys.stdin.read()
+moved = run_rotation(VersionedTables(spark, sys.argv[4] + "/tables"), spark.read.parquet(sys.argv[4] + "/protected"), old, new)
+assert moved.count() == protected.count()
 spark.stop()
 """
 
 
-@pytest.mark.xfail(strict=True, reason="Spark logs session settings made at run time, and literals of physical plans, in full")
-def test_event_log_lacks_the_key(scratch, sf0001):
-    key = base64.urlsafe_b64encode(os.urandom(32)).decode()  # made up for this test
-    command = [sys.executable, "-c", EVENT_LOG_JOB, scratch, sf0001]
-    subprocess.run(command, input=key, text=True, check=True, env=os.environ | {"PYTHONPATH": os.pathsep.join(sys.path)})
-    logs = [path.read_text() for path in pathlib.Path(scratch).rglob("*") if path.is_file() and not path.name.endswith(".crc")]
+def test_event_log_lacks_the_keys(tmp_path, sf0001):
+    keys = [base64.urlsafe_b64encode(os.urandom(32)).decode() for _ in range(2)]  # made up for this test
+    (tmp_path / "key").write_text(keys[0] + "\n")
+    (tmp_path / "logs").mkdir()
+    command = [sys.executable, "-c", EVENT_LOG_JOB, str(tmp_path / "logs"), sf0001, str(tmp_path / "key"), str(tmp_path)]
+    subprocess.run(command, input=keys[1], text=True, check=True, env=os.environ | {"PYTHONPATH": os.pathsep.join(sys.path)})
+    logs = [path.read_text() for path in (tmp_path / "logs").rglob("*") if path.is_file() and not path.name.endswith(".crc")]
     assert any("SparkListenerSQLExecutionStart" in log for log in logs)
-    raw = base64.urlsafe_b64decode(key)
-    forms = [key, raw[:16].hex(), raw[16:].hex()]
+    forms = []
+    for key in keys:
+        raw = base64.urlsafe_b64decode(key)
+        # The pads of the signature are the signing key in another form.
+        binary = [raw[:16], raw[16:], *(bytes(b ^ pad for b in raw[:16]) for pad in (0x36, 0x5C))]
+        forms += [key, *(part.hex() for part in binary), *(base64.b64encode(part).decode()[:20] for part in binary)]
     assert not any(form.lower() in log.lower() for form in forms for log in logs)
+
+
+def test_rotation_moves_verified_rows_and_sets_others_aside(spark, sf0001, scratch):
+    tweets = spark.read.parquet(os.path.join(sf0001, "tweets.parquet"))
+    protect.protect(tweets, KEY).write.parquet(scratch + "/old")
+    old = spark.read.parquet(scratch + "/old")
+    # Made up: rows whose token was damaged, cut short, or protected with another key.
+    damaged = old.limit(30).withColumn("id_str", F.concat(F.substring("id_str", 1, 70), F.lit("AAAA"), F.substring("id_str", 75, 99)))
+    short = old.limit(5).withColumn("user_id_str", F.lit("gA"))
+    foreign = protect.protect(tweets.limit(20), OTHER)
+    bad = damaged.union(short).union(foreign)
+    bad.write.parquet(scratch + "/bad")
+    tables = VersionedTables(spark, scratch + "/tables")
+    moved = protect.run_rotation(tables, old.union(spark.read.parquet(scratch + "/bad")), KEY, OTHER)
+    count = lambda df: collections.Counter(map(tuple, df.collect()))
+    assert count(protect.revealed(moved, OTHER)) == count(protect.replace_quotes(tweets))
+    assert count(tables.read(protect.UNVERIFIED)) == count(spark.read.parquet(scratch + "/bad"))
+    assert protect.revealed(moved, KEY).where("id_str IS NOT NULL").count() == 0
+    with pytest.raises(ValueError):
+        protect.run_rotation(tables, old, KEY, KEY)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_leaks_match_sql(spark, request, which):
+    tables_dir = request.getfixturevalue(which)
+    rows = assert_same_rows(protect.protection_leaks(spark, tables_dir), tables_dir, protect.PROTECTION_LEAKS_SQL)
+    assert len(rows) == 21
