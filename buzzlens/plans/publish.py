@@ -1,88 +1,91 @@
-"""The publish job: four keyed database tables, each loaded all or nothing.
+"""The publish job: four keyed tables made from one run over the tweets.
 
-Activity rows come from the activity snapshot, flagged rows from the flagged table, the
-joined table from joining the two, and the protected tweets from the protection job,
-written once to the session's shared work folder so every sink sees the same tokens.
-Each table is checked against its key before loading; a table with violations loads
-nothing while the others proceed. The job returns one status row per table.
+The activity table, the flagged accounts, the two joined, and the protected tweets
+replace what an earlier run published, each table all or nothing. They go to tables of
+the Spark catalog, or to a database if a JDBC URL is given.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
+from buzzlens.operators import activity as act
 from buzzlens.operators import detection as det
-from buzzlens.plans.protect import configured_key, run_protection
+from buzzlens.operators.checks import key_violations
+from buzzlens.plans.protect import configured_key, protect
 from buzzlens.schemas import PUBLISHED_TABLES, TWEET_COLUMNS
-from buzzlens.session import checkpoint_dir
-from buzzlens.sinks.jdbc import Database, load_table
+from buzzlens.sinks import catalog, jdbc
 from buzzlens.sources.tables import read_table
+from buzzlens.workfiles import stored
 
 URL_CONF = "spark.buzzlens.jdbc.url"
-
-STATUS_SCHEMA = StructType(
-    [
-        StructField("table_name", StringType(), False),
-        StructField("loaded", BooleanType(), False),
-        StructField("rows_loaded", LongType(), False),
-        StructField("violations", LongType(), False),
-    ]
-)
+DATABASE = "buzzlens"
 
 
-def database_url(spark: SparkSession, url: str | None = None) -> str:
-    """Explicit URL, else the session's ``spark.buzzlens.jdbc.url``, else a private
-    in-memory Derby database that only this Spark process can see."""
-    return url or spark.conf.get(URL_CONF, None) or f"jdbc:derby:memory:buzzlens_{uuid.uuid4().hex[:12]};create=true"
+def published_rows(tweets: DataFrame, key: str) -> dict[str, DataFrame]:
+    """The rows of each published table, from one set of account totals."""
+    activity = stored(act.account_activity(tweets))
+    flagged = det.potential_buzzers(activity)
+    return {
+        "user_activity": act.sort_activity(activity),
+        "potential_buzzers": flagged,
+        "buzzers_user_activity": det.join_buzzers(flagged, activity),
+        "encrypted_data": protect(tweets, key),
+    }
 
 
-def create_tables(db: Database) -> list[str]:
-    """Create the four keyed tables where absent; returns the names created."""
+def create_tables(db: jdbc.Database) -> list[str]:
+    """Create the four keyed database tables where absent; returns the names created."""
     return [name for name, (schema, key) in PUBLISHED_TABLES.items() if db.create_if_absent(name, schema, key)]
 
 
+def _replace_in_database(db: jdbc.Database, name: str, rows: DataFrame) -> bool:
+    schema, key = PUBLISHED_TABLES[name]
+    # Written once: protected rows would get other tokens in the check than in the load.
+    rows = stored(rows)
+    counts = [f.name for f in schema.fields if isinstance(f.dataType, LongType)]
+    if key_violations(rows, rows.limit(0), key=key, int_columns=counts).limit(1).count():
+        return False
+    jdbc.replace_content(db, name, rows, schema, key)
+    return True
+
+
 def publish(
-    spark: SparkSession,
-    activity: DataFrame,
-    flagged: DataFrame,
-    protected: DataFrame,
-    db: Database,
+    spark: SparkSession, tweets: DataFrame, key: str, database: str = DATABASE, url: str | None = None
 ) -> DataFrame:
-    """Create the tables and load the four inputs; one status row per table."""
-    create_tables(db)
-    sources = {
-        "user_activity": activity,
-        "potential_buzzers": flagged,
-        "buzzers_user_activity": det.join_buzzers(flagged, activity),
-        "encrypted_data": protected,
-    }
-    results = []
-    for name, rows in sources.items():
-        schema, key = PUBLISHED_TABLES[name]
-        r = load_table(db, name, rows, schema, key)
-        results.append((r.table, r.loaded, r.rows, r.violations))
-    return spark.createDataFrame(results, STATUS_SCHEMA)
+    """Replaces the content of the four tables and reports each as read back.
+
+    One row per table: ``loaded`` (false if a key or value broke a rule, which leaves the
+    table as it was), ``n_rows``, and the totals of ``retweet_count`` and ``reply_count``.
+    """
+    if url:
+        db = jdbc.Database(spark, url)
+        create_tables(db)
+    else:
+        catalog.create_tables(spark, database)
+    reports = []
+    for name, rows in published_rows(tweets, key).items():
+        schema, table_key = PUBLISHED_TABLES[name]
+        if url:
+            loaded, table = _replace_in_database(db, name, rows), db.read(name, schema)
+        else:
+            loaded = catalog.replace_content(spark, database, name, rows, schema, table_key)
+            table = spark.table(f"{database}.{name}")
+        totals = [F.coalesce(F.sum(f"{c}_count"), F.lit(0)).cast("bigint").alias(f"{c}_total") for c in ("retweet", "reply")]
+        counted = table.agg(F.count(F.lit(1)).alias("n_rows"), *totals)
+        reports.append(counted.select(F.lit(name).alias("table_name"), F.lit(loaded).alias("loaded"), *counted.columns))
+    return reports[0].union(reports[1]).union(reports[2]).union(reports[3])
 
 
 def publish_tables(
-    spark: SparkSession,
-    tables_dir: str,
-    url: str | None = None,
-    key: str | None = None,
+    spark: SparkSession, tables_dir: str, url: str | None = None, key: str | None = None, database: str = DATABASE
 ) -> DataFrame:
-    """Publish activity, flagged, joined and protected tweets from ``tables_dir``."""
-    db = Database(spark, database_url(spark, url))
-    work = os.path.join(checkpoint_dir(spark), f"publish-{uuid.uuid4().hex[:12]}")
+    """Publishes everything made from the tweets in ``tables_dir``.
+
+    ``url`` defaults to the session's ``spark.buzzlens.jdbc.url``; without one, the
+    tables are in the Spark catalog under ``database``.
+    """
     tweets = read_table(spark, tables_dir, "tweets").select(*TWEET_COLUMNS)
-    protected = run_protection(spark, tweets, os.path.join(work, "encrypted_data"), configured_key(spark, key))
-    return publish(
-        spark,
-        read_table(spark, tables_dir, "account_activity"),
-        read_table(spark, tables_dir, "flagged_accounts"),
-        protected,
-        db,
-    )
+    return publish(spark, tweets, configured_key(spark, key), database, url or spark.conf.get(URL_CONF, None))

@@ -1,20 +1,21 @@
-"""Keyed tables in the Spark catalog (Parquet files), the lakehouse form of the sink.
+"""Keyed tables in the Spark catalog (Parquet files).
 
-``create_tables`` declares the four published tables with ``CREATE TABLE IF NOT
-EXISTS ... USING parquet``; ``load_table`` checks the rows against the table's key and
-32-bit columns and appends them with ``insertInto``. A file-based table commits a
-write as one job: its files become visible together or not at all, so each load is
-all or nothing. Parquet tables cannot enforce a key, hence the check before writing.
+``create_tables`` declares the four published tables with their keys where absent.
+``replace_content`` writes new rows in parallel to a folder of their own, checks there
+that they keep the table's key and 32-bit columns, and then points the table to that
+folder. Readers see the old content or the new one, never a part of either, and rows that
+break a rule never reach them. Parquet tables cannot enforce a key, hence the check.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, LongType, StringType, StructType, TimestampNTZType
 
 from buzzlens.operators.checks import key_violations
 from buzzlens.schemas import PUBLISHED_TABLES, conform
-from buzzlens.sinks.jdbc import LoadResult
 
 _SQL_TYPES = {StringType: "STRING", LongType: "BIGINT", DoubleType: "DOUBLE", TimestampNTZType: "TIMESTAMP_NTZ"}
 
@@ -26,21 +27,25 @@ def _ddl(schema: StructType) -> str:
 def create_tables(spark: SparkSession, database: str, location: str | None = None) -> list[str]:
     """Create ``database`` and the four published tables in it where absent."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`" + (f" LOCATION '{location}'" if location else ""))
-    names = []
-    for name, (schema, _key) in PUBLISHED_TABLES.items():
-        spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({_ddl(schema)}) USING parquet")
-        names.append(f"{database}.{name}")
-    return names
-
-
-def load_table(spark: SparkSession, table: str, rows: DataFrame, schema: StructType, key: str) -> LoadResult:
-    """Append ``rows`` to catalog table ``table`` unless any row breaks its key or range."""
-    data = conform(rows, schema)
-    int_columns = [f.name for f in schema.fields if isinstance(f.dataType, LongType)]
-    current = spark.table(table).select(key)
-    violations = key_violations(data, current, key=key, int_columns=int_columns).count()
-    if violations:
-        return LoadResult(table, False, 0, violations)
-    before = spark.table(table).count()
-    data.write.insertInto(table)
-    return LoadResult(table, True, spark.table(table).count() - before, 0)
+    for name, (schema, key) in PUBLISHED_TABLES.items():
+        spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({_ddl(schema)}) USING parquet TBLPROPERTIES ('key' = '{key}')")
+    return [f"{database}.{name}" for name in PUBLISHED_TABLES]
+
+
+def replace_content(spark: SparkSession, database: str, name: str, rows: DataFrame, schema: StructType, key: str) -> bool:
+    """Make ``rows`` the content of a table, all of them or none; whether it was done.
+
+    A null or repeated key or a count beyond 32 bits refuses the whole load and leaves
+    the table as it was. The rows are computed once.
+    """
+    path = f"{spark.catalog.getDatabase(database).locationUri}/{name}-{uuid.uuid4().hex}"
+    conform(rows, schema).write.parquet(path)
+    written = spark.read.schema(schema).parquet(path)
+    counts = [f.name for f in schema.fields if isinstance(f.dataType, LongType)]
+    if key_violations(written, written.limit(0), key=key, int_columns=counts).limit(1).count():
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        return False
+    spark.sql(f"ALTER TABLE `{database}`.`{name}` SET LOCATION '{path}'")
+    spark.catalog.refreshTable(f"{database}.{name}")
+    return True

@@ -3,12 +3,11 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from buzzlens.functions.fernet import decrypt_column
 from buzzlens.operators import activity as act
 from buzzlens.operators import detection as det
 from buzzlens.plans import publish
-from buzzlens.plans.protect import protect
-from buzzlens.schemas import ENCRYPTED_DATA, USER_ACTIVITY
+from buzzlens.plans.protect import replace_quotes, revealed
+from buzzlens.schemas import ENCRYPTED_DATA, PUBLISHED_TABLES, conform
 from buzzlens.sinks.jdbc import Database
 
 # A key made up for the tests.
@@ -51,30 +50,55 @@ def _tweets(spark):
     )
 
 
-def test_publish_round_trip(spark, scratch):
+def _content(read):
+    """All published rows, with the protected ids as plain text."""
+    tables = {name: read(name) for name in PUBLISHED_TABLES}
+    tables["encrypted_data"] = revealed(tables["encrypted_data"], KEY)
+    return {name: sorted(map(str, df.collect())) for name, df in tables.items()}
+
+
+def _expected(tweets):
+    activity, flagged = act.account_activity(tweets), det.find_buzzers(tweets)
+    made = {
+        "user_activity": activity,
+        "potential_buzzers": flagged,
+        "buzzers_user_activity": det.join_buzzers(flagged, activity),
+        "encrypted_data": conform(replace_quotes(tweets), ENCRYPTED_DATA),
+    }
+    return {name: sorted(map(str, df.collect())) for name, df in made.items()}
+
+
+def test_publishing_again_replaces_the_content(spark):
+    database = f"pub_{uuid.uuid4().hex[:8]}"
+    tweets = _tweets(spark)
+    # A made-up account without text, whose rates are infinite.
+    tweets = tweets.union(tweets.limit(1).withColumn("full_text", F.lit(None).cast("string")).withColumn("username", F.lit("silent")))
+    status = [sorted(publish.publish(spark, tweets, KEY, database).collect()) for _ in range(2)]
+    assert status[0] == status[1]
+    assert [tuple(r) for r in status[0]] == [
+        ("buzzers_user_activity", True, 1, 500, 50), ("encrypted_data", True, 6, 518, 53),
+        ("potential_buzzers", True, 1, 500, 50), ("user_activity", True, 5, 518, 53),
+    ]
+    assert _content(lambda name: spark.table(f"{database}.{name}")) == _expected(tweets)
+    assert spark.table(f"{database}.user_activity").where("engagement_rate = double('Infinity')").count() == 1
+    fewer = tweets.where("username <> 'silent'")
+    publish.publish(spark, fewer, KEY, database)
+    assert _content(lambda name: spark.table(f"{database}.{name}")) == _expected(fewer)
+
+
+def test_a_table_that_breaks_a_rule_is_refused_whole(spark):
+    database = f"pub_{uuid.uuid4().hex[:8]}"
+    tweets = _tweets(spark).withColumn("favorite_count", F.lit(2**31)).withColumn("retweet_count", F.col("retweet_count") * 4_300_000)
+    got = {r.table_name: (r.loaded, r.n_rows, r.retweet_total) for r in publish.publish(spark, tweets, KEY, database).collect()}
+    assert set(got.values()) == {(False, 0, 0)}
+
+
+def test_publish_to_a_database_twice(spark):
     db = _db(spark)
     tweets = _tweets(spark)
-    activity = act.account_activity(tweets)
-    flagged = det.find_buzzers(tweets)
-    protected_path = scratch + "/protected"
-    protect(tweets, KEY).write.parquet(protected_path)
-    status = publish.publish(spark, activity, flagged, spark.read.parquet(protected_path), db)
-    got = {r.table_name: (r.loaded, r.rows_loaded, r.violations) for r in status.collect()}
-    assert got == {
-        "user_activity": (True, 4, 0),
-        "potential_buzzers": (True, flagged.count(), 0),
-        "buzzers_user_activity": (True, flagged.count(), 0),
-        "encrypted_data": (True, 5, 0),
-    }
-    back = {r.username: r.tweet_count for r in db.read("user_activity", USER_ACTIVITY).collect()}
-    assert back == {"o'k": 2, "amp": 1, "b": 1, "c": 1}
-    enc = db.read("encrypted_data", ENCRYPTED_DATA)
-    texts = sorted(r.full_text for r in enc.collect())
-    assert 'it"s' in texts
-    ids = sorted(r[0] for r in enc.select(decrypt_column(F.col("id_str"), KEY)).collect())
-    assert ids == ["11", "12", "13", "14", "15"]
-    locs = [r.LOCATION_1 for r in enc.collect()]
-    assert locs.count(None) == 3
+    for _ in range(2):
+        assert all(r.loaded for r in publish.publish(spark, tweets, KEY, url=db.url).collect())
+        assert _content(lambda name: db.read(name, PUBLISHED_TABLES[name][0])) == _expected(tweets)
 
 
 def test_reload_is_refused_whole(spark):
@@ -127,20 +151,3 @@ def test_upsert_replaces_in_one_commit_and_reruns_the_same(spark, sf001):
     assert rejected.count() > 0
     checks.run_upsert(spark, snapshot, db)
     assert sorted(map(tuple, db.read("user_activity", UA).collect()), key=str) == expected
-
-
-def test_catalog_tables_load_all_or_nothing(spark, scratch):
-    from buzzlens.sinks import catalog
-    from buzzlens.schemas import USER_ACTIVITY as UA
-
-    db = f"pub_{uuid.uuid4().hex[:8]}"
-    names = catalog.create_tables(spark, db, location=f"{scratch}/{db}")
-    assert f"{db}.user_activity" in names
-    activity = act.account_activity(_tweets(spark))
-    first = catalog.load_table(spark, f"{db}.user_activity", activity.where("username = 'amp'"), UA, "username")
-    assert (first.loaded, first.rows) == (True, 1)
-    second = catalog.load_table(spark, f"{db}.user_activity", activity, UA, "username")
-    assert (second.loaded, second.violations) == (False, 1)
-    assert spark.table(f"{db}.user_activity").count() == 1
-    third = catalog.load_table(spark, f"{db}.user_activity", activity.where("username <> 'amp'"), UA, "username")
-    assert (third.loaded, third.rows) == (True, 3)
