@@ -19,6 +19,7 @@ windows have equal anchors at equal places.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -41,6 +42,9 @@ STRETCH = 1 << 27
 FREQUENT = 1_000
 # About how many contexts are indexed at a time.
 INDEXED_ROWS = 2_500
+# Contexts sent, and bytes of text returned, at a time.
+SENT_ROWS = 5_000
+RETURNED_BYTES = 1_000_000
 
 # Rows without an id get one made from their text, and this bit in ``th``.
 _NO_ID = 1 << 30
@@ -171,10 +175,12 @@ _ROW = ["key", "context", "d", "th", "start", "end"]
 _ROW_TYPE = "key long, context binary, d long, th int, start long, end long"
 
 
-def _compress(texts: pd.Series) -> pd.Series:
+def _compress(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Texts as compressed bytes: they are shuffled whole, and plain text is bulky."""
     pack = zstandard.ZstdCompressor(level=3).compress
-    return pd.Series([pack(text.encode()) for text in texts], dtype=object)
+    for texts in batches:
+        for part in text_parts(texts):
+            yield pa.array([pack(text.encode()) for text in part], pa.binary())
 
 
 def _expand(data: bytes) -> bytes:
@@ -217,14 +223,18 @@ def _send_contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     gram = xxhash.xxh64_digest(data[place:after])
                     for a, b in [(i, i + WINDOW) for i in range(start, end - WINDOW + 1)] if frequent else [(start, end)]:
                         context = data[a:place] + gram + data[after:b]
-                        owner = seen.get(context)
+                        name = blake2b(context, digest_size=16).digest()
+                        owner = seen.get(name)
                         if owner is None:
-                            seen[context] = (d, th, a)
+                            seen[name] = (d, th, a)
                             key = xxhash.xxh64_digest(context) if frequent else gram
                             rows.append((int.from_bytes(key, "little", signed=True), context, d, th, a, b))
                         elif owner != (d, th, a):
                             repeats.append((a, b))
                 rows += [(d ^ k, None, d, th, a, b) for k, (a, b) in enumerate(union(repeats))]
+                if len(rows) >= SENT_ROWS:
+                    yield pd.DataFrame(rows, columns=_ROW)
+                    rows = []
             row += len(part)
             yield pd.DataFrame(rows, columns=_ROW)
 
@@ -277,18 +287,31 @@ def _match_contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield from map(_find_repeats, _by_whole_keys(waiting))
 
 
-def _cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
-    rows = []
-    for data, found in zip(map(_expand, texts), spans):
-        merged = union([(s["start"], s["end"]) for s in found]) if found is not None else []
-        edges = [0, *(x for span in merged for x in span), len(data)]
-        kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
-        rows.append((len(data), len(data) - len(kept), len(merged), kept))
-    return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"])
+def _cut(batches: Iterator[tuple[pa.Array, pa.Array]], as_text: bool) -> Iterator[pa.Array]:
+    def made(rows: list[tuple]) -> pa.Array:
+        return pa.StructArray.from_arrays([pa.array(column) for column in zip(*rows)], ["n_bytes", "n_removed", "n_spans", "kept"])
 
+    for texts, spans in batches:
+        rows, size = [], 0
+        for packed, found in zip(texts, spans):
+            data = _expand(packed.as_py())
+            merged = union([(s["start"], s["end"]) for s in found.as_py() or []])
+            edges = [0, *(x for span in merged for x in span), len(data)]
+            kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
+            rows.append((len(data), len(data) - len(kept), len(merged), kept.decode("utf-8", "ignore") if as_text else kept))
+            size += len(data)
+            if size >= RETURNED_BYTES:
+                yield made(rows)
+                rows, size = [], 0
+        if rows:
+            yield made(rows)
 
-def _cut_documents(docs: DataFrame) -> DataFrame:
-    """``row`` (columns of ``docs`` but ``text``), ``has_text``, ``doc_id`` and the struct ``cut`` of each row."""
+
+def _cut_documents(docs: DataFrame, as_text: bool) -> DataFrame:
+    """``row`` (columns of ``docs`` but ``text``), ``has_text``, ``doc_id`` and the struct ``cut`` of each row.
+
+    What is left of a text is in ``cut.kept``, as bytes or ``as_text``.
+    """
     text = F.coalesce("text", F.lit(""))
     rest = [c for c in docs.columns if c != "text"]
     keyed = docs.select(
@@ -299,7 +322,7 @@ def _cut_documents(docs: DataFrame) -> DataFrame:
         F.struct(*rest).alias("row"),
     )
     found = keyed.select("d", "th", "text").mapInArrow(releasing(_send_anchors), "gram long, d long, th int, place long")
-    data = F.coalesce(F.pandas_udf(_compress, "binary")("text"), F.lit(b""))
+    data = F.coalesce(F.arrow_udf(releasing(_compress), "binary")("text"), F.lit(b""))
     base = keyed.select("d", "th", data.alias("data"), "has_text", "row")
     counts = found.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     flag = F.when(F.col("n") >= FREQUENT, F.lit(1 << 46)).otherwise(F.lit(0))
@@ -316,7 +339,11 @@ def _cut_documents(docs: DataFrame) -> DataFrame:
         .groupBy("d", "th")
         .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     )
-    cut = F.pandas_udf(_cut, "n_bytes long, n_removed long, n_spans long, kept binary")
+
+    def cut_all(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        return _cut(batches, as_text)
+
+    cut = F.arrow_udf(releasing(cut_all), f"n_bytes long, n_removed long, n_spans long, kept {'string' if as_text else 'binary'}")
     return base.join(spans, ["d", "th"], "left").select(
         "row", "has_text", F.when(F.col("th") < _NO_ID, F.col("d")).alias("doc_id"), cut("data", "spans").alias("cut")
     )
@@ -330,7 +357,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     their texts; rows equal in both are one document, which does not repeat itself.
     Null texts are empty. Matches never cross texts, and are judged on the input.
     """
-    return _cut_documents(docs).select("doc_id", "cut.*")
+    return _cut_documents(docs, False).select("doc_id", "cut.*")
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -339,11 +366,6 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     A character of which a cut took some bytes goes as a whole. Null texts stay null,
     and a text of which nothing is left stays as an empty one.
     """
-
-    def decode(kept: pd.Series) -> pd.Series:
-        return pd.Series([data.decode("utf-8", "ignore") for data in kept], dtype=object)
-
-    whole = F.pandas_udf(decode, "string")("cut.kept")
-    cut = _cut_documents(docs).select("row", F.when(F.col("has_text"), whole).alias("text"))
+    cut = _cut_documents(docs, True).select("row", F.when(F.col("has_text"), F.col("cut.kept")).alias("text"))
     new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return cut.select(*[(new[c] if c in new else F.col("row")[c]).alias(c) for c in docs.columns])

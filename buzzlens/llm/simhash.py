@@ -9,13 +9,16 @@ are then compared in full.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buzzlens.llm.groups import content_components, content_nodes
+from buzzlens.llm.words import releasing, text_parts
 from buzzlens.workfiles import stored
 
 SHINGLE_WORDS = 3
@@ -58,11 +61,12 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 def simhash(text: str | Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     """The fingerprint of a text column as a signed long; null and empty texts give 0."""
 
-    @F.pandas_udf("long")
-    def hashed(texts: pd.Series) -> pd.Series:
-        return pd.Series(np.array([fingerprint(t, shingle_words) for t in texts], np.uint64).astype(np.int64))
+    def hashed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for part in text_parts(texts):
+                yield pa.array(np.array([fingerprint(t, shingle_words) for t in part], np.uint64).astype(np.int64))
 
-    return hashed(F.col(text) if isinstance(text, str) else text)
+    return F.arrow_udf(releasing(hashed), "long")(F.col(text) if isinstance(text, str) else text)
 
 
 def close_fingerprints(prints: DataFrame) -> DataFrame:

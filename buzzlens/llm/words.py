@@ -42,7 +42,7 @@ def slices(texts, chars: int = 4_000_000):
         yield part
 
 
-def text_parts(column: pa.Array, chars: int = 1_000_000):
+def text_parts(column: pa.Array, chars: int = 500_000):
     """The texts of an Arrow column in ``slices``, of which one at a time becomes strings."""
     return slices((text.as_py() for text in column), chars)
 
