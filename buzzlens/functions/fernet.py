@@ -30,8 +30,6 @@ from pyspark.sql import functions as F
 
 VERSION = 0x80
 BLOCK = 64  # SHA-256 block size in bytes
-# Plan-text redaction for binary key literals (hex form).
-KEY_REDACTION_REGEX = r"0x[0-9A-F]{32,}|X'[0-9A-F]{32,}'"
 
 
 def decode_key(key: str | bytes) -> tuple[bytes, bytes]:
