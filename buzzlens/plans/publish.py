@@ -15,6 +15,7 @@ from buzzlens.operators import activity as act
 from buzzlens.operators import detection as det
 from buzzlens.operators.checks import key_violations
 from buzzlens.plans.protect import configured_key, protect
+from buzzlens.plans.sqltext import activity_sql, flagged_sql
 from buzzlens.schemas import PUBLISHED_TABLES, TWEET_COLUMNS
 from buzzlens.sinks import catalog, jdbc
 from buzzlens.sources.tables import read_table
@@ -23,6 +24,19 @@ from buzzlens.workfiles import stored
 URL_CONF = "spark.buzzlens.jdbc.url"
 DATABASE = "buzzlens"
 
+# What the job reports if no row breaks a rule of its table.
+PUBLISH_TABLES_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, TRUE AS loaded, COUNT(*) AS n_rows, "
+    "CAST(COALESCE(SUM(retweet_count), 0) AS BIGINT) AS retweet_total, "
+    f"CAST(COALESCE(SUM(reply_count), 0) AS BIGINT) AS reply_total FROM ({rows})"
+    for name, rows in {
+        "user_activity": activity_sql(),
+        "potential_buzzers": flagged_sql(),
+        "buzzers_user_activity": f"SELECT a.* FROM ({activity_sql()}) a SEMI JOIN ({flagged_sql()}) f ON a.username = f.username",
+        "encrypted_data": "SELECT * FROM tweets",
+    }.items()
+)
+
 
 def published_rows(tweets: DataFrame, key: str) -> dict[str, DataFrame]:
     """The rows of each published table, from one set of account totals."""

@@ -9,6 +9,7 @@ from buzzlens.plans import publish
 from buzzlens.plans.protect import replace_quotes, revealed
 from buzzlens.schemas import ENCRYPTED_DATA, PUBLISHED_TABLES, conform
 from buzzlens.sinks.jdbc import Database
+from compare import assert_same_rows
 
 # A key made up for the tests.
 KEY = base64.urlsafe_b64encode(bytes(range(32))).decode()
@@ -151,3 +152,8 @@ def test_upsert_replaces_in_one_commit_and_reruns_the_same(spark, sf001):
     assert rejected.count() > 0
     checks.run_upsert(spark, snapshot, db)
     assert sorted(map(tuple, db.read("user_activity", UA).collect()), key=str) == expected
+
+
+def test_report_matches_sql(spark, sf001):
+    database = f"pub_{uuid.uuid4().hex[:8]}"
+    assert_same_rows(publish.publish_tables(spark, sf001, key=KEY, database=database), sf001, publish.PUBLISH_TABLES_SQL)
