@@ -64,9 +64,11 @@ def run_join(
     flagged_path: str,
     activity_path: str,
     output_file: str,
+    replace: bool = False,
 ) -> DataFrame:
     """Check the inputs, join them and write the result as exactly one CSV file.
 
+    A periodic job passes ``replace`` to renew the file of its last run.
     Returns the joined DataFrame read from its inputs (not re-executed by the write).
     """
     flagged = checks.try_read(spark, flagged_path)
@@ -76,5 +78,5 @@ def run_join(
     )
     checks.require_inputs(report)
     joined = det.join_buzzers(flagged, activity)
-    write_single_csv(joined, output_file)
+    write_single_csv(joined, output_file, replace=replace)
     return joined

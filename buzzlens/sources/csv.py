@@ -137,7 +137,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     _as_text(df).write.mode(mode).options(**WRITE_OPTIONS).csv(path)
 
 
-def write_single_csv(df: DataFrame, final_path: str, keep_order: bool = False) -> str:
+def write_single_csv(df: DataFrame, final_path: str, keep_order: bool = False, replace: bool = False) -> str:
     """Write ``df`` as exactly one headed CSV file at ``final_path``.
 
     Only for results known to be small: all rows pass through the one writing task.
@@ -145,16 +145,17 @@ def write_single_csv(df: DataFrame, final_path: str, keep_order: bool = False) -
     parallelism (``coalesce(1)`` would pull the upstream join into that task too); with
     ``keep_order`` a sorted input is merged in order instead. The file is written to a
     fresh temporary folder beside the target, renamed into place through the Hadoop
-    file system, and that folder is removed. An existing file at ``final_path`` is
-    never deleted: the call fails instead, so choose a new name per run.
+    file system, and that folder is removed. An existing file at ``final_path``
+    makes the call fail, unless the caller asks to ``replace`` it: then the new file takes
+    its name in one step, so readers meet the old result or the new one.
     """
     spark = df.sparkSession
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     target = jvm.org.apache.hadoop.fs.Path(final_path)
     fs = target.getFileSystem(conf)
-    if fs.exists(target):
-        raise FileExistsError(f"{final_path} exists; write each result to a new name")
+    if fs.exists(target) and not (replace and fs.getFileStatus(target).isFile()):
+        raise FileExistsError(f"{final_path} exists; choose a new name or replace the file")
     tmp = jvm.org.apache.hadoop.fs.Path(target.getParent(), f"_{target.getName()}.{uuid.uuid4().hex}")
     one = df.coalesce(1) if keep_order else df.repartition(1)
     _as_text(one).write.options(**WRITE_OPTIONS).csv(tmp.toString())
@@ -163,8 +164,16 @@ def write_single_csv(df: DataFrame, final_path: str, keep_order: bool = False) -
         raise RuntimeError(f"expected one part file, found {len(parts)}")
     # A checksumming local file system would move a hidden .crc file along with the part.
     checksummed = jvm.java.lang.Class.forName("org.apache.hadoop.fs.ChecksumFileSystem")
-    mover = fs.getRawFileSystem() if checksummed.isInstance(fs) else fs
-    if not mover.rename(parts[0], target):
+    if checksummed.isInstance(fs):
+        moved = fs.getRawFileSystem().rename(parts[0], target)
+    elif replace:
+        how = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+        how[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+        jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), conf).rename(parts[0], target, how)
+        moved = True
+    else:
+        moved = fs.rename(parts[0], target)
+    if not moved:
         raise RuntimeError(f"could not move the result to {final_path}")
     fs.delete(tmp, True)
     return final_path

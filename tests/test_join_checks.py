@@ -79,3 +79,7 @@ def test_single_csv_refuses_existing_target(spark, scratch):
         write_single_csv(df, target)
     with open(target) as fh:
         assert fh.read().splitlines() == ["k,v", "a,1"]
+    write_single_csv(spark.createDataFrame([("b", 2)], "k string, v long"), target, replace=True)
+    with open(target) as fh:
+        assert fh.read().splitlines() == ["k,v", "b,2"]
+    assert spark.read.csv(target, header=True).count() == 1
