@@ -1,14 +1,17 @@
-"""Language-model scores by smoothed word pairs.
+"""Language-model scores by a backoff automaton over sequences of up to three words.
 
-A token's probability mixes how often it follows the word before it with how often it
-occurs at all; the rarer the word before it, the more the latter counts. All tokens of
-a block of documents are scored at once, by array steps.
+A state stands for the last two words read, for the last word, or for none. An arc reads
+one more word, adds the logarithm of its probability after that state's words, and leads
+to the state of the words then last. A state has arcs only for the words that follow it in
+the training texts. For any other word its failure arc adds the weight set aside for such
+words and leads to the state that knows one word less; the state without words has an arc
+for every word. A text's score is what one reading from left to right adds up.
 
 The counts of a large corpus fit no machine, and no document needs them all. Documents
-are dealt into blocks. A block counts its own words and pairs and sends these counts,
+are dealt into blocks. A block counts its own words and sequences and sends these counts,
 packed and sorted, to shards of the key space; a shard adds up what all blocks sent and
 answers each block with the totals for its keys, in the order in which it sent them.
-With that, a block has all the counts that its documents need.
+With that, a block can build the part of the automaton that its documents visit.
 """
 
 from __future__ import annotations
@@ -25,26 +28,37 @@ from buzzlens.llm.languages import held_out
 from buzzlens.llm.words import slices
 from buzzlens.workfiles import stored
 
-# A word seen n times is followed by about n ** FOLLOWERS different words. The more there
-# are, the more a pair's count is pulled towards the probability of the single word.
-FOLLOWERS = 0.9
+# After one or two words seen n times, (n + 1) ** ASIDE more uses are set aside for words that
+# never followed them; the first number is for one word, the second for two.
+ASIDE = (1.0, 1.0)
 # Bytes of text in a block, and bytes of all texts for which there is one shard.
 BLOCK_BYTES = 8 << 20
 SHARD_BYTES = 16 << 20
 
+# Keys of sequences have this many bits more than the size of all texts in bytes, so about
+# one key in a million is shared by chance, at every size.
+SPARE_BITS = 18
+# Places in a block's tokens that are read side by side.
+READERS = 8192
+
 _END = np.uint64(0)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
+def _joined(history: np.ndarray, word: np.ndarray, bits: int) -> np.ndarray:
+    """The key of the sequence that a word forms with the words before it."""
+    return ((history * _MIX ^ (word >> np.uint64(7))) * _MIX + word) >> np.uint64(64 - bits)
+
+
 class BlockCounts:
     """The tokens of some texts, and how often their keys occur in the training ones.
 
-    A word's key is its hash; a pair's key mixes two of them. Texts follow each other
-    with an end token after each, so that the end of one text is the state in which the
-    next one starts.
+    A word's key is its hash; the key of two or three words mixes theirs. Texts follow each
+    other with an end token after each. A text is read as if an end token stood before it,
+    and nothing before that one counts.
     """
 
-    def __init__(self, texts: list[str | None], learned: np.ndarray):
+    def __init__(self, texts: list[str | None], learned: np.ndarray, bits: int):
         number: dict[bytes, int] = {}
         codes, lengths = [], []
         for part in slices(texts):
@@ -56,22 +70,99 @@ class BlockCounts:
                 codes.append(np.zeros(1, np.int32))
                 lengths.append(len(tokens) + 1)
         hashes = np.fromiter((xxhash.xxh64_intdigest(w) | 1 for w in number), np.uint64, len(number))
+        self.bits = bits
         self.lengths = np.array(lengths, np.int64)
-        self.word = np.concatenate(codes) if codes else np.empty(0, np.int32)
-        self.before = np.concatenate([np.zeros(1, np.int32), self.word[:-1]])
-        keys = np.concatenate([[_END], hashes])
         weight = np.repeat(learned, self.lengths).astype(np.float64)
-        self.words, back = np.unique(keys, return_inverse=True)
-        self.word, self.before = back[self.word], back[self.before]
+        self.words, back = np.unique(np.concatenate([[_END], hashes]), return_inverse=True)
+        self.word = back[np.concatenate(codes) if codes else np.empty(0, np.int32)]
         self.word_counts = np.bincount(self.word, weight, len(self.words)).astype(np.uint64)
-        pair = (self.words[self.before] * _MIX ^ (self.words[self.word] >> np.uint64(7))) * _MIX + self.words[self.word]
-        self.pairs, self.pair = np.unique(pair, return_inverse=True)
-        self.pair_counts = np.bincount(self.pair, weight, len(self.pairs)).astype(np.uint64)
+        self.before = np.concatenate([np.zeros(1, np.int64), self.word[:-1]])
+        pairs = _joined(self.words[self.before], self.words[self.word], bits)
+        # Where a third word belongs to the sequence: not at the first token of a text.
+        self.third = np.flatnonzero(self.before)
+        triples = _joined(pairs[self.third - 1], self.words[self.word[self.third]], bits)
+        self.sequences, place = np.unique(np.concatenate([pairs, triples]), return_inverse=True)
+        self.pair, self.triple = place[: len(pairs)], place[len(pairs) :]
+        weight = np.concatenate([weight, weight[self.third]])
+        self.sequence_counts = np.bincount(place, weight, len(self.sequences)).astype(np.uint64)
+
+
+class BackoffAutomaton:
+    """The states and arcs that the texts of a block can meet.
+
+    ``words`` and ``sequences`` are the corpus totals of the block's keys. States are
+    numbered: words first, then sequences (of which those of two words are used), and
+    last the state that knows no word.
+    """
+
+    def __init__(self, own: BlockCounts, words: np.ndarray, sequences: np.ndarray, n_tokens: int, n_words: int):
+        n, self.root = len(own.words), len(own.words) + len(own.sequences)
+        self.own = own
+        seen = np.concatenate([words, sequences]).astype(np.float64)
+        aside = np.concatenate([(words + 1.0) ** ASIDE[0], (sequences + 1.0) ** ASIDE[1]])
+        self.key = np.concatenate([own.words, own.sequences])
+        self.failure_weight = np.log10(aside / (seen + aside))
+        self.failure = np.full(self.root, self.root)
+        self.failure[n + own.pair] = own.word
+
+        root = (words + 0.5) / (n_tokens + 0.5 * (n_words + 1))
+        self.root_weight = np.log10(root)
+        # The state before each sequence's last word, and the sequence without its first word.
+        state, shorter = np.empty(len(own.sequences), np.int64), np.empty(len(own.sequences), np.int64)
+        state[own.pair], shorter[own.pair] = own.before, own.word
+        state[own.triple], shorter[own.triple] = n + own.pair[own.third - 1], own.pair[own.third]
+        arcs = np.flatnonzero(sequences > 0)
+        state, shorter, three = state[arcs], shorter[arcs], state[arcs] >= n
+        share = aside[state] / (seen[state] + aside[state])
+        chance = np.zeros(len(own.sequences))
+        chance[arcs] = sequences[arcs] / (seen[state] + aside[state])
+        chance[arcs[~three]] += share[~three] * root[shorter[~three]]
+        chance[arcs[three]] += share[three] * chance[shorter[three]]
+        self.arcs, self.weight = own.sequences[arcs], np.log10(chance[arcs])
+        # After an end token, nothing before it counts.
+        pair = np.where(three, shorter, arcs)
+        self.target = np.where(self.failure[n + pair] > 0, n + pair, 0)
+
+    def read(self, state: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The states that reading one word each leads to, and the log10 probabilities added."""
+        state, added = state.copy(), np.zeros(len(state))
+        left = np.arange(len(state))
+        while len(left):
+            known = state[left] < self.root
+            last, left = left[~known], left[known]
+            added[last] += self.root_weight[word[last]]
+            state[last] = word[last]
+            key = _joined(self.key[state[left]], self.own.words[word[left]], self.own.bits)
+            arc = np.searchsorted(self.arcs, key)
+            found = np.take(self.arcs, arc, mode="clip") == key if len(self.arcs) else np.zeros(len(key), bool)
+            there, arc, left = left[found], arc[found], left[~found]
+            added[there] += self.weight[arc]
+            state[there] = self.target[arc]
+            added[left] += self.failure_weight[state[left]]
+            state[left] = self.failure[state[left]]
+        return state, added
+
+    def read_all(self) -> np.ndarray:
+        """What every token of the block adds.
 
+        Many readers each take a stretch of the tokens. A state depends on two words at most, so
+        a reader that starts two tokens early arrives in the right state. What it added for
+        these two is overwritten by the reader before it, which comes to them later.
+        """
+        tokens = self.own.word
+        stretch = -(-len(tokens) // READERS)
+        starts = np.arange(0, len(tokens), max(stretch, 1))
+        state, added = np.zeros(len(starts), np.int64), np.zeros(len(tokens))
+        for step in range(-2, stretch):
+            at = starts + step
+            inside = np.flatnonzero((at >= 0) & (at < len(tokens)))
+            state[inside], added[at[inside]] = self.read(state[inside], tokens[at[inside]])
+        return added
 
-def _shares(keys: np.ndarray, shards: int) -> np.ndarray:
+
+def _shares(keys: np.ndarray, shards: int, bits: int) -> np.ndarray:
     """Where each shard's part of the sorted keys begins, and the end."""
-    bounds = [(s << 64) // shards for s in range(shards)]
+    bounds = [(s << bits) // shards for s in range(shards)]
     return np.append(np.searchsorted(keys, np.array(bounds, np.uint64)), len(keys))
 
 
@@ -85,6 +176,21 @@ def _unpack(data: bytes) -> np.ndarray:
     return np.frombuffer(data, data[:1].decode(), offset=1)
 
 
+def _pack_sorted(keys: np.ndarray) -> bytes:
+    """Sorted keys as the first one and the gaps between them, in as few bytes each as the widest needs."""
+    gaps = np.diff(keys)
+    width = max(1, -(-int(gaps.max(initial=0)).bit_length() // 8))
+    return bytes([width]) + keys[:1].tobytes() + gaps.view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
+
+
+def _unpack_sorted(data: bytes) -> np.ndarray:
+    narrow = np.frombuffer(data, np.uint8, offset=9).reshape(-1, data[0])
+    gaps = np.zeros((len(narrow) + 1, 8), np.uint8)
+    gaps[0] = np.frombuffer(data, np.uint8, 8, 1)
+    gaps[1:, : data[0]] = narrow
+    return np.cumsum(gaps.view(np.uint64).ravel(), dtype=np.uint64)
+
+
 def add_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[list[np.ndarray], int, int]:
     """Totals of equal keys for each part, their sum, and how many keys have any."""
     keys = np.concatenate([k for k, _ in parts])
@@ -103,6 +209,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     """
     total_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks, shards = total_bytes // BLOCK_BYTES + 1, total_bytes // SHARD_BYTES + 1
+    bits = min(64, total_bytes.bit_length() + SPARE_BITS)
     dealt = docs.select(
         F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int").alias("block"),
         # An id beside a missing one would pass through pandas as a rounded number.
@@ -118,19 +225,22 @@ def score_documents(docs: DataFrame) -> DataFrame:
     def count(part: pd.DataFrame) -> pd.DataFrame:
         block = part["block"].iloc[0]
         part = ordered(part)
-        own = BlockCounts(part["text"].tolist(), ~part["held_out"].to_numpy(bool))
+        own = BlockCounts(part["text"].tolist(), ~part["held_out"].to_numpy(bool), bits)
         rows = []
-        for kind, keys, counts in ((0, own.words, own.word_counts), (1, own.pairs, own.pair_counts)):
-            cuts = _shares(keys, shards)
+        for kind, keys, counts, width in (
+            (0, own.words, own.word_counts, 64),
+            (1, own.sequences, own.sequence_counts, bits),
+        ):
+            cuts = _shares(keys, shards, width)
             rows += [
-                (kind, shard, block, _pack(keys[a:b]), _pack(counts[a:b]))
+                (kind, shard, block, _pack_sorted(keys[a:b]), _pack(counts[a:b]))
                 for shard, (a, b) in enumerate(zip(cuts[:-1], cuts[1:]))
                 if b > a
             ]
         return pd.DataFrame(rows, columns=["kind", "shard", "block", "keys", "counts"])
 
     def total(part: pd.DataFrame) -> pd.DataFrame:
-        arrays = [(_unpack(k), _unpack(n)) for k, n in zip(part["keys"], part["counts"])]
+        arrays = [(_unpack_sorted(k), _unpack(n)) for k, n in zip(part["keys"], part["counts"])]
         answers, tokens, distinct = add_up(arrays)
         found = part[["kind", "shard", "block"]].assign(totals=[_pack(a) for a in answers], tokens=0, distinct=0)
         found.iloc[0, 4:] = [tokens, distinct]
@@ -147,16 +257,13 @@ def score_documents(docs: DataFrame) -> DataFrame:
 
     def score(part: pd.DataFrame, totals: pd.DataFrame) -> pd.DataFrame:
         part = ordered(part)
-        own = BlockCounts(part["text"].tolist(), ~part["held_out"].to_numpy(bool))
+        own = BlockCounts(part["text"].tolist(), ~part["held_out"].to_numpy(bool), bits)
         totals = totals.sort_values(["kind", "shard"])
-        words, pairs = (
+        words, sequences = (
             np.concatenate([np.empty(0), *map(_unpack, totals.loc[totals["kind"] == kind, "totals"])])
             for kind in (0, 1)
         )
-        root = (words + 0.5) / (n_tokens + 0.5 * (n_words + 1))
-        backoff = (words + 1) ** FOLLOWERS
-        left = (words + backoff)[own.before]
-        arcs = np.log10((pairs[own.pair] + backoff[own.before] * root[own.word]) / left)
+        automaton = BackoffAutomaton(own, words, sequences, n_tokens, n_words)
         heads = np.cumsum(own.lengths) - own.lengths
         return pd.DataFrame(
             {
@@ -166,8 +273,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
                 "n_tokens": own.lengths,
                 "n_known": np.add.reduceat((words > 0)[own.word].astype(np.int64), heads),
                 "train_tokens": n_tokens,
-                "base_score": np.add.reduceat(np.log10(root)[own.word], heads),
-                "score": np.add.reduceat(arcs, heads),
+                "base_score": np.add.reduceat(automaton.root_weight[own.word], heads),
+                "score": np.add.reduceat(automaton.read_all(), heads),
             }
         )
 

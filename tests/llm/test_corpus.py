@@ -208,7 +208,7 @@ def test_pieces_equal_the_library(docs):
     assert {i: (r.coded.ids, r.coded.text) for i, r in both.items()} == {i: (r.ids, r.back) for i, r in got.items()}
 
 
-def test_fluency_base_and_normalization(docs):
+def test_fluency_counts_and_base(docs):
     counts, tokens = collections.Counter(), {}
     for i, text in enumerate(odd_texts()):
         tokens[i] = [*(text or "").encode().lower().split(), None]
