@@ -16,7 +16,7 @@ With that, a block can build the part of the automaton that its documents visit.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import defaultdict
 
 import numpy as np
 import pandas as pd
@@ -32,14 +32,14 @@ from buzzlens.workfiles import stored
 # never followed them; the first number is for one word, the second for two.
 ASIDE = (1.0, 1.0)
 # Bytes of text in a block, and bytes of all texts for which there is one shard.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 SHARD_BYTES = 16 << 20
 
-# Keys of sequences have this many bits more than the size of all texts in bytes, so about
-# one key in a million is shared by chance, at every size.
-SPARE_BITS = 18
+# Keys of sequences have this many bits more than the size of all texts in bytes, so fewer
+# than one key in a hundred thousand is shared by chance, at every size.
+SPARE_BITS = 16
 # Places in a block's tokens that are read side by side.
-READERS = 8192
+READERS = 4096
 
 _END = np.uint64(0)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -59,13 +59,12 @@ class BlockCounts:
     """
 
     def __init__(self, texts: list[str | None], learned: np.ndarray, bits: int):
-        number: dict[bytes, int] = {}
+        number: defaultdict[bytes, int] = defaultdict()
+        number.default_factory = lambda: len(number) + 1
         codes, lengths = [], []
         for part in slices(texts):
             for text in part:
                 tokens = text.encode().lower().split()
-                new = [word for word in dict.fromkeys(tokens) if word not in number]
-                number.update(zip(new, range(len(number) + 1, len(number) + 1 + len(new))))
                 codes.append(np.fromiter(map(number.__getitem__, tokens), np.int32, len(tokens)))
                 codes.append(np.zeros(1, np.int32))
                 lengths.append(len(tokens) + 1)
@@ -74,14 +73,15 @@ class BlockCounts:
         self.lengths = np.array(lengths, np.int64)
         weight = np.repeat(learned, self.lengths).astype(np.float64)
         self.words, back = np.unique(np.concatenate([[_END], hashes]), return_inverse=True)
-        self.word = back[np.concatenate(codes) if codes else np.empty(0, np.int32)]
+        self.word = back.astype(np.int32)[np.concatenate(codes) if codes else np.empty(0, np.int32)]
         self.word_counts = np.bincount(self.word, weight, len(self.words)).astype(np.uint64)
-        self.before = np.concatenate([np.zeros(1, np.int64), self.word[:-1]])
+        self.before = np.concatenate([np.zeros(1, np.int32), self.word[:-1]])
         pairs = _joined(self.words[self.before], self.words[self.word], bits)
         # Where a third word belongs to the sequence: not at the first token of a text.
         self.third = np.flatnonzero(self.before)
         triples = _joined(pairs[self.third - 1], self.words[self.word[self.third]], bits)
         self.sequences, place = np.unique(np.concatenate([pairs, triples]), return_inverse=True)
+        place = place.astype(np.int32)
         self.pair, self.triple = place[: len(pairs)], place[len(pairs) :]
         weight = np.concatenate([weight, weight[self.third]])
         self.sequence_counts = np.bincount(place, weight, len(self.sequences)).astype(np.uint64)
@@ -102,13 +102,13 @@ class BackoffAutomaton:
         aside = np.concatenate([(words + 1.0) ** ASIDE[0], (sequences + 1.0) ** ASIDE[1]])
         self.key = np.concatenate([own.words, own.sequences])
         self.failure_weight = np.log10(aside / (seen + aside))
-        self.failure = np.full(self.root, self.root)
+        self.failure = np.full(self.root, self.root, np.int32)
         self.failure[n + own.pair] = own.word
 
         root = (words + 0.5) / (n_tokens + 0.5 * (n_words + 1))
         self.root_weight = np.log10(root)
         # The state before each sequence's last word, and the sequence without its first word.
-        state, shorter = np.empty(len(own.sequences), np.int64), np.empty(len(own.sequences), np.int64)
+        state, shorter = np.empty(len(own.sequences), np.int32), np.empty(len(own.sequences), np.int32)
         state[own.pair], shorter[own.pair] = own.before, own.word
         state[own.triple], shorter[own.triple] = n + own.pair[own.third - 1], own.pair[own.third]
         arcs = np.flatnonzero(sequences > 0)
@@ -119,10 +119,26 @@ class BackoffAutomaton:
         chance[arcs[~three]] += share[~three] * root[shorter[~three]]
         chance[arcs[three]] += share[three] * chance[shorter[three]]
         self.arcs, self.weight = own.sequences[arcs], np.log10(chance[arcs])
+        # Keys are spread evenly, so the leading bits of one nearly tell its place among the arcs.
+        self.leading = np.uint64(max(own.bits - len(arcs).bit_length(), 0))
+        heads = np.arange((1 << own.bits - int(self.leading)) + 1, dtype=np.uint64)
+        self.heads = np.searchsorted(self.arcs >> self.leading, heads).astype(np.int32)
         # After an end token, nothing before it counts.
         pair = np.where(three, shorter, arcs)
         self.target = np.where(self.failure[n + pair] > 0, n + pair, 0)
 
+    def _find(self, key: np.ndarray) -> np.ndarray:
+        """The number of each key's arc, or -1."""
+        lead = (key >> self.leading).astype(np.int64)
+        at, end = self.heads[lead], self.heads[lead + 1]
+        arc, left = np.full(len(key), -1), np.arange(len(key))
+        while len(left := left[at[left] < end[left]]):
+            same = self.arcs[at[left]] == key[left]
+            arc[left[same]] = at[left[same]]
+            left = left[~same]
+            at[left] += 1
+        return arc
+
     def read(self, state: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The states that reading one word each leads to, and the log10 probabilities added."""
         state, added = state.copy(), np.zeros(len(state))
@@ -133,8 +149,8 @@ class BackoffAutomaton:
             added[last] += self.root_weight[word[last]]
             state[last] = word[last]
             key = _joined(self.key[state[left]], self.own.words[word[left]], self.own.bits)
-            arc = np.searchsorted(self.arcs, key)
-            found = np.take(self.arcs, arc, mode="clip") == key if len(self.arcs) else np.zeros(len(key), bool)
+            arc = self._find(key)
+            found = arc >= 0
             there, arc, left = left[found], arc[found], left[~found]
             added[there] += self.weight[arc]
             state[there] = self.target[arc]
