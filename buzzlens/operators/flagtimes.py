@@ -79,20 +79,15 @@ def daily_thresholds(per_day: DataFrame, multiplier=DEFAULT_MULTIPLIER) -> Daily
     return DailyThresholds(days, values)
 
 
-def flag_history(tweets: DataFrame, multiplier=DEFAULT_MULTIPLIER) -> DataFrame:
-    """``username``, ``flagged_from``, ``flagged_until``: each unbroken run of flagged days.
+def flagged_runs(per_day: DataFrame, thresholds: DailyThresholds) -> DataFrame:
+    """``username``, ``first``, ``last``: unbroken runs of days with the flag.
 
-    A day counts if any tweet was written on it. Flags are those of ``find_buzzers`` over
-    all tweets up to the end of the day. ``flagged_until`` is the first day without the
-    flag, and null while the account has it on the last day.
+    ``per_day`` has one row per ``username`` and ``day`` with the day's ``engagement``; a day
+    can be any numbered stretch of time. ``first`` is the place of the run's first day among
+    the thresholds' days, ``last`` that of the first day without the flag (their number while
+    the account has it at the end).
     """
-    engagement = F.coalesce(F.sum("retweet_count"), F.lit(0)) + F.coalesce(F.sum("reply_count"), F.lit(0))
-    dated = tweets.where(F.col("created_at").isNotNull()).withColumn("day", F.unix_date(F.to_date("created_at")))
-    per_day = stored(dated.groupBy("username", "day").agg(engagement.cast("bigint").alias("engagement")))
-    thresholds = daily_thresholds(per_day, multiplier)
-    if not len(thresholds.days):
-        return tweets.select("username", F.lit(None).cast("date").alias("flagged_from"), F.lit(None).cast("date").alias("flagged_until")).limit(0)
-    shared = tweets.sparkSession.sparkContext.broadcast(thresholds)
+    shared = per_day.sparkSession.sparkContext.broadcast(thresholds)
     # An account has at most one row per calendar day here, however much it posts.
     days = Window.partitionBy("username").orderBy("day")
     spans = per_day.where(F.col("username").isNotNull()).select(
@@ -106,15 +101,30 @@ def flag_history(tweets: DataFrame, multiplier=DEFAULT_MULTIPLIER) -> DataFrame:
             span, first, last = known.flagged_runs(start, end, batch["engagement"].to_numpy())
             yield pd.DataFrame({"username": batch["username"].to_numpy()[span], "first": first, "last": last})
 
-    lowest = int(thresholds._low[0].min())
+    lowest = int(thresholds._low[0].min()) if len(thresholds.days) else NEVER
     runs = spans.where(F.col("engagement") > lowest).mapInPandas(find, "username string, first int, last int")
     # A run goes on if the account's next span begins flagged on the day on which the last one ended.
     order = Window.partitionBy("username").orderBy("first")
     begins = F.coalesce(F.lag("last").over(order) != F.col("first"), F.lit(True)).cast("int")
     numbered = runs.withColumn("begins", begins).withColumn("run", F.sum("begins").over(order))
-    whole = numbered.groupBy("username", "run").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    return numbered.groupBy("username", "run").agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("run")
+
+
+def flag_history(tweets: DataFrame, multiplier=DEFAULT_MULTIPLIER) -> DataFrame:
+    """``username``, ``flagged_from``, ``flagged_until``: each unbroken run of flagged days.
+
+    A day counts if any tweet was written on it. Flags are those of ``find_buzzers`` over
+    all tweets up to the end of the day. ``flagged_until`` is the first day without the
+    flag, and null while the account has it on the last day.
+    """
+    engagement = F.coalesce(F.sum("retweet_count"), F.lit(0)) + F.coalesce(F.sum("reply_count"), F.lit(0))
+    dated = tweets.where(F.col("created_at").isNotNull()).withColumn("day", F.unix_date(F.to_date("created_at")))
+    per_day = stored(dated.groupBy("username", "day").agg(engagement.cast("bigint").alias("engagement")))
+    thresholds = daily_thresholds(per_day, multiplier)
+    if not len(thresholds.days):
+        return tweets.select("username", F.lit(None).cast("date").alias("flagged_from"), F.lit(None).cast("date").alias("flagged_until")).limit(0)
     date = F.array(*[F.lit(day) for day in thresholds.days.tolist()])
-    return whole.select(
+    return flagged_runs(per_day, thresholds).select(
         "username",
         F.date_from_unix_date(F.get(date, "first")).alias("flagged_from"),
         F.date_from_unix_date(F.get(date, "last")).alias("flagged_until"),
