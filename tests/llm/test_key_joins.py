@@ -4,13 +4,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from buzzlens.llm.simhash import close_fingerprints
+from buzzlens.llm.vectors import similar_codes
 
 
 def _fingerprints(spark):
     return close_fingerprints(spark.range(9).select(F.col("id").alias("node"), F.col("id").alias("fp")))
 
 
-@pytest.mark.parametrize("pairs", [_fingerprints])
+def _codes(spark):
+    return similar_codes(spark.range(9).select(F.col("id").alias("node"), F.array("id").alias("codes")), 1)
+
+
+@pytest.mark.parametrize("pairs", [_fingerprints, _codes])
 def test_keys_are_not_broadcast(spark, capsys, pairs):
     pairs(spark).explain()
     plan = capsys.readouterr().out
