@@ -10,10 +10,13 @@ candidate. Each candidate is then verified exactly, so the result is exact.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from buzzlens.operators.ordered import top_k_per_group
+from buzzlens.workfiles import stored
 
 
 def overlap_pairs(members: DataFrame, entity: str, item: str, min_shared: int) -> DataFrame:
@@ -96,6 +99,35 @@ def jaccard_pairs(docs: DataFrame, doc: str, tokens: str, threshold_num: int = 4
     )
 
 
+# Of 64 single bits of MinHash values, sets with a Jaccard similarity of 0.8 differ in 6.4
+# on average, and in more than 18 about once in 50,000 pairs; unrelated sets differ in 32.
+MAX_SKETCH_BITS = 18
+
+
+def band_keys(hashes: str, bands: int, rows_per_band: int) -> Column:
+    """One key per band of ``rows_per_band`` MinHash values of an array of hashes that isn't
+    empty, and then a sketch: one bit of each of the first 64 values."""
+    draw = np.random.default_rng(11).integers(0, 2**63, (2, bands, rows_per_band), np.uint64)
+    factors, shifts = draw[0] * np.uint64(2) + np.uint64(1), draw[1]
+
+    def keys(sets: pa.Array) -> pa.Array:
+        starts = np.asarray(sets.offsets)[:-1] - sets.offsets[0].as_py()
+        values = np.asarray(sets.flatten()).view(np.uint64)
+        out = np.zeros((len(sets), bands + 1), np.uint64)
+        for band in range(bands):
+            key = np.full(len(sets), band, np.uint64)
+            for row, (factor, shift) in enumerate(zip(factors[band], shifts[band])):
+                least = np.minimum.reduceat(values * factor + shift, starts)
+                key = (key ^ least) * np.uint64(0x9E3779B97F4A7C15)
+                key ^= key >> np.uint64(32)
+                if band * rows_per_band + row < 64:
+                    out[:, bands] = out[:, bands] << np.uint64(1) | least >> np.uint64(20) & np.uint64(1)
+            out[:, band] = key
+        return pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * (bands + 1), out.view(np.int64).reshape(-1))
+
+    return F.arrow_udf(keys, "array<long>")(hashes)
+
+
 def minhash_jaccard_pairs(
     docs: DataFrame,
     doc: str,
@@ -108,40 +140,34 @@ def minhash_jaccard_pairs(
     """Pairs (``a`` < ``b``) with Jaccard >= ``threshold_num / threshold_den``, found by
     MinHash banding and verified exactly, with the exact ``jaccard``.
 
-    Each document gets ``bands * rows_per_band`` MinHash values (64-bit hashes of its
-    tokens under fixed salts); documents agreeing on all values of some band become
-    candidates. A pair with similarity J is a candidate with probability
+    Each document gets ``bands * rows_per_band`` MinHash values (its tokens' 64-bit
+    hashes, permuted in as many ways); documents agreeing on all values of some band
+    become candidates. A pair with similarity J is a candidate with probability
     ``1 - (1 - J**rows_per_band) ** bands``: for the defaults, at least 0.9996 at
     J = 0.8. Every candidate is checked on its token sets, so no reported pair is
-    wrong; only a true pair missed by every band can be absent.
+    wrong; only a true pair missed by every band, or whose sketches differ in more than
+    ``MAX_SKETCH_BITS``, can be absent. Documents are numbered,
+    so that keys travel without them, and keys are met by sorting: Spark sizes them by
+    the one row they come from, and would broadcast them all.
     """
     n, d = threshold_num, threshold_den
-    k = bands * rows_per_band
-    sets = docs.select(F.col(doc).alias("_d"), F.array_distinct(tokens).alias("_w")).where(F.size("_w") > 0)
-    signature = F.transform(
-        F.sequence(F.lit(0), F.lit(k - 1)),
-        lambda i: F.array_min(F.transform(F.col("_w"), lambda w: F.xxhash64(i, w))),
-    )
-    banded = sets.select("_d", signature.alias("_sig")).select(
-        "_d",
-        F.posexplode(
-            F.transform(
-                F.sequence(F.lit(0), F.lit(bands - 1)),
-                lambda b: F.xxhash64(F.slice("_sig", b * rows_per_band + 1, rows_per_band)),
-            )
-        ).alias("_band", "_key"),
+    sets = stored(
+        docs.select(F.monotonically_increasing_id().alias("_n"), F.col(doc).alias("_d"), F.array_distinct(tokens).alias("_w"))
+        .where(F.size("_w") > 0)
     )
-    x = banded.select(F.col("_d").alias("a"), "_band", "_key")
-    y = banded.select(F.col("_d").alias("b"), "_band", "_key")
-    cand = x.join(y, ["_band", "_key"]).where(F.col("a") < F.col("b")).select("a", "b").distinct()
-    wa = sets.select(F.col("_d").alias("a"), F.col("_w").alias("_wa"))
-    wb = sets.select(F.col("_d").alias("b"), F.col("_w").alias("_wb"))
-    scored = cand.join(wa, "a").join(wb, "b").select(
-        "a",
-        "b",
-        F.size(F.array_intersect("_wa", "_wb")).alias("_i"),
-        F.size(F.array_union("_wa", "_wb")).alias("_u"),
+    hashed = sets.select("_n", F.transform("_w", lambda w: F.xxhash64(w)).alias("_h"))
+    banded = hashed.select("_n", band_keys("_h", bands, rows_per_band).alias("_k"))
+    keyed = banded.select("_n", F.col("_k")[bands].alias("_s"), F.explode(F.slice("_k", 1, bands)).alias("_key"))
+    x, y = (keyed.select(F.col("_n").alias(f"_{i}"), F.col("_s").alias(f"_s{i}"), "_key") for i in "xy")
+    alike = F.bit_count(F.col("_sx").bitwiseXOR(F.col("_sy"))) <= MAX_SKETCH_BITS
+    cand = stored(x.join(y.hint("merge"), "_key").where((F.col("_x") < F.col("_y")) & alike).select("_x", "_y").distinct())
+    side = lambda number, text, words: sets.select(F.col("_n").alias(number), F.col("_d").alias(text), F.col("_w").alias(words))
+    scored = cand.join(side("_x", "_dx", "_wx"), "_x").join(side("_y", "_dy", "_wy"), "_y").select(
+        F.least("_dx", "_dy").alias("a"),
+        F.greatest("_dx", "_dy").alias("b"),
+        F.size(F.array_intersect("_wx", "_wy")).alias("_i"),
+        F.size(F.array_union("_wx", "_wy")).alias("_u"),
     )
-    return scored.where(F.col("_i") * d >= F.col("_u") * n).select(
+    return scored.where((F.col("a") < F.col("b")) & (F.col("_i") * d >= F.col("_u") * n)).select(
         "a", "b", (F.col("_i") / F.col("_u")).alias("jaccard")
     )
