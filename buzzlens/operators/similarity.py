@@ -23,40 +23,42 @@ def overlap_pairs(members: DataFrame, entity: str, item: str, min_shared: int) -
     """Pairs (``a`` < ``b``) of entities whose item sets share at least ``min_shared``
     items, with ``n_shared``. ``members`` holds (entity, item) rows; repeats are ignored.
 
-    The prefix of a set is all of it but its ``min_shared - 1`` most common items, so it
-    is found with a salted top-k per entity (no per-entity numbering of a large set).
+    Items of a single entity are left out at once, and the others are numbered. The
+    prefix of a set is all of it but its ``min_shared - 1`` most common items, so it is
+    found with a salted top-k per entity (no per-entity numbering of a large set). Items
+    in both prefixes are counted while candidates are made, so only the few most common
+    items of each side are looked up afterwards.
     """
-    m = members.select(entity, item).distinct()
-    freq = m.groupBy(item).agg(F.count(F.lit(1)).alias("_df"))
-    ranked = m.join(freq, item)
-    size = m.groupBy(entity).agg(F.count(F.lit(1)).alias("_size"))
-    suffix = top_k_per_group(
-        ranked, [entity], [F.col("_df").desc(), F.col(item).desc()], min_shared - 1, rank_col="_r", salt_on=[item]
-    ).select(entity, item)
-    prefix = (
-        m.join(suffix, [entity, item], "left_anti")
-        .join(size.where(F.col("_size") >= min_shared), entity)
-        .select(entity, item, "_size")
+    m = stored(members.select(F.col(entity).alias("_e"), F.col(item).alias("_t")).distinct())
+    common = m.groupBy("_t").agg(F.count(F.lit(1)).alias("_df")).where(F.col("_df") > 1)
+    numbered = stored(common.select("_t", "_df", F.monotonically_increasing_id().alias("_i")))
+    held = stored(m.join(numbered, "_t").select("_e", "_i", "_df"))
+    top = stored(
+        top_k_per_group(held, ["_e"], [F.col("_df").desc(), F.col("_i").desc()], min_shared - 1, rank_col="_r", salt_on=["_i"])
+        .groupBy("_e")
+        .agg(F.collect_list("_i").alias("_top"))
     )
-    x = prefix.select(F.col(entity).alias("a"), F.col(item).alias("_i"), F.col("_size").alias("_sa"))
-    y = prefix.select(F.col(entity).alias("b"), F.col(item).alias("_i"), F.col("_size").alias("_sb"))
-    cand = x.join(y, "_i").where(F.col("a") < F.col("b")).select("a", "b", "_sa", "_sb").distinct()
-    # Verify from the smaller side: list its items, keep those the other side also has.
-    probe = cand.select(
-        "a",
-        "b",
-        F.when(F.col("_sa") <= F.col("_sb"), F.col("a")).otherwise(F.col("b")).alias("_small"),
-        F.when(F.col("_sa") <= F.col("_sb"), F.col("b")).otherwise(F.col("a")).alias("_large"),
+    none = F.array().cast("array<long>")
+    prefix = stored(
+        held.join(top, "_e", "left")
+        .select("_e", "_i", F.coalesce("_top", none).alias("_top"))
+        .where(~F.array_contains("_top", F.col("_i")))
+        .select("_e", "_i")
     )
-    small_items = probe.join(m.select(F.col(entity).alias("_small"), F.col(item).alias("_i")), "_small")
-    shared = small_items.join(
-        m.select(F.col(entity).alias("_large"), F.col(item).alias("_i")), ["_large", "_i"], "left_semi"
+    x, y = prefix.select(F.col("_e").alias("a"), "_i"), prefix.select(F.col("_e").alias("b"), "_i")
+    met = x.join(y.hint("merge"), "_i").where(F.col("a") < F.col("b")).groupBy("a", "b").agg(F.count(F.lit(1)).alias("_n"))
+    cand = stored(
+        met.join(top.select(F.col("_e").alias("a"), F.col("_top").alias("_ta")), "a", "left")
+        .join(top.select(F.col("_e").alias("b"), F.col("_top").alias("_tb")), "b", "left")
+        .select("a", "b", "_n", F.coalesce("_ta", none).alias("_ta"), F.coalesce("_tb", none).alias("_tb"))
     )
-    return (
-        shared.groupBy("a", "b")
-        .agg(F.count(F.lit(1)).alias("n_shared"))
-        .where(F.col("n_shared") >= min_shared)
+    only = lambda one, other, holder: F.transform(
+        F.array_except(one, other), lambda i: F.struct(F.col(holder).alias("_e"), i.alias("_i"))
     )
+    probes = cand.select("a", "b", F.explode(F.concat(only("_ta", "_tb", "b"), only("_tb", "_ta", "a"))).alias("_p"))
+    found = probes.select("a", "b", "_p._e", "_p._i").join(prefix.hint("merge"), ["_e", "_i"]).select("a", "b", F.lit(1).cast("long").alias("_n"))
+    known = cand.select("a", "b", (F.col("_n") + F.size(F.array_intersect("_ta", "_tb"))).alias("_n"))
+    return known.union(found).groupBy("a", "b").agg(F.sum("_n").alias("n_shared")).where(F.col("n_shared") >= min_shared)
 
 
 def jaccard_pairs(docs: DataFrame, doc: str, tokens: str, threshold_num: int = 4, threshold_den: int = 5) -> DataFrame:

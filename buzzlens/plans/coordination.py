@@ -19,8 +19,12 @@ def _tweets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def text_pairs(tweets: DataFrame, min_shared: int = MIN_SHARED_TEXTS) -> DataFrame:
-    """Pairs of accounts sharing at least ``min_shared`` identical folded texts."""
-    members = normalized_texts(tweets).select("username", "text_norm")
+    """Pairs of accounts sharing at least ``min_shared`` identical folded texts.
+
+    Texts are told apart by 128 bits of their SHA-256, so that they needn't travel.
+    """
+    digest = F.unhex(F.left(F.sha2("text_norm", 256), F.lit(32)))
+    members = normalized_texts(tweets).select("username", digest.alias("text_norm"))
     return overlap_pairs(members, "username", "text_norm", min_shared).select(
         F.col("a").alias("user_a"), F.col("b").alias("user_b"), "n_shared"
     )
@@ -46,8 +50,7 @@ def near_duplicate_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     the work near-linear when a small vocabulary makes every word common; every
     reported pair is verified exactly.
     """
-    t = _tweets(spark, tables_dir).where(F.col("full_text").isNotNull()).select("full_text").distinct()
-    texts = t.select(normalize_text("full_text").alias("text_norm")).where(F.col("text_norm").isNotNull()).distinct()
+    texts = _tweets(spark, tables_dir).select(normalize_text("full_text").alias("text_norm")).where(F.col("text_norm").isNotNull()).distinct()
     docs = texts.select("text_norm", F.split("text_norm", " ").alias("words"))
     return minhash_jaccard_pairs(docs, "text_norm", "words").select(
         F.col("a").alias("text_a"), F.col("b").alias("text_b"), "jaccard"

@@ -22,3 +22,10 @@ def test_band_keys_are_not_broadcast(spark, monkeypatch, capsys):
     similarity.minhash_jaccard_pairs(docs, "d", "t")
     plan = _plan(kept[-1], capsys)
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_shared_texts_are_compared_by_digest(spark, sf0001, monkeypatch):
+    seen = []
+    monkeypatch.setattr(coordination, "overlap_pairs", lambda m, *a: seen.append(m) or similarity.overlap_pairs(m, *a))
+    coordination.copy_text_pairs(spark, sf0001)
+    assert {len(r.text_norm) for r in seen[0].limit(50).collect()} == {16}
