@@ -29,3 +29,10 @@ def test_shared_texts_are_compared_by_digest(spark, sf0001, monkeypatch):
     monkeypatch.setattr(coordination, "overlap_pairs", lambda m, *a: seen.append(m) or similarity.overlap_pairs(m, *a))
     coordination.copy_text_pairs(spark, sf0001)
     assert {len(r.text_norm) for r in seen[0].limit(50).collect()} == {16}
+
+
+def test_groups_of_accounts_are_linked_by_numbered_texts(spark, sf0001, monkeypatch):
+    kept = []
+    monkeypatch.setattr(similarity, "stored", lambda df: kept.append(df.schema) or df)
+    coordination.coordinated_groups(spark, sf0001)
+    assert kept and all(f.dataType.simpleString() != "string" for s in kept for f in s if f.name in ("_t", "_i"))
