@@ -1,10 +1,10 @@
 """Per-account behaviour features for models.
 
-Every feature is an aggregate over the account's tweet rows, computed in one grouped
-pass (plus the copy-paste share, which needs each folded text's account count, and the
-ten-minute burst). Distinct counts and the median use mergeable sketches (HLL and a
-quantile summary), so the pass has no per-account exact distinct state and an account
-with a large share of rows is combined piecewise in every task before the shuffle.
+Every feature is an aggregate over the account's tweet rows, most of them computed in one
+grouped pass in which an account with a large share of rows is combined piecewise. Most
+accounts have a few rows in a task, so that pass keeps small states only: distinct values
+are counted exactly in a pass of their own, where a sketch per account and task would
+outweigh the rows. Texts are told apart by 128 bits of their SHA-256.
 ``FEATURES`` names them with what they measure; the model jobs save this list with the
 trained model so scoring uses the same definitions.
 """
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from buzzlens.functions.text import normalize_text
 from buzzlens.operators.activity import row_engagement, with_username
+from buzzlens.workfiles import stored
 
 # Feature name -> what it measures.
 FEATURES = {
@@ -46,21 +47,34 @@ FEATURES = {
 
 COPY_MIN_ACCOUNTS = 5
 
+# Columns whose distinct values are counted, as numbers that tell these apart.
+_COUNTED = {
+    "created_at": lambda c: F.xxhash64(F.to_date(c)),
+    "lang": F.xxhash64,
+    "conversation_id_str": F.xxhash64,
+}
+
 
 def account_features(tweets: DataFrame) -> DataFrame:
     """One row per account (non-null username) with the ``FEATURES`` columns."""
     t = with_username(tweets)
-    texts = t.where(F.col("full_text").isNotNull()).select("full_text").distinct()
-    folded = texts.withColumn("_k", normalize_text("full_text")).where(F.col("_k").isNotNull())
-    reach = (
-        t.select("username", "full_text")
-        .join(folded, "full_text")
-        .groupBy("_k")
-        .agg(F.count_distinct("username").alias("_na"))
+    digest = F.unhex(F.left(F.sha2(normalize_text("full_text"), 256), F.lit(32)))
+    posts = stored(t.select("username", digest.alias("_k")).where(F.col("_k").isNotNull()).groupBy("username", "_k").agg(F.count(F.lit(1)).alias("_c")))
+    reach = posts.groupBy("_k").agg(F.count(F.lit(1)).alias("_na"))
+    copies = (
+        posts.join(reach, "_k")
+        .groupBy("username")
+        .agg(
+            F.sum(F.when(F.col("_na") >= COPY_MIN_ACCOUNTS, F.col("_c"))).alias("_copied"),
+            (F.sum(F.col("_na") * F.col("_c")) / F.sum("_c")).alias("_reach"),
+        )
     )
-    copied = folded.join(reach, "_k").select("full_text", "_na")
-    rows = t.join(copied, "full_text", "left").withColumn(
-        "_copy", F.when(F.col("_na") >= COPY_MIN_ACCOUNTS, F.lit(1))
+    held = t.select("username", F.posexplode(F.array(*[F.when(F.col(c).isNotNull(), number(c)) for c, number in _COUNTED.items()])).alias("_i", "_v"))
+    distinct = (
+        held.where(F.col("_v").isNotNull())
+        .distinct()
+        .groupBy("username")
+        .agg(*[F.count(F.when(F.col("_i") == i, 1)).alias(f"_{c}") for i, c in enumerate(_COUNTED)])
     )
     slots = (
         t.groupBy("username", F.window("created_at", "10 minutes").alias("_w"))
@@ -72,30 +86,25 @@ def account_features(tweets: DataFrame) -> DataFrame:
     def share(cond):
         return F.avg(F.when(cond, F.lit(1.0)).otherwise(F.lit(0.0)))
 
-    agg = rows.groupBy("username").agg(
+    agg = t.groupBy("username").agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum(F.coalesce("retweet_count", F.lit(0))).alias("_rt"),
         F.sum(F.coalesce("reply_count", F.lit(0))).alias("_rp"),
         F.avg(row_engagement()).alias("_eng"),
         F.avg(F.coalesce("favorite_count", F.lit(0))).alias("_fav"),
-        F.approx_count_distinct(F.to_date("created_at"), 0.02).alias("active_days"),
         F.min("created_at").alias("_first"),
         F.max("created_at").alias("_last"),
         share(F.hour("created_at") <= 4).alias("night_share"),
         share(F.col("IN_REPLY_TO_SCREEN_NAME_1").isNotNull()).alias("reply_share"),
-        share(F.col("_copy").isNotNull()).alias("copy_share"),
         share(text.contains("#")).alias("hashtag_share"),
         share(text.contains("http")).alias("link_share"),
         share(text.contains("@")).alias("mention_share"),
         F.avg(F.length("full_text")).alias("mean_length"),
-        F.approx_count_distinct("lang", 0.02).alias("n_langs"),
-        F.approx_count_distinct("conversation_id_str", 0.02).alias("_threads"),
         share((text == F.upper(text)) & (text != "")).alias("upper_share"),
         share(text != F.trim(text)).alias("padded_share"),
-        F.avg("_na").alias("_reach"),
         F.percentile_approx(row_engagement(), 0.5, 1000).alias("_med"),
         F.stddev_pop(F.hour("created_at")).alias("hour_spread"),
-    ).join(slots, "username")
+    ).join(slots, "username").join(distinct, "username").join(copies, "username", "left")
     return agg.select(
         "username",
         F.log1p("_n").alias("log_rows"),
@@ -103,18 +112,18 @@ def account_features(tweets: DataFrame) -> DataFrame:
         F.log1p("_rp").alias("log_replies"),
         F.log1p("_eng").alias("log_engagement_per_row"),
         F.log1p("_fav").alias("log_favorites_per_row"),
-        F.col("active_days").cast("double").alias("active_days"),
-        (F.col("_n") / F.col("active_days")).alias("rows_per_day"),
+        F.col("_created_at").cast("double").alias("active_days"),
+        (F.col("_n") / F.col("_created_at")).alias("rows_per_day"),
         (F.datediff(F.to_date("_last"), F.to_date("_first")) + 0.0).alias("span_days"),
         "night_share",
         "reply_share",
-        "copy_share",
+        (F.coalesce("_copied", F.lit(0)) / F.col("_n")).alias("copy_share"),
         "hashtag_share",
         "link_share",
         "mention_share",
         F.coalesce("mean_length", F.lit(0.0)).alias("mean_length"),
-        F.col("n_langs").cast("double").alias("n_langs"),
-        (F.col("_threads") / F.col("_n")).alias("thread_ratio"),
+        F.col("_lang").cast("double").alias("n_langs"),
+        (F.col("_conversation_id_str") / F.col("_n")).alias("thread_ratio"),
         "upper_share",
         "padded_share",
         F.log1p(F.coalesce("_reach", F.lit(0.0))).alias("log_copy_reach"),

@@ -36,3 +36,11 @@ def test_groups_of_accounts_are_linked_by_numbered_texts(spark, sf0001, monkeypa
     monkeypatch.setattr(similarity, "stored", lambda df: kept.append(df.schema) or df)
     coordination.coordinated_groups(spark, sf0001)
     assert kept and all(f.dataType.simpleString() != "string" for s in kept for f in s if f.name in ("_t", "_i"))
+
+
+def test_distinct_threads_are_counted_exactly(spark):
+    n = 20_000
+    fixed = {"created_at": "timestamp_ntz'2024-01-01 10:00:00'", "username": "'one'", "lang": "'in'", "conversation_id_str": "string(id)"}
+    rows = spark.range(n).selectExpr(*[f"cast({fixed.get(f.name, 'null')} as {f.dataType.simpleString()}) {f.name}" for f in TWEETS.fields])
+    found = account_features(rows).first()
+    assert (found.thread_ratio, found.active_days, found.n_langs, found.copy_share) == (1.0, 1.0, 1.0, 0.0)
