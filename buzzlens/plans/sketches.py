@@ -10,6 +10,7 @@ from buzzlens.operators.activity import row_engagement
 from buzzlens.operators.ordered import top_k_per_group
 from buzzlens.schemas import TWEET_COLUMNS
 from buzzlens.sources.tables import read_table
+from buzzlens.workfiles import stored
 
 # HyperLogLog sketch size (log2 of buckets): relative standard error about 0.8%.
 HLL_LG_K = 14
@@ -62,11 +63,16 @@ def heavy_hitter_accounts(spark: SparkSession, tables_dir: str, share: float = 0
 def review_sample(spark: SparkSession, tables_dir: str, per_account: int = 5, seed: int = 17) -> DataFrame:
     """Up to ``per_account`` uniformly chosen tweet rows of each flagged account.
 
-    Each row draws a random key; the smallest keys per account win. The choice runs as
-    a salted top-k, so a flagged account holding a large share of rows is sampled by
-    many tasks, and no row is kept twice.
+    Each row draws a key by hashing its place in the table; the smallest keys per account
+    win. They are found among names and keys alone, as a salted top-k, so no task sorts
+    whole rows, and a flagged account holding a large share of rows is sampled by many.
+    Keys end with the place itself, so no two are equal and no row is kept twice.
     """
     t = _tweets(spark, tables_dir)
-    rows = t.join(det.flagged_usernames(t), "username", "left_semi").withColumn("_key", F.rand(seed))
-    picked = top_k_per_group(rows, ["username"], [F.col("_key").asc()], per_account, rank_col="_r", salt_on=["_key"])
-    return picked.select(*TWEET_COLUMNS)
+    file, row = F.col("_metadata.file_path"), F.col("_metadata.row_index")
+    key = F.struct(F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), row), row, F.xxhash64(file))
+    keyed = t.select(*TWEET_COLUMNS, key.alias("_key"))
+    keys = keyed.select("username", "_key").join(det.flagged_usernames(t), "username", "left_semi")
+    least = top_k_per_group(keys, ["username"], [F.col("_key").asc()], per_account, rank_col="_r", salt_on=["_key"])
+    last = stored(least.groupBy("username").agg(F.max("_key").alias("_last")))
+    return keyed.join(last, "username").where(F.col("_key") <= F.col("_last")).select(*TWEET_COLUMNS)

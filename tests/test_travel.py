@@ -44,3 +44,8 @@ def test_distinct_threads_are_counted_exactly(spark):
     rows = spark.range(n).selectExpr(*[f"cast({fixed.get(f.name, 'null')} as {f.dataType.simpleString()}) {f.name}" for f in TWEETS.fields])
     found = account_features(rows).first()
     assert (found.thread_ratio, found.active_days, found.n_langs, found.copy_share) == (1.0, 1.0, 1.0, 0.0)
+
+
+def test_sample_sorts_no_whole_rows(spark, sf0001, capsys):
+    plan = _plan(sketches.review_sample(spark, sf0001), capsys)
+    assert "full_text" in plan and "Window" not in plan and "Sort " not in plan
