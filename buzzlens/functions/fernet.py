@@ -24,6 +24,7 @@ from __future__ import annotations
 import base64
 import binascii
 import time
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,7 +76,12 @@ def _hmac_sha256(key: Column | dict[str, Column], message: Column) -> Column:
 
 
 def _urlsafe_b64(c: Column) -> Column:
-    return F.translate(F.regexp_replace(F.base64(c), r"[\r\n]", ""), "+/", "-_")
+    return F.translate(F.base64(c), "+/\r\n", "-_")
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` evaluated once however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
 def encrypt_column(value: Column, key: str | bytes | Column, at: int | None = None) -> Column:
@@ -89,27 +95,36 @@ def encrypt_column(value: Column, key: str | bytes | Column, at: int | None = No
     plain = value.cast("string").cast("binary")
     iv_and_ct = F.aes_encrypt(plain, parts["cipher"], F.lit("CBC"), F.lit("PKCS"))
     body = F.concat(F.lit(bytearray(header)), iv_and_ct)
-    token = F.transform(F.array(body), lambda b: F.concat(b, _hmac_sha256(parts, b)))[0]
-    return F.when(value.isNotNull(), _urlsafe_b64(token))
+    return _urlsafe_b64(_bound(body, lambda b: F.concat(b, _hmac_sha256(parts, b))))
 
 
 def _urlsafe_unb64(c: Column) -> Column:
     return F.unbase64(F.translate(c, "-_", "+/"))
 
 
-def verify_column(token: Column, key: str | bytes | Column) -> Column:
-    """True when the token's HMAC matches under ``key`` (NULL for a NULL token)."""
-    raw = _urlsafe_unb64(token)
+def _verifies(raw: Column, parts: Column | dict[str, Column]) -> Column:
     n = F.octet_length(raw)
     body = F.substring(raw, F.lit(1), n - 32)
     mac = F.substring(raw, n - 31, F.lit(32))
-    return (F.substring(raw, 1, 1) == F.lit(bytearray([VERSION]))) & (_hmac_sha256(_parts_of(key), body) == mac)
+    return (F.substring(raw, 1, 1) == F.lit(bytearray([VERSION]))) & (_hmac_sha256(parts, body) == mac)
 
 
-def decrypt_column(token: Column, key: str | bytes | Column) -> Column:
-    """Plain text of a token, NULL when it does not verify or decrypt under ``key``."""
-    raw = _urlsafe_unb64(token)
-    n = F.octet_length(raw)
-    iv_and_ct = F.substring(raw, F.lit(10), n - 9 - 32)
-    plain = F.try_aes_decrypt(iv_and_ct, _parts_of(key)["cipher"], F.lit("CBC"), F.lit("PKCS"))
-    return F.when(verify_column(token, key), plain.cast("string"))
+def verify_column(token: Column, key: str | bytes | Column) -> Column:
+    """True when the token's HMAC matches under ``key`` (NULL for a NULL token)."""
+    parts = _parts_of(key)
+    return _bound(_urlsafe_unb64(token), lambda raw: _verifies(raw, parts))
+
+
+def decrypt_column(token: Column, key: str | bytes | Column, verified: bool = False) -> Column:
+    """Plain text of a token, NULL when it does not verify or decrypt under ``key``.
+
+    ``verified`` states that the token is known to verify, which is then not checked again.
+    """
+    parts = _parts_of(key)
+
+    def opened(raw: Column) -> Column:
+        iv_and_ct = F.substring(raw, F.lit(10), F.octet_length(raw) - 9 - 32)
+        plain = F.try_aes_decrypt(iv_and_ct, parts["cipher"], F.lit("CBC"), F.lit("PKCS")).cast("string")
+        return plain if verified else F.when(_verifies(raw, parts), plain)
+
+    return _bound(_urlsafe_unb64(token), opened)

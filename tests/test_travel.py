@@ -49,3 +49,9 @@ def test_distinct_threads_are_counted_exactly(spark):
 def test_sample_sorts_no_whole_rows(spark, sf0001, capsys):
     plan = _plan(sketches.review_sample(spark, sf0001), capsys)
     assert "full_text" in plan and "Window" not in plan and "Sort " not in plan
+
+
+def test_token_is_decoded_once(spark, capsys):
+    key = "A" * 43 + "="  # made up for the test
+    tokens = spark.range(1).select(F.col("id").cast("string").alias("token"))
+    assert _plan(tokens.select(decrypt_column(F.col("token"), key).alias("plain")), capsys).count("unbase64(") == 1
