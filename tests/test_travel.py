@@ -46,6 +46,11 @@ def test_distinct_threads_are_counted_exactly(spark):
     assert (found.thread_ratio, found.active_days, found.n_langs, found.copy_share) == (1.0, 1.0, 1.0, 0.0)
 
 
+def test_features_keep_no_sketch_of_distinct_values(spark, sf0001, capsys):
+    plan = _plan(account_features(spark.read.parquet(f"{sf0001}/tweets.parquet")), capsys)
+    assert "percentile_approx" in plan and "approx_count_distinct" not in plan
+
+
 def test_sample_sorts_no_whole_rows(spark, sf0001, capsys):
     plan = _plan(sketches.review_sample(spark, sf0001), capsys)
     assert "full_text" in plan and "Window" not in plan and "Sort " not in plan
