@@ -18,15 +18,15 @@ def content_components(rows: DataFrame, row_id: str, content: str, nodes: DataFr
     """``content`` and ``component_id``, the smallest id that links between nodes reach.
 
     An id with several contents ties them together. Contents of which no row has an id
-    have a null component.
+    have a null component. Nothing here is broadcast, as all sides grow with ``rows``.
     """
     known = nodes.where(F.col("node").isNotNull()).select(content, "node")
     ties = (
-        rows.join(known, content)
+        rows.join(known.hint("merge"), content)
         .where(F.col(row_id) != F.col("node"))
         .select(F.col("node").alias("a"), F.col(row_id).alias("b"))
-        .join(known.select(F.col("node").alias("b")).distinct(), "b", "left_semi")
+        .join(known.select(F.col("node").alias("b")).distinct().hint("merge"), "b", "left_semi")
         .select("a", "b")
     )
     reached = connected_components(links.select("a", "b").union(ties), node="node")
-    return nodes.join(reached, "node", "left").select(content, F.coalesce("component", "node").alias("component_id"))
+    return nodes.join(reached.hint("merge"), "node", "left").select(content, F.coalesce("component", "node").alias("component_id"))

@@ -115,6 +115,6 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     nodes = content_nodes(prints, "doc_id", "fp")
     links = close_fingerprints(nodes.where(F.col("node").isNotNull()))
     component = content_components(prints, "doc_id", "fp", nodes, links)
-    return prints.join(component, "fp").select(
+    return prints.join(component.hint("merge"), "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )

@@ -140,12 +140,12 @@ def _star_round(edges: DataFrame) -> DataFrame:
     # Large star: every larger neighbour links to the smallest of the closed neighbourhood.
     nearest = both.groupBy("a").agg(F.min("b").alias("_mb")).select("a", F.least("a", "_mb").alias("m"))
     large = _undirected(
-        both.where(F.col("b") > F.col("a")).join(nearest, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        both.where(F.col("b") > F.col("a")).join(nearest.hint("merge"), "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
     )
     # Small star: every smaller neighbour, and the node itself, links to their smallest.
     smallest = large.groupBy("b").agg(F.min("a").alias("m"))
     return _undirected(
-        large.join(smallest, "b").select("a", F.col("m").alias("b")).union(smallest.select(F.col("b").alias("a"), F.col("m").alias("b")))
+        large.join(smallest.hint("merge"), "b").select("a", F.col("m").alias("b")).union(smallest.select(F.col("b").alias("a"), F.col("m").alias("b")))
     )
 
 
@@ -163,8 +163,9 @@ def connected_components(pairs: DataFrame, node: str = "username", max_rounds: i
     turn every component into a star around its smallest node in a logarithmic number
     of rounds, until a round changes nothing. Each round is a per-node minimum (a
     partial aggregate, so hub nodes are cheap) and a join of the edges to those
-    minima, stored so that the next round starts from files. Raises if ``max_rounds``
-    do not suffice; an unfinished labelling is never returned.
+    minima, stored so that the next round starts from files. The joins sort both
+    sides, as broadcast tables would pass through Spark's driver and pile up there.
+    Raises if ``max_rounds`` do not suffice; an unfinished labelling is never returned.
     """
     links = stored(pairs.select("a", "b"))
     edges = stored(_undirected(links))
@@ -179,4 +180,4 @@ def connected_components(pairs: DataFrame, node: str = "username", max_rounds: i
     # In a star forest each edge is (centre, leaf) with centre < leaf.
     centre_of = edges.select(F.col("b").alias(node), F.col("a").alias("component"))
     nodes = links.select(F.col("a").alias(node)).union(links.select("b")).where(F.col(node).isNotNull()).distinct()
-    return nodes.join(centre_of, node, "left").select(node, F.coalesce("component", node).alias("component"))
+    return nodes.join(centre_of.hint("merge"), node, "left").select(node, F.coalesce("component", node).alias("component"))
