@@ -10,18 +10,24 @@ candidate. Each candidate is then verified exactly, so the result is exact.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from buzzlens.operators.graph import connected_components
 from buzzlens.operators.ordered import top_k_per_group
 from buzzlens.workfiles import stored
 
 
-def overlap_pairs(members: DataFrame, entity: str, item: str, min_shared: int) -> DataFrame:
+def overlap_pairs(
+    members: DataFrame, entity: str, item: str, min_shared: int, wanted: Callable[[Column, Column], Column] | None = None
+) -> DataFrame:
     """Pairs (``a`` < ``b``) of entities whose item sets share at least ``min_shared``
     items, with ``n_shared``. ``members`` holds (entity, item) rows; repeats are ignored.
+    Of all pairs, only those that ``wanted`` accepts are compared.
 
     Items of a single entity are left out at once, and the others are numbered. The
     prefix of a set is all of it but its ``min_shared - 1`` most common items, so it is
@@ -46,7 +52,8 @@ def overlap_pairs(members: DataFrame, entity: str, item: str, min_shared: int) -
         .select("_e", "_i")
     )
     x, y = prefix.select(F.col("_e").alias("a"), "_i"), prefix.select(F.col("_e").alias("b"), "_i")
-    met = x.join(y.hint("merge"), "_i").where(F.col("a") < F.col("b")).groupBy("a", "b").agg(F.count(F.lit(1)).alias("_n"))
+    asked = wanted(F.col("a"), F.col("b")) if wanted else F.lit(True)
+    met = x.join(y.hint("merge"), "_i").where((F.col("a") < F.col("b")) & asked).groupBy("a", "b").agg(F.count(F.lit(1)).alias("_n"))
     cand = stored(
         met.join(top.select(F.col("_e").alias("a"), F.col("_top").alias("_ta")), "a", "left")
         .join(top.select(F.col("_e").alias("b"), F.col("_top").alias("_tb")), "b", "left")
@@ -61,6 +68,43 @@ def overlap_pairs(members: DataFrame, entity: str, item: str, min_shared: int) -
     return known.union(found).groupBy("a", "b").agg(F.sum("_n").alias("n_shared")).where(F.col("n_shared") >= min_shared)
 
 
+def overlap_components(members: DataFrame, entity: str, item: str, min_shared: int) -> DataFrame:
+    """``entity`` and ``component`` (its smallest entity) of all entities that
+    ``overlap_pairs`` would link, found without listing all pairs.
+
+    Each entity is first compared with the largest holder of each of its items, which
+    takes one row per membership and links most of what belongs together. A link that is
+    still missing joins two of the groups found so far, through ``min_shared`` items that
+    are held in several groups. Only entities with that many such items are then
+    compared in full, and only with those of other groups.
+    """
+    m = stored(members.select(F.col(entity).alias("_e"), F.col(item).alias("_t")).distinct())
+    common = m.groupBy("_t").agg(F.count(F.lit(1)).alias("_df")).where(F.col("_df") > 1)
+    held = stored(m.join(common.select("_t", F.monotonically_increasing_id().alias("_i")), "_t").select("_e", "_i"))
+    sizes = held.groupBy("_e").agg(F.count(F.lit(1)).alias("_n"))
+    largest = held.join(sizes, "_e").groupBy("_i").agg(F.max(F.struct("_n", "_e"))["_e"].alias("_h"))
+    links = stored(
+        held.join(largest, "_i")
+        .where(F.col("_e") != F.col("_h"))
+        .groupBy(F.col("_e").alias("a"), F.col("_h").alias("b"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") >= min_shared)
+        .select("a", "b")
+    )
+    found = stored(connected_components(links, node="_e"))
+    rest = held.join(found, "_e", "left").select("_e", "_i", F.coalesce("component", "_e").alias("_g"))
+    for _ in range(2):  # entities that leave can leave an item to one group
+        split = rest.groupBy("_i").agg(F.min("_g").alias("_a"), F.max("_g").alias("_b")).where(F.col("_a") != F.col("_b"))
+        rest = rest.join(split.select("_i"), "_i")
+        enough = rest.groupBy("_e").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_shared)
+        rest = stored(rest.join(enough.select("_e"), "_e"))
+    if not rest.isEmpty():
+        apart = rest.select(F.struct("_g", "_e").alias("_e"), "_i")
+        more = overlap_pairs(apart, "_e", "_i", min_shared, lambda a, b: a["_g"] != b["_g"])
+        found = connected_components(links.union(more.select("a._e", "b._e")), node="_e")
+    return found.select(F.col("_e").alias(entity), "component")
+
+
 def jaccard_pairs(docs: DataFrame, doc: str, tokens: str, threshold_num: int = 4, threshold_den: int = 5) -> DataFrame:
     """Pairs (``a`` < ``b``) of documents whose token sets have Jaccard similarity at
     least ``threshold_num / threshold_den``, with the exact ``jaccard``.

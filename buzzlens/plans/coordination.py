@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buzzlens.functions.text import normalize_text
-from buzzlens.operators.graph import connected_components
-from buzzlens.operators.similarity import minhash_jaccard_pairs, overlap_pairs
+from buzzlens.operators.similarity import minhash_jaccard_pairs, overlap_components, overlap_pairs
 from buzzlens.plans.content import normalized_texts
 from buzzlens.sources.tables import read_table
+from buzzlens.workfiles import stored
 
 MIN_SHARED_TEXTS = 3
 
@@ -18,14 +18,16 @@ def _tweets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "tweets")
 
 
-def text_pairs(tweets: DataFrame, min_shared: int = MIN_SHARED_TEXTS) -> DataFrame:
-    """Pairs of accounts sharing at least ``min_shared`` identical folded texts.
-
-    Texts are told apart by 128 bits of their SHA-256, so that they needn't travel.
-    """
+def _account_texts(tweets: DataFrame) -> DataFrame:
+    """Accounts with their folded texts, which are told apart by 128 bits of their
+    SHA-256, so that they needn't travel."""
     digest = F.unhex(F.left(F.sha2("text_norm", 256), F.lit(32)))
-    members = normalized_texts(tweets).select("username", digest.alias("text_norm"))
-    return overlap_pairs(members, "username", "text_norm", min_shared).select(
+    return normalized_texts(tweets).select("username", digest.alias("text_norm"))
+
+
+def text_pairs(tweets: DataFrame, min_shared: int = MIN_SHARED_TEXTS) -> DataFrame:
+    """Pairs of accounts sharing at least ``min_shared`` identical folded texts."""
+    return overlap_pairs(_account_texts(tweets), "username", "text_norm", min_shared).select(
         F.col("a").alias("user_a"), F.col("b").alias("user_b"), "n_shared"
     )
 
@@ -37,8 +39,7 @@ def copy_text_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def coordinated_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accounts linked through shared copy-pasted texts, grouped by connectivity."""
-    pairs = text_pairs(_tweets(spark, tables_dir)).select(F.col("user_a").alias("a"), F.col("user_b").alias("b"))
-    comp = connected_components(pairs)
+    comp = stored(overlap_components(_account_texts(_tweets(spark, tables_dir)), "username", "text_norm", MIN_SHARED_TEXTS))
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     return comp.join(sizes, "component").select("username", "component", "group_size")
 

@@ -6,7 +6,8 @@ import itertools
 import pytest
 
 from buzzlens.functions.text import fold_text
-from buzzlens.operators.similarity import jaccard_pairs, minhash_jaccard_pairs, overlap_pairs
+from buzzlens.operators import similarity
+from buzzlens.operators.similarity import jaccard_pairs, minhash_jaccard_pairs, overlap_components, overlap_pairs
 from buzzlens.plans import coordination
 from compare import duck_rows
 
@@ -83,6 +84,22 @@ def test_overlap_pairs_small(spark):
     assert got == exp
 
 
+def test_overlap_components_without_all_pairs(spark, monkeypatch):
+    compared = []
+    monkeypatch.setattr(similarity, "overlap_pairs", lambda m, *a: compared.append(m.count()) or overlap_pairs(m, *a))
+    crowd = [(f"c{i:02}", t) for i in range(40) for t in range(5)]
+    grouped = lambda rows: {
+        r.e: r.component for r in overlap_components(spark.createDataFrame(rows, "e string, i long"), "e", "i", 3).collect()
+    }
+    assert grouped(crowd) == {e: "c00" for e, _ in crowd} and not compared
+    # "x" and "y" share 10 to 12, whose largest holders are three other entities.
+    hidden = [(e, t) for e in "xy" for t in (10, 11, 12)]
+    hidden += [(f"h{t}", i) for t in (10, 11, 12) for i in (t, *range(10 * t, 10 * t + 5))]
+    hidden += [(f"k{t}", i) for t in (10, 11, 12) for i in range(10 * t, 10 * t + 5)]
+    expected = {e: "c00" for e, _ in crowd} | {"x": "x", "y": "x"} | {f"{e}{t}": f"h{t}" for e in "hk" for t in (10, 11, 12)}
+    assert grouped(crowd + hidden) == expected and len(compared) == 1 and compared[0] < len(hidden)
+
+
 @pytest.mark.parametrize("which", ["sf0001"])
 def test_near_duplicates_exact(spark, request, which):
     tables_dir = request.getfixturevalue(which)
