@@ -6,6 +6,7 @@ from buzzlens.functions.fernet import decrypt_column
 from buzzlens.operators import similarity
 from buzzlens.operators.features import account_features
 from buzzlens.plans import coordination, sketches
+from buzzlens.plans.content import normalized_texts
 from buzzlens.schemas import TWEETS
 
 
@@ -60,3 +61,8 @@ def test_token_is_decoded_once(spark, capsys):
     key = "A" * 43 + "="  # made up for the test
     tokens = spark.range(1).select(F.col("id").cast("string").alias("token"))
     assert _plan(tokens.select(decrypt_column(F.col("token"), key).alias("plain")), capsys).count("unbase64(") == 1
+
+
+def test_text_is_folded_once(spark, sf0001, capsys):
+    tweets = spark.read.parquet(f"{sf0001}/tweets.parquet")
+    assert _plan(normalized_texts(tweets), capsys).count("ArrowEvalPython") == 1
