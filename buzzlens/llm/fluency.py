@@ -16,16 +16,15 @@ With that, a block can build the part of the automaton that its documents visit.
 
 from __future__ import annotations
 
-from collections import defaultdict
-
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buzzlens.llm.languages import held_out
-from buzzlens.llm.words import slices
 from buzzlens.workfiles import stored
 
 # After one or two words seen n times, (n + 1) ** ASIDE more uses are set aside for words that
@@ -59,21 +58,19 @@ class BlockCounts:
     """
 
     def __init__(self, texts: list[str | None], learned: np.ndarray, bits: int):
-        number: defaultdict[bytes, int] = defaultdict()
-        number.default_factory = lambda: len(number) + 1
-        codes, lengths = [], []
-        for part in slices(texts):
-            for text in part:
-                tokens = text.encode().lower().split()
-                codes.append(np.fromiter(map(number.__getitem__, tokens), np.int32, len(tokens)))
-                codes.append(np.zeros(1, np.int32))
-                lengths.append(len(tokens) + 1)
-        hashes = np.fromiter((xxhash.xxh64_intdigest(w) | 1 for w in number), np.uint64, len(number))
+        # A space is added after each text, and those before its first word go. Cut at its spaces,
+        # it then ends with one empty word: the end token.
+        spaced = pa.array([f"{text or ''} " for text in texts], pa.large_string())
+        tokens = pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(pc.ascii_lower(spaced)))
+        codes = tokens.flatten().dictionary_encode()
+        number = codes.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, number), np.uint64, len(number)) | np.uint64(1)
+        hashes[number == b""] = _END
         self.bits = bits
-        self.lengths = np.array(lengths, np.int64)
+        self.lengths = tokens.value_lengths().to_numpy().astype(np.int64)
         weight = np.repeat(learned, self.lengths).astype(np.float64)
-        self.words, back = np.unique(np.concatenate([[_END], hashes]), return_inverse=True)
-        self.word = back.astype(np.int32)[np.concatenate(codes) if codes else np.empty(0, np.int32)]
+        self.words, back = np.unique(hashes, return_inverse=True)
+        self.word = back.astype(np.int32)[codes.indices.to_numpy()]
         self.word_counts = np.bincount(self.word, weight, len(self.words)).astype(np.uint64)
         self.before = np.concatenate([np.zeros(1, np.int32), self.word[:-1]])
         pairs = _joined(self.words[self.before], self.words[self.word], bits)
@@ -101,7 +98,9 @@ class BackoffAutomaton:
         seen = np.concatenate([words, sequences]).astype(np.float64)
         aside = np.concatenate([(words + 1.0) ** ASIDE[0], (sequences + 1.0) ** ASIDE[1]])
         self.key = np.concatenate([own.words, own.sequences])
-        self.failure_weight = np.log10(aside / (seen + aside))
+        uses = seen + aside
+        share = aside / uses
+        self.failure_weight = np.log10(share)
         self.failure = np.full(self.root, self.root, np.int32)
         self.failure[n + own.pair] = own.word
 
@@ -113,16 +112,17 @@ class BackoffAutomaton:
         state[own.triple], shorter[own.triple] = n + own.pair[own.third - 1], own.pair[own.third]
         arcs = np.flatnonzero(sequences > 0)
         state, shorter, three = state[arcs], shorter[arcs], state[arcs] >= n
-        share = aside[state] / (seen[state] + aside[state])
+        share = share[state]
         chance = np.zeros(len(own.sequences))
-        chance[arcs] = sequences[arcs] / (seen[state] + aside[state])
+        chance[arcs] = sequences[arcs] / uses[state]
         chance[arcs[~three]] += share[~three] * root[shorter[~three]]
         chance[arcs[three]] += share[three] * chance[shorter[three]]
         self.arcs, self.weight = own.sequences[arcs], np.log10(chance[arcs])
         # Keys are spread evenly, so the leading bits of one nearly tell its place among the arcs.
         self.leading = np.uint64(max(own.bits - len(arcs).bit_length(), 0))
-        heads = np.arange((1 << own.bits - int(self.leading)) + 1, dtype=np.uint64)
-        self.heads = np.searchsorted(self.arcs >> self.leading, heads).astype(np.int32)
+        lead = (self.arcs >> self.leading).astype(np.int64)
+        heads = np.bincount(lead + 1, minlength=(1 << own.bits - int(self.leading)) + 1)
+        self.heads = np.cumsum(heads, dtype=np.int32)
         # After an end token, nothing before it counts.
         pair = np.where(three, shorter, arcs)
         self.target = np.where(self.failure[n + pair] > 0, n + pair, 0)
@@ -183,28 +183,47 @@ def _shares(keys: np.ndarray, shards: int, bits: int) -> np.ndarray:
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """Whole numbers in the fewest bytes that hold the largest, after a letter for the width."""
+    """Whole numbers, most of them small, compressed.
+
+    A letter for the width and how many there are come first, then the lowest bytes of all
+    numbers, then their second bytes and so on, so that a few large ones cost the others little.
+    """
     kind = np.min_scalar_type(values.max(initial=0))
-    return kind.char.encode() + values.astype(kind).tobytes()
+    digits = values.astype(kind).view(np.uint8).reshape(-1, kind.itemsize).T
+    return kind.char.encode() + np.int64(len(values)).tobytes() + pa.compress(digits.tobytes(), "zstd", asbytes=True)
 
 
 def _unpack(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, data[:1].decode(), offset=1)
+    kind, n = np.dtype(data[:1].decode()), int(np.frombuffer(data, np.int64, 1, 1)[0])
+    digits = np.frombuffer(pa.decompress(data[9:], n * kind.itemsize, "zstd"), np.uint8)
+    return np.ascontiguousarray(digits.reshape(kind.itemsize, n).T).view(kind).ravel()
 
 
 def _pack_sorted(keys: np.ndarray) -> bytes:
-    """Sorted keys as the first one and the gaps between them, in as few bytes each as the widest needs."""
-    gaps = np.diff(keys)
-    width = max(1, -(-int(gaps.max(initial=0)).bit_length() // 8))
-    return bytes([width]) + keys[:1].tobytes() + gaps.view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
+    """Sorted keys in at most two bits each more than the mean gap between them needs.
+
+    The low bits of each key, as many as the mean gap has, are written as they are. The high
+    bits grow slowly from key to key, so a row of bits holds them all: a one for each key, after
+    a zero for each step up. How many low bits and keys there are and the first key come first.
+    """
+    above = keys - keys[0]
+    low = max((int(above[-1]) // len(keys)).bit_length() - 1, 0)
+    ones = (above >> np.uint64(low)).astype(np.int64) + np.arange(len(keys))
+    steps = np.zeros(ones[-1] + 1, np.uint8)
+    steps[ones] = 1
+    lows = np.unpackbits(above.view(np.uint8).reshape(-1, 8), axis=1, count=low, bitorder="little")
+    head = bytes([low]) + np.int64(len(keys)).tobytes() + keys[:1].tobytes()
+    return head + np.packbits(lows).tobytes() + np.packbits(steps).tobytes()
 
 
 def _unpack_sorted(data: bytes) -> np.ndarray:
-    narrow = np.frombuffer(data, np.uint8, offset=9).reshape(-1, data[0])
-    gaps = np.zeros((len(narrow) + 1, 8), np.uint8)
-    gaps[0] = np.frombuffer(data, np.uint8, 8, 1)
-    gaps[1:, : data[0]] = narrow
-    return np.cumsum(gaps.view(np.uint64).ravel(), dtype=np.uint64)
+    low, n, first = data[0], int(np.frombuffer(data, np.int64, 1, 1)[0]), np.frombuffer(data, np.uint64, 1, 9)
+    body = np.frombuffer(data, np.uint8, offset=17)
+    lows = np.packbits(np.unpackbits(body, count=n * low).reshape(n, low), axis=1, bitorder="little")
+    above = np.zeros((n, 8), np.uint8)
+    above[:, : lows.shape[1]] = lows
+    high = np.flatnonzero(np.unpackbits(body[-(-n * low // 8) :])) - np.arange(n)
+    return first + (above.view(np.uint64).ravel() | high.astype(np.uint64) << np.uint64(low))
 
 
 def add_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[list[np.ndarray], int, int]:

@@ -87,3 +87,30 @@ def test_sorted_keys_come_back():
     for keys in ([5], [0, 0, 7], [1, 2**40, 2**64 - 1], sorted(random.Random(1).choices(range(2**50), k=999))):
         keys = np.array(keys, np.uint64)
         assert (fluency._unpack_sorted(fluency._pack_sorted(keys)) == keys).all()
+
+
+def test_all_equal_and_dense_keys_come_back():
+    for keys in ([3, 3, 3], [*range(500)], [2**64 - 1], [0, *range(2**40, 2**40 + 99)]):
+        keys = np.array(keys, np.uint64)
+        assert (fluency._unpack_sorted(fluency._pack_sorted(keys)) == keys).all()
+
+
+@pytest.mark.parametrize("bits", [38, 46, 52, 64])
+def test_sorted_keys_take_two_bits_more_than_their_mean_gap(bits):
+    keys = np.sort(np.random.default_rng(1).integers(0, 2**bits, 20_000, np.uint64))
+    assert 8 * len(fluency._pack_sorted(keys)) / len(keys) < bits - math.log2(len(keys)) + 2.1
+
+
+def test_a_large_count_does_not_widen_the_small_ones():
+    counts = np.random.default_rng(1).choice(np.array([0, 1, 2], np.uint64), 20_000, p=[0.2, 0.75, 0.05])
+    counts[::5000] = 2**40
+    packed = fluency._pack(counts)
+    assert (fluency._unpack(packed) == counts).all() and len(packed) < len(counts) / 4
+
+
+def test_only_six_characters_part_words():
+    texts = [f"a{chr(c)}B" for c in range(0x3100)] + [" \t", " lead", "trail \n ", None]
+    own = fluency.BlockCounts(texts, np.ones(len(texts), bool), 60)
+    assert own.lengths.tolist() == [len(words_of(t)) for t in texts]
+    assert len(own.words) == len({w for t in texts for w in words_of(t)})
+    assert own.word_counts[0] == len(texts)
